@@ -6,6 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carelens.operators import changes, current, enrich, validation
 from carelens.plans.base import current_facilities
+from carelens.plans.sql_common import (
+    BASES_CTE,
+    CLINIC_COLS,
+    CURRENT_CTE,
+    NORMALIZED_CLINIC_ROWS,
+    OVERLOADED_CASE,
+    VERSIONS_CTE,
+)
 from carelens.sources import tables
 
 # Moment for the point-in-time view when none is given.
@@ -80,3 +88,69 @@ def clinic_rows_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
 def zone_geometry_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geometry checks of every census-zone row."""
     return validation.zone_geometry_validate(tables.zone_shapes(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- the same results stated in SQL (tests)
+
+CLINIC_CURRENT_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur"
+
+CLINIC_AS_OF_SQL = (
+    f"WITH {CURRENT_CTE} SELECT facility_id, state, size_class, consultations, staff, snapshot_at, loaded_at FROM cur"
+).replace("FROM clinic_rows", "FROM clinic_rows WHERE loaded_at <= TIMESTAMPTZ '2025-06-30 23:59:59.999999+00'")
+
+ENRICH_FACILITIES_SQL = f"WITH {BASES_CTE} SELECT * FROM eb"
+
+ENRICH_UNMATCHED_SQL = f"""WITH {CURRENT_CTE}
+SELECT facility_id, state, municipality FROM cur
+WHERE NOT EXISTS (SELECT 1 FROM municipal_stats m WHERE m.state_name IS NOT DISTINCT FROM cur.state
+                  AND m.municipality_name IS NOT DISTINCT FROM cur.municipality)"""
+
+MUNICIPAL_KEY_DUPLICATES_SQL = """
+SELECT state_name, municipality_name, count(*) AS rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM municipal_stats d
+         WHERE d.state_name = m.state_name AND d.municipality_name = m.municipality_name)) AS distinct_rows
+FROM municipal_stats m GROUP BY state_name, municipality_name HAVING count(*) > 1"""
+
+LATE_ROW_REPORT_SQL = """
+SELECT source_file, count(*) AS rows, min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at,
+       count(*) FILTER (WHERE loaded_at > snapshot_at + INTERVAL 7 DAY) AS late_rows
+FROM clinic_rows GROUP BY source_file"""
+
+CLINIC_HISTORY_SQL = f"""WITH {VERSIONS_CTE}
+SELECT facility_id, snapshot_at AS valid_from,
+       lead(snapshot_at) OVER (PARTITION BY facility_id ORDER BY snapshot_at) AS valid_to,
+       lead(snapshot_at) OVER (PARTITION BY facility_id ORDER BY snapshot_at) IS NULL AS is_current,
+       state, municipality, size_class, specialty, consultations, staff
+FROM ver"""
+
+FACILITY_ID_CONFLICTS_SQL = f"""WITH norm AS ({NORMALIZED_CLINIC_ROWS}),
+v1 AS (SELECT *, max(loaded_at) OVER (PARTITION BY facility_id, snapshot_at) AS _ml
+       FROM norm WHERE facility_id IS NOT NULL),
+v2 AS (SELECT DISTINCT {CLINIC_COLS} FROM v1 WHERE loaded_at = _ml)
+SELECT facility_id, snapshot_at, count(*) AS n_distinct FROM v2 GROUP BY facility_id, snapshot_at HAVING count(*) > 1"""
+
+SIZE_CLASS_CHANGES_SQL = f"""WITH {VERSIONS_CTE},
+l AS (SELECT facility_id, snapshot_at, size_class,
+             lag(size_class) OVER (PARTITION BY facility_id ORDER BY snapshot_at) AS old_size_class,
+             lag(snapshot_at) OVER (PARTITION BY facility_id ORDER BY snapshot_at) AS prev_at FROM ver)
+SELECT facility_id, snapshot_at AS changed_at, old_size_class, size_class AS new_size_class
+FROM l WHERE prev_at IS NOT NULL AND old_size_class IS DISTINCT FROM size_class"""
+
+OVERLOAD_TRANSITIONS_SQL = f"""WITH {VERSIONS_CTE},
+o AS (SELECT *, {OVERLOADED_CASE} AS ov FROM ver),
+l AS (SELECT *, lag(ov) OVER (PARTITION BY facility_id ORDER BY snapshot_at) AS prev_ov FROM o)
+SELECT facility_id, snapshot_at, size_class, consultations, staff FROM l WHERE ov AND prev_ov = false"""
+
+MONTHLY_CONSULTATIONS_TREND_SQL = f"""WITH {VERSIONS_CTE}
+SELECT snapshot_at, state, count(*) AS n_facilities, coalesce(sum(consultations), 0) AS total_consultations
+FROM ver WHERE state IS NOT NULL GROUP BY snapshot_at, state"""
+
+CLINIC_ROWS_VALIDATE_SQL = f"""WITH norm AS ({NORMALIZED_CLINIC_ROWS}),
+r AS (SELECT *, row_number() OVER (PARTITION BY {CLINIC_COLS} ORDER BY facility_id) AS _k FROM norm)
+SELECT {CLINIC_COLS},
+  CASE WHEN facility_id IS NULL THEN 'missing_id'
+       WHEN facility_id <> regexp_replace(facility_id, '^\\s+|\\s+$', '', 'g') THEN 'padded_id'
+       WHEN lat IS NULL OR lon IS NULL THEN 'missing_coordinates'
+       WHEN consultations < 0 OR staff < 0 OR low_income_pct < 0 OR low_income_pct > 100 THEN 'bad_value'
+       WHEN _k > 1 THEN 'repeat' END AS reject_reason
+FROM r"""

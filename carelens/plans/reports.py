@@ -17,6 +17,7 @@ from carelens.functions.labels import load_limit, overloaded, place_label, staff
 from carelens.operators import distributions as dist
 from carelens.operators import summaries as S
 from carelens.plans.base import current_with_group, enriched
+from carelens.plans.sql_common import BASES_CTE, OVERLOADED_CASE
 
 # Reports whose base is the enriched table (facilities joined to municipalities);
 # all others use the current facility table.
@@ -447,3 +448,130 @@ def report_bundle(spark, tables_dir, tab: str = "dashboard1", state=None, nse_gr
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------- the same results stated in SQL (tests)
+# Unfiltered forms; ``fb`` is the current table with nse_group, ``eb`` the enriched table.
+
+
+def _shares_sql(base: str, col: str) -> str:
+    return f"""WITH {BASES_CTE}, c AS (SELECT {col}, count(*) AS n FROM {base} WHERE {col} IS NOT NULL GROUP BY {col})
+SELECT {col}, n, 100.0 * n / (SELECT sum(n) FROM c) AS pct FROM c"""
+
+
+SIZE_DISTRIBUTION_SQL = _shares_sql("eb", "size_class")
+INSURANCE_DISTRIBUTION_SQL = _shares_sql("fb", "accepts_insurance")
+NSE_DISTRIBUTION_SQL = _shares_sql("fb", "nse_group")
+
+TOP_MUNICIPALITIES_SQL = f"""WITH {BASES_CTE}
+SELECT state, municipality, size_class, avg(consultations) AS avg_consultations, state || ', ' || municipality AS label
+FROM fb WHERE state IS NOT NULL AND municipality IS NOT NULL AND size_class IS NOT NULL
+GROUP BY state, municipality, size_class
+ORDER BY avg_consultations DESC NULLS LAST, state, municipality, size_class LIMIT 20"""
+
+CONSULTATION_POINTS_SQL = f"WITH {BASES_CTE} SELECT facility_id, lat, lon, size_class, consultations FROM fb"
+
+COVERAGE_POINTS_SQL = f"""WITH {BASES_CTE}
+SELECT facility_id, lat, lon, consultations, consultations / NULLIF(uninsured + 1, 0) AS coverage_ratio FROM eb"""
+
+LOW_INCOME_BY_SIZE_SQL = f"""WITH {BASES_CTE}
+SELECT size_class, avg(low_income_pct) AS avg_low_income_pct FROM fb WHERE size_class IS NOT NULL GROUP BY size_class"""
+
+LOW_INCOME_POINTS_SQL = f"WITH {BASES_CTE} SELECT facility_id, lat, lon, size_class, low_income_pct FROM fb"
+
+AGE_VS_CONSULTATIONS_SQL = f"""WITH {BASES_CTE}
+SELECT facility_id, age_years, consultations, specialty, low_income_pct FROM eb"""
+
+STAFF_VS_CONSULTATIONS_SQL = f"WITH {BASES_CTE} SELECT facility_id, staff, consultations, size_class FROM fb"
+
+NSE_POINTS_SQL = f"WITH {BASES_CTE} SELECT facility_id, lat, lon, nse_group, low_income_pct FROM fb"
+
+SPECIALTY_POINTS_SQL = f"WITH {BASES_CTE} SELECT facility_id, lat, lon, specialty, size_class, consultations FROM fb"
+
+
+def _box_sql(value_expr: str) -> str:
+    return f"""WITH {BASES_CTE},
+v AS (SELECT specialty AS g, {value_expr} AS v FROM fb),
+r AS (SELECT g, v, row_number() OVER (PARTITION BY g ORDER BY v) AS k, count(*) OVER (PARTITION BY g) AS n
+      FROM v WHERE g IS NOT NULL AND v IS NOT NULL),
+p AS (SELECT DISTINCT g, n FROM r),
+h AS (SELECT g, n, q, least(greatest(n * q + 0.5, 1), n) AS hp FROM p, (VALUES (0.25), (0.5), (0.75)) t(q)),
+qv AS (SELECT h.g, h.n, h.q,
+              lo.v + (h.hp - floor(h.hp)) * (hi.v - lo.v) AS val
+       FROM h JOIN r lo ON lo.g = h.g AND lo.k = floor(h.hp)
+              JOIN r hi ON hi.g = h.g AND hi.k = least(floor(h.hp) + 1, h.n)),
+b AS (SELECT g, n, max(val) FILTER (WHERE q = 0.25) AS q1, max(val) FILTER (WHERE q = 0.5) AS median,
+             max(val) FILTER (WHERE q = 0.75) AS q3 FROM qv GROUP BY g, n)
+SELECT b.g AS specialty, b.n, q1, median, q3,
+       (SELECT min(v) FROM r WHERE r.g = b.g AND r.v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+       (SELECT max(v) FROM r WHERE r.g = b.g AND r.v <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+FROM b"""
+
+
+AGE_BOX_SQL = _box_sql("age_years")
+STAFF_LOAD_BOX_SQL = _box_sql("CASE WHEN staff <> 0 THEN consultations / staff END")
+
+OVERLOADED_BY_CITY_SQL = f"""WITH {BASES_CTE}
+SELECT city, count(*) AS n FROM fb WHERE {OVERLOADED_CASE} AND city IS NOT NULL
+GROUP BY city ORDER BY n DESC, city LIMIT 10"""
+
+OVERLOADED_BY_SPECIALTY_SQL = f"""WITH {BASES_CTE}
+SELECT specialty, count(*) AS n FROM fb WHERE {OVERLOADED_CASE} AND specialty IS NOT NULL
+GROUP BY specialty ORDER BY n DESC, specialty LIMIT 10"""
+
+SPECIALTY_DISTRIBUTION_SQL = f"""WITH {BASES_CTE},
+c AS (SELECT specialty, count(*) AS n FROM eb WHERE specialty IS NOT NULL GROUP BY specialty),
+t AS (SELECT sum(n) AS total FROM c),
+k AS (SELECT specialty, false AS is_other, n FROM c, t WHERE 100 * n >= 5 * total
+      UNION ALL
+      SELECT 'Others', true, sum(n) FROM c, t WHERE 100 * n < 5 * total HAVING count(*) > 0)
+SELECT specialty, is_other, n, 100.0 * n / (SELECT total FROM t) AS pct FROM k"""
+
+CONSULTATIONS_BY_SPECIALTY_SQL = f"""WITH {BASES_CTE}
+SELECT specialty, avg(consultations) AS avg_consultations FROM fb WHERE specialty IS NOT NULL
+GROUP BY specialty ORDER BY avg_consultations DESC NULLS LAST, specialty"""
+
+CONSULTATIONS_BY_NSE_SQL = f"""WITH {BASES_CTE}
+SELECT nse_group, coalesce(sum(consultations), 0) AS total_consultations FROM eb WHERE nse_group IS NOT NULL
+GROUP BY nse_group ORDER BY total_consultations DESC, nse_group"""
+
+OVERLOADED_FACILITIES_SQL = f"""WITH {BASES_CTE}
+SELECT facility_id, state, city, specialty, size_class, consultations, staff FROM fb WHERE {OVERLOADED_CASE}"""
+
+FACILITY_METRICS_SQL = f"""WITH {BASES_CTE}
+SELECT facility_id, nse_group, state || ', ' || municipality AS place_label,
+       CASE WHEN staff <> 0 THEN consultations / staff END AS staff_load,
+       CASE size_class WHEN 'Micro' THEN 100.0 WHEN 'Small' THEN 150.0 WHEN 'Medium' THEN 200.0 END AS load_limit,
+       {OVERLOADED_CASE} AS overloaded
+FROM fb"""
+
+STATE_SUMMARY_SQL = f"""WITH {BASES_CTE}
+SELECT state, count(*) AS n, coalesce(sum(consultations), 0) AS total_consultations,
+       avg(consultations) AS avg_consultations, count(*) FILTER (WHERE {OVERLOADED_CASE}) AS n_overloaded,
+       100.0 * count(*) FILTER (WHERE {OVERLOADED_CASE}) / count(*) AS pct_overloaded
+FROM fb WHERE state IS NOT NULL GROUP BY state"""
+
+FILTER_OPTIONS_SQL = f"""WITH {BASES_CTE},
+kv AS (SELECT 'state' AS filter, state AS value FROM fb UNION SELECT 'nse_group', nse_group FROM fb
+       UNION SELECT 'specialty', specialty FROM fb)
+SELECT filter, value, CAST(row_number() OVER (PARTITION BY filter ORDER BY value) AS INTEGER) AS position
+FROM kv WHERE value IS NOT NULL
+UNION ALL SELECT f, 'Todos', 0 FROM (VALUES ('state'), ('nse_group'), ('specialty')) t(f)"""
+
+FILTER_CUBE_SQL = f"""WITH {BASES_CTE},
+o AS (SELECT state, nse_group, specialty, consultations, {OVERLOADED_CASE} AS ov FROM fb),
+c AS (SELECT state, nse_group, specialty,
+             grouping(state) = 1 AS all_state, grouping(nse_group) = 1 AS all_nse_group,
+             grouping(specialty) = 1 AS all_specialty, count(*) AS n,
+             coalesce(sum(consultations), 0) AS total_consultations, avg(consultations) AS avg_consultations,
+             count(*) FILTER (WHERE ov) AS n_overloaded
+      FROM o GROUP BY CUBE (state, nse_group, specialty))
+SELECT * FROM c WHERE (all_state OR state IS NOT NULL) AND (all_nse_group OR nse_group IS NOT NULL)
+  AND (all_specialty OR specialty IS NOT NULL)"""
+
+MUNICIPALITY_COVERAGE_SQL = f"""WITH {BASES_CTE},
+d AS (SELECT DISTINCT state, municipality, uninsured, facility_id, consultations FROM eb)
+SELECT state, municipality, uninsured, count(*) AS n_facilities,
+       coalesce(sum(consultations), 0) AS total_consultations,
+       coalesce(sum(consultations), 0) / NULLIF(uninsured + 1, 0) AS coverage_ratio
+FROM d GROUP BY state, municipality, uninsured"""
