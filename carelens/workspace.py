@@ -53,3 +53,41 @@ def cut_lineage(df):
     """
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def new_run(base: str) -> str:
+    """A fresh, never-existing run folder under ``base`` (sortable by start time)."""
+    import datetime as _dt
+
+    stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/runs/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def commit_run(spark: SparkSession, base: str, run_path: str, tables: dict) -> None:
+    """Record a finished run: one appended row per output table in ``base/_commits``.
+
+    Outputs of earlier runs are left in place; the latest committed run is the
+    current one.  A run stopped before this call is never seen by readers, so
+    a rerun gives the same outputs.
+    """
+    import datetime as _dt
+
+    now = _dt.datetime.now(_dt.timezone.utc)
+    rows = [(run_path, name, path, now) for name, path in tables.items()]
+    spark.createDataFrame(rows, "run string, name string, path string, committed_at timestamp").coalesce(1).write.mode(
+        "append"
+    ).parquet(f"{base.rstrip('/')}/_commits")
+
+
+def latest_outputs(spark: SparkSession, base: str) -> dict:
+    """Table name -> path of the latest committed run under ``base`` (empty if none)."""
+    from pyspark.sql import functions as F
+
+    try:
+        log = spark.read.parquet(f"{base.rstrip('/')}/_commits")
+    except Exception:
+        return {}
+    last = log.agg(F.max("run").alias("run")).first()["run"]
+    if last is None:
+        return {}
+    return {r["name"]: r["path"] for r in log.filter(F.col("run") == last).select("name", "path").collect()}
