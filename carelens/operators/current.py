@@ -43,9 +43,13 @@ def clinic_current(rows: DataFrame, normalized: bool = False) -> DataFrame:
     commutative and idempotent), so re-running a load changes nothing.
     """
     df = rows if normalized else normalize_clinic_rows(rows)
-    df = df.filter(F.col("facility_id").isNotNull())
+    return current_from_extremes(extremes_by_facility(df.filter(F.col("facility_id").isNotNull())))
+
+
+def extremes_by_facility(df: DataFrame) -> DataFrame:
+    """Per facility_id: the largest and smallest whole row at the latest (month, load)."""
     values = _row_struct(CLINIC_VALUE_COLUMNS)
-    agg = df.groupBy("facility_id").agg(
+    return df.groupBy("facility_id").agg(
         F.max(F.struct("snapshot_at", "loaded_at", values.alias("row"))).alias("hi"),
         F.min(
             F.struct(
@@ -55,7 +59,6 @@ def clinic_current(rows: DataFrame, normalized: bool = False) -> DataFrame:
             )
         ).alias("lo"),
     )
-    return current_from_extremes(agg)
 
 
 def current_from_extremes(agg: DataFrame) -> DataFrame:
@@ -97,7 +100,11 @@ def clinic_versions(rows: DataFrame, normalized: bool = False) -> DataFrame:
     Columns are the normalised clinic columns.  A facility has at most one
     version per monthly period, so later per-facility windows stay small.
     """
-    ext = version_extremes(rows, normalized)
+    return versions_from_extremes(version_extremes(rows, normalized))
+
+
+def versions_from_extremes(ext: DataFrame) -> DataFrame:
+    """Versions whose latest-load rows agree, as normalised clinic columns."""
     ok = ext.filter(F.col("hi.row").eqNullSafe(F.col("lo.row")))
     cols = []
     for c in CLINIC_COLUMNS:
