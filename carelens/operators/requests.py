@@ -109,21 +109,43 @@ def facility_counts(requests: DataFrame, cube: DataFrame) -> DataFrame:
     return keys.join(c, cond, "left").select("request_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_facilities"))
 
 
-def _replay_segment(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Greedy cache replay over one segment of one cache key (rows sorted here).
-
-    Each miss caches the key for the TTL; the next miss is the first request
-    at least TTL after it.  Jumps with binary search visit only the misses.
+def _segment_starts(pdf: pd.DataFrame) -> np.ndarray:
+    """Row positions where a new (key, segment) begins, in rows sorted by key, segment, time."""
+    n = len(pdf)
+    starts = np.zeros(n, dtype=bool)
+    if n == 0:
+        return starts
+    starts[0] = True
+    for c in ("state_filter", "nse_filter", "specialty_filter", "seg"):
+        a = pdf[c].to_numpy(dtype=object)
+        prev = a[:-1]
+        cur = a[1:]
+        both_null = pd.isna(prev) & pd.isna(cur)
+        differ = ~both_null & (pd.isna(prev) | pd.isna(cur) | (prev != cur))
+        starts[1:] |= differ
+    return starts
+
+
+def _replay_partition(batches):
+    """Greedy cache replay over every segment of a sorted partition.
+
+    Each miss caches its key for the TTL; the next miss is the first request
+    at least TTL later.  Binary-search jumps visit only the misses.
     """
-    pdf = pdf.sort_values(["t", "request_id"], kind="mergesort")
-    t = pdf["t"].to_numpy()
-    hit = np.ones(len(t), dtype=bool)
     ttl = CACHE_TTL_SECONDS * 1_000_000
-    i = 0
-    while i < len(t):
-        hit[i] = False
-        i = int(np.searchsorted(t, t[i] + ttl, side="left"))
-    return pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "cache_hit": hit})
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    t = pdf["t"].to_numpy(dtype=np.int64)
+    bounds = np.flatnonzero(_segment_starts(pdf)).tolist() + [len(pdf)]
+    hit = np.ones(len(pdf), dtype=bool)
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        i = lo
+        while i < hi:
+            hit[i] = False
+            i = lo + int(np.searchsorted(t[lo:hi], t[i] + ttl, side="left"))
+    yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "cache_hit": hit})
 
 
 def cache_replay(requests: DataFrame) -> DataFrame:
@@ -133,12 +155,16 @@ def cache_replay(requests: DataFrame) -> DataFrame:
     request at least TTL after the previous request of its key is always a
     miss, so each key's timeline splits there into independent segments.
     Segment starts are found from per-(key, 10-minute bucket) summaries,
-    without sorting a whole key in one task; each segment is then replayed
-    in a grouped pandas step.
+    without sorting a whole key in one task.  Rows are then hash-partitioned
+    by (key, segment), sorted, and replayed in one vectorised pass per
+    partition.
     """
     ttl = CACHE_TTL_SECONDS * 1_000_000
     r = report_requests(requests).select(
         "request_id",
+        "state_filter",
+        "nse_filter",
+        "specialty_filter",
         F.struct("state_filter", "nse_filter", "specialty_filter").alias("k"),
         F.unix_micros("requested_at").alias("t"),
     )
@@ -155,7 +181,8 @@ def cache_replay(requests: DataFrame) -> DataFrame:
             Window.partitionBy("k").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
         ),
     ).select("k", "b", "seg")
-    keyed = r.join(seg, ["k", "b"]).select("request_id", "t", F.col("k").alias("key"), "seg")
-    return keyed.groupBy("key", "seg").applyInPandas(
-        lambda pdf: _replay_segment(pdf), schema="request_id long, cache_hit boolean"
+    keyed = r.join(seg, ["k", "b"]).select(
+        "request_id", "t", "state_filter", "nse_filter", "specialty_filter", "seg", "k"
     )
+    ordered = keyed.repartition("k", "seg").sortWithinPartitions("k", "seg", "t", "request_id").drop("k")
+    return ordered.mapInPandas(_replay_partition, schema="request_id long, cache_hit boolean")
