@@ -48,10 +48,22 @@ def edge_margin(radius_m: Column) -> Column:
 
 
 def grid_level(radius_m: Column) -> Column:
-    """Smallest k with 2^k metres >= radius plus margin."""
+    """About the smallest k with 2^k metres >= radius plus twice the margin (Spark form)."""
     return F.ceil(F.log2(radius_m + edge_margin(radius_m) * 2)).cast("int")
 
 
+def grid_level_of(radius_km: float) -> int:
+    """Smallest k with 2^k metres >= radius plus twice the margin (exact, for parameters)."""
+    r = radius_km * 1000.0
+    need = r + 2 * (1.0 + r * 1e-4)
+    k = max(0, math.ceil(math.log2(need)))
+    while 2.0**k < need:
+        k += 1
+    while k > 0 and 2.0 ** (k - 1) >= need:
+        k -= 1
+    return k
+
+
 def valid_radius(radius_km) -> bool:
     return radius_km is not None and not (isinstance(radius_km, float) and math.isnan(radius_km)) and radius_km > 0
 
@@ -65,18 +77,47 @@ def catchment_facilities(current: DataFrame, state=DEFAULT_STATE) -> DataFrame:
 
 
 def with_radius(facilities: DataFrame, radius_km) -> DataFrame:
-    """Add ``radius_km`` for one radius; an invalid radius gives no rows."""
+    """Add ``radius_km`` and its grid ``level`` for one radius; an invalid radius gives no rows."""
     if not valid_radius(radius_km):
-        return facilities.filter(F.lit(False)).withColumn("radius_km", F.lit(None).cast("double"))
-    return facilities.withColumn("radius_km", F.lit(float(radius_km)))
+        return (
+            facilities.filter(F.lit(False))
+            .withColumn("radius_km", F.lit(None).cast("double"))
+            .withColumn("level", F.lit(None).cast("int"))
+        )
+    return facilities.withColumn("radius_km", F.lit(float(radius_km))).withColumn(
+        "level", F.lit(grid_level_of(float(radius_km)))
+    )
 
 
 def with_radii(facilities: DataFrame, radii_km) -> DataFrame:
-    """One row per facility and valid radius of a fixed parameter list."""
+    """One row per facility and valid radius of a fixed parameter list, with grid levels."""
     radii = sorted({float(r) for r in radii_km if valid_radius(r)})
     if not radii:
         return with_radius(facilities, None)
-    return facilities.withColumn("radius_km", F.explode(F.array(*[F.lit(r) for r in radii])))
+    pairs = F.array(*[F.struct(F.lit(r).alias("radius_km"), F.lit(grid_level_of(r)).alias("level")) for r in radii])
+    return facilities.withColumn("_r", F.explode(pairs)).select("*", "_r.radius_km", "_r.level").drop("_r")
+
+
+def with_radius_column(facilities: DataFrame, radii: DataFrame) -> DataFrame:
+    """One row per facility and radius of a radii table (radius_km), with grid levels.
+
+    The radii come as an array built by a scalar subquery over the (small)
+    distinct-radius table, so the facility side is not shuffled for it.
+    """
+    radius_list = radii.agg(F.collect_set("radius_km")).scalar()
+    out = facilities.withColumn("radius_km", F.explode(radius_list))
+    return out.withColumn("level", grid_level(F.col("radius_km") * F.lit(1000.0)))
+
+
+def param_levels(radii_km) -> list:
+    """Grid levels of the valid radii of a parameter list."""
+    return sorted({grid_level_of(float(r)) for r in radii_km if valid_radius(r)})
+
+
+def levels_of(facilities_r: DataFrame, radii: DataFrame = None) -> Column:
+    """Array of grid levels in use: from the radii table when given, else from the facility rows."""
+    src = radii.select(grid_level(F.col("radius_km") * F.lit(1000.0)).alias("level")) if radii is not None else facilities_r
+    return src.agg(F.collect_set("level")).scalar()
 
 
 def project_centres(facilities: DataFrame) -> DataFrame:
@@ -87,7 +128,7 @@ def project_centres(facilities: DataFrame) -> DataFrame:
     )
 
 
-def catchment_polygons(facilities_r: DataFrame, segments: int = CIRCLE_SEGMENTS) -> DataFrame:
+def catchment_polygons(facilities_r: DataFrame, segments: int = CIRCLE_SEGMENTS, keep=()) -> DataFrame:
     """facility_id, lat, lon, radius_km, area_km2 and the lon/lat ring of each catchment."""
     p = project_centres(facilities_r)
     return p.select(
@@ -97,6 +138,7 @@ def catchment_polygons(facilities_r: DataFrame, segments: int = CIRCLE_SEGMENTS)
         "radius_km",
         circle_area_km2(F.col("radius_m"), segments).alias("area_km2"),
         catchment_ring(F.col("cx"), F.col("cy"), F.col("radius_m"), segments).alias("ring"),
+        *keep,
     )
 
 
@@ -134,69 +176,105 @@ def _zone_cells(zones_p: DataFrame, levels: Column) -> DataFrame:
     ).drop("off")
 
 
-def zone_pairs(facilities_r: DataFrame, zones: DataFrame, segments: int = CIRCLE_SEGMENTS) -> DataFrame:
-    """(facility_id, radius_km, zone_code, population, nse_score) for every zone wholly inside.
-
-    ``facilities_r`` has facility_id, lat, lon and radius_km.  A zone inside
-    two catchments gives two rows.
-    """
-    fac = project_centres(facilities_r).select("facility_id", "radius_km", "radius_m", "cx", "cy")
-    fac = fac.withColumn("level", grid_level(F.col("radius_m")))
-    side = F.pow(F.lit(2.0), F.col("level"))
-    fac = fac.withColumn("gx", F.floor(F.col("cx") / side).cast("long")).withColumn(
-        "gy", F.floor(F.col("cy") / side).cast("long")
-    )
-    levels = fac.agg(F.collect_set("level")).scalar()
-    zc = _zone_cells(prepared_zones(zones), levels)
-    cand = fac.join(zc, ["level", "gx", "gy"])
+def _contained(segments: int) -> Column:
+    """Join condition refining a grid match: zone wholly inside the catchment."""
     reach = F.col("radius_m") + edge_margin(F.col("radius_m"))
-    cand = cand.filter(
-        (F.col("zxmin") >= F.col("cx") - reach)
-        & (F.col("zxmax") <= F.col("cx") + reach)
-        & (F.col("zymin") >= F.col("cy") - reach)
-        & (F.col("zymax") <= F.col("cy") + reach)
-    )
     margin = edge_margin(F.col("radius_m"))
 
     def slack(q):
         return polygon_slack(q["x"], q["y"], F.col("cx"), F.col("cy"), F.col("radius_m"), segments)
 
+    in_box = (
+        (F.col("zxmin") >= F.col("cx") - reach)
+        & (F.col("zxmax") <= F.col("cx") + reach)
+        & (F.col("zymin") >= F.col("cy") - reach)
+        & (F.col("zymax") <= F.col("cy") + reach)
+    )
     not_out = F.forall("ppts", lambda q: slack(q) <= margin)
     surely_in = F.forall("ppts", lambda q: slack(q) <= -margin)
     exact = inside_lonlat_ring(F.col("pts"), F.col("cx"), F.col("cy"), F.col("radius_m"), segments)
-    inside = cand.filter(not_out).filter(surely_in | exact)
-    return inside.select("facility_id", "radius_km", "zone_code", "population", "nse_score")
+    return in_box & not_out & (surely_in | exact)
 
 
-def score_pairs(pairs: DataFrame) -> DataFrame:
-    """Per (facility_id, radius_km): zone_count, population and population-weighted score."""
-    pop_ok = F.col("population").isNotNull()
-    both = pop_ok & F.col("nse_score").isNotNull()
-    return pairs.groupBy("facility_id", "radius_km").agg(
-        F.count(F.lit(1)).alias("zone_count"),
-        F.sum(F.when(pop_ok, F.col("population"))).alias("_pop"),
-        F.sum(F.when(both, F.col("population") * F.col("nse_score"))).alias("_num"),
+def _match(facilities_r: DataFrame, zones: DataFrame, how: str, levels=None, keep=(), segments: int = CIRCLE_SEGMENTS):
+    """Facilities (with radius_km and level) matched to the zones inside their catchment.
+
+    ``how='inner'`` gives pairs; ``how='left'`` keeps facilities with no zone
+    (zone columns NULL), so scores need only one pass over the facilities.
+    """
+    fac = project_centres(facilities_r).select("facility_id", "radius_km", "level", "radius_m", "cx", "cy", *keep)
+    side = F.pow(F.lit(2.0), F.col("level"))
+    fac = fac.withColumn("gx", F.floor(F.col("cx") / side).cast("long")).withColumn(
+        "gy", F.floor(F.col("cy") / side).cast("long")
     )
+    if levels is None:
+        levels = levels_of(facilities_r)
+    elif isinstance(levels, (list, tuple)):
+        levels = F.array(*[F.lit(int(v)) for v in levels])
+    zc = _zone_cells(prepared_zones(zones), levels)
+    zc = zc.withColumnRenamed("level", "zlevel").withColumnRenamed("gx", "zgx").withColumnRenamed("gy", "zgy")
+    cond = (
+        (F.col("level") == F.col("zlevel"))
+        & (F.col("gx") == F.col("zgx"))
+        & (F.col("gy") == F.col("zgy"))
+        & _contained(segments)
+    )
+    return fac.join(zc, cond, how)
 
 
-def catchment_scores(facilities_r: DataFrame, zones: DataFrame, pairs: DataFrame = None) -> DataFrame:
+def zone_pairs(facilities_r: DataFrame, zones: DataFrame, levels=None, segments: int = CIRCLE_SEGMENTS) -> DataFrame:
+    """(facility_id, radius_km, zone_code, population, nse_score) for every zone wholly inside.
+
+    ``facilities_r`` has facility_id, lat, lon, radius_km and level.  A zone
+    inside two catchments gives two rows.
+    """
+    m = _match(facilities_r, zones, "inner", levels, segments=segments)
+    return m.select("facility_id", "radius_km", "zone_code", "population", "nse_score")
+
+
+def catchment_scores(facilities_r: DataFrame, zones: DataFrame, levels=None, keep=("lat", "lon")) -> DataFrame:
     """One row per catchment, including those with no zone inside.
 
     weighted_score = Σ population·score (both present) / Σ population
     (present); 0.0 with no zones or zero population.  A zone with no score
-    keeps its population in the divisor.
+    keeps its population in the divisor.  Columns in ``keep`` are carried
+    from the facility rows.
     """
-    if pairs is None:
-        pairs = zone_pairs(facilities_r, zones)
-    agg = score_pairs(pairs)
-    base = facilities_r.select("facility_id", "lat", "lon", "radius_km")
-    out = base.join(agg, ["facility_id", "radius_km"], "left")
+    m = _match(facilities_r, zones, "left", levels, keep=keep)
+    pop_ok = F.col("population").isNotNull()
+    both = pop_ok & F.col("nse_score").isNotNull()
+    agg = m.groupBy("facility_id", "radius_km", *keep).agg(
+        F.count("zone_code").alias("zone_count"),
+        F.sum(F.when(pop_ok, F.col("population"))).alias("_pop"),
+        F.sum(F.when(both, F.col("population") * F.col("nse_score"))).alias("_num"),
+    )
+    pop = F.coalesce(F.col("_pop"), F.lit(0.0))
+    score = F.when(pop != 0, F.coalesce(F.col("_num"), F.lit(0.0)) / pop).otherwise(F.lit(0.0))
+    return agg.select(
+        "facility_id",
+        *keep,
+        "radius_km",
+        F.col("zone_count").cast("bigint").alias("zone_count"),
+        pop.alias("population"),
+        score.alias("weighted_score"),
+    )
+
+
+def scores_from_pairs(facilities_r: DataFrame, pairs: DataFrame, keep=("lat", "lon")) -> DataFrame:
+    """Scores from already materialised pairs (same rules as :func:`catchment_scores`)."""
+    pop_ok = F.col("population").isNotNull()
+    both = pop_ok & F.col("nse_score").isNotNull()
+    agg = pairs.groupBy("facility_id", "radius_km").agg(
+        F.count(F.lit(1)).alias("zone_count"),
+        F.sum(F.when(pop_ok, F.col("population"))).alias("_pop"),
+        F.sum(F.when(both, F.col("population") * F.col("nse_score"))).alias("_num"),
+    )
+    out = facilities_r.select("facility_id", "radius_km", *keep).join(agg, ["facility_id", "radius_km"], "left")
     pop = F.coalesce(F.col("_pop"), F.lit(0.0))
     score = F.when(pop != 0, F.coalesce(F.col("_num"), F.lit(0.0)) / pop).otherwise(F.lit(0.0))
     return out.select(
         "facility_id",
-        "lat",
-        "lon",
+        *keep,
         "radius_km",
         F.coalesce(F.col("zone_count"), F.lit(0)).cast("bigint").alias("zone_count"),
         pop.alias("population"),

@@ -7,13 +7,21 @@ so that a large group spreads over many tasks.  A running count inside each
 range partition plus a small table of per-partition offsets gives every
 distinct value its exact rank.  Only the few rows at the wanted ranks are
 then picked out.
+
+The reduced count table is persisted (memory, spilling to disk) so the
+input plan runs once; the ranked table, which several branches read (sizes,
+picks, whiskers), is written once as a reliable checkpoint in the shared
+checkpoint folder.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.workspace import cut_lineage
+
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
@@ -23,6 +31,7 @@ def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
         df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
         .groupBy(group, value)
         .agg(F.count(F.lit(1)).alias("cnt"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     n_parts = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     parted = counts.repartitionByRange(int(n_parts), group, value).withColumn("_pid", F.spark_partition_id())
@@ -32,7 +41,10 @@ def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
             Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
         ),
     )
-    part_totals = parted.groupBy("_pid", group).agg(F.sum("cnt").alias("_ptotal"))
+    # Range bounds come from a sample, so a second evaluation could assign other
+    # partition ids; a reliable checkpoint fixes one assignment for every consumer.
+    local = cut_lineage(local)
+    part_totals = local.groupBy("_pid", group).agg(F.max("_local").alias("_ptotal"))
     offsets = part_totals.withColumn(
         "_offset",
         F.coalesce(

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.functions.geometry import polygons_area, project_points
 from carelens.functions.labels import overloaded
 from carelens.functions.projection import forward
-from carelens.functions.geometry import polygons_area, project_points
 from carelens.operators import catchment as C
 from carelens.plans.base import current_facilities
 from carelens.sources import tables
@@ -24,6 +24,11 @@ def _facilities(spark, tables_dir, state, radius_km) -> DataFrame:
     return C.with_radius(fac, radius_km)
 
 
+def _pairs(spark, tables_dir, state, radius_km) -> DataFrame:
+    fac = _facilities(spark, tables_dir, state, radius_km)
+    return C.zone_pairs(fac, tables.zone_shapes(spark, tables_dir), C.param_levels([radius_km]))
+
+
 def catchment_polygons(spark: SparkSession, tables_dir: str, state=C.DEFAULT_STATE, radius_km=C.DEFAULT_RADIUS_KM):
     """64-sided catchment ring around each facility of ``state``."""
     return C.catchment_polygons(_facilities(spark, tables_dir, state, radius_km))
@@ -31,22 +36,19 @@ def catchment_polygons(spark: SparkSession, tables_dir: str, state=C.DEFAULT_STA
 
 def catchment_zone_pairs(spark, tables_dir, state=C.DEFAULT_STATE, radius_km=C.DEFAULT_RADIUS_KM):
     """Every (catchment, zone wholly inside) pair."""
-    pairs = C.zone_pairs(_facilities(spark, tables_dir, state, radius_km), tables.zone_shapes(spark, tables_dir))
-    return pairs.select("facility_id", "zone_code", "population", "nse_score")
+    return _pairs(spark, tables_dir, state, radius_km).select("facility_id", "zone_code", "population", "nse_score")
 
 
 def catchment_scores(spark, tables_dir, state=C.DEFAULT_STATE, radius_km=C.DEFAULT_RADIUS_KM):
     """Population-weighted zone score per catchment, with zone count and population."""
     fac = _facilities(spark, tables_dir, state, radius_km)
-    scores = C.catchment_scores(fac, tables.zone_shapes(spark, tables_dir))
+    scores = C.catchment_scores(fac, tables.zone_shapes(spark, tables_dir), C.param_levels([radius_km]))
     return scores.select("facility_id", "lat", "lon", "zone_count", "population", "weighted_score")
 
 
 def covered_zones(spark, tables_dir, state=C.DEFAULT_STATE, radius_km=C.DEFAULT_RADIUS_KM):
     """Zones inside at least one catchment, for the choropleth layer."""
-    zones = tables.zone_shapes(spark, tables_dir)
-    pairs = C.zone_pairs(_facilities(spark, tables_dir, state, radius_km), zones)
-    return C.covered_zones(pairs, zones)
+    return C.covered_zones(_pairs(spark, tables_dir, state, radius_km), tables.zone_shapes(spark, tables_dir))
 
 
 def catchment_ring_vertices(spark, tables_dir, state=C.DEFAULT_STATE, radius_km=C.DEFAULT_RADIUS_KM):
@@ -61,35 +63,30 @@ def catchment_map_center(spark, tables_dir, state=C.DEFAULT_STATE, radius_km=C.D
 
 def zone_contributions(spark, tables_dir, state=C.DEFAULT_STATE, radius_km=C.DEFAULT_RADIUS_KM):
     """Each contained zone's population share and score contribution."""
-    pairs = C.zone_pairs(_facilities(spark, tables_dir, state, radius_km), tables.zone_shapes(spark, tables_dir))
-    return C.zone_contributions(pairs).drop("radius_km")
+    return C.zone_contributions(_pairs(spark, tables_dir, state, radius_km)).drop("radius_km")
 
 
 def catchment_radius_sweep(spark, tables_dir, state=C.DEFAULT_STATE, radii_km=DEFAULT_SWEEP_KM):
     """Scores of every facility at several radii in one plan (one join for all radii)."""
     fac = C.with_radii(C.catchment_facilities(current_facilities(spark, tables_dir), state), radii_km)
-    scores = C.catchment_scores(fac, tables.zone_shapes(spark, tables_dir))
+    scores = C.catchment_scores(fac, tables.zone_shapes(spark, tables_dir), C.param_levels(radii_km), keep=())
     return scores.select("facility_id", "radius_km", "zone_count", "population", "weighted_score")
 
 
 def nationwide_catchment_scores(spark, tables_dir, radius_km=C.DEFAULT_RADIUS_KM):
     """Scores for every facility with coordinates, all states."""
-    cur = current_facilities(spark, tables_dir)
-    fac = C.with_radius(C.catchment_facilities(cur, None), radius_km)
-    scores = C.catchment_scores(fac, tables.zone_shapes(spark, tables_dir))
-    states = fac.select("facility_id", "state")
-    return scores.join(states, "facility_id").select("facility_id", "state", "zone_count", "population", "weighted_score")
+    fac = _facilities(spark, tables_dir, None, radius_km)
+    scores = C.catchment_scores(fac, tables.zone_shapes(spark, tables_dir), C.param_levels([radius_km]), keep=("state",))
+    return scores.select("facility_id", "state", "zone_count", "population", "weighted_score")
 
 
 def overloaded_catchments(spark, tables_dir, state=C.DEFAULT_STATE, radius_km=C.DEFAULT_RADIUS_KM):
     """Overloaded facilities of the catchment state with the score around them."""
-    cur = current_facilities(spark, tables_dir)
-    fac = C.with_radius(C.catchment_facilities(cur, state), radius_km)
+    fac = _facilities(spark, tables_dir, state, radius_km)
     fac = fac.filter(overloaded(F.col("size_class"), F.col("consultations"), F.col("staff")))
-    scores = C.catchment_scores(fac, tables.zone_shapes(spark, tables_dir))
-    return scores.join(fac.select("facility_id", "size_class", "consultations", "staff"), "facility_id").select(
-        "facility_id", "size_class", "consultations", "staff", "zone_count", "weighted_score"
-    )
+    keep = ("size_class", "consultations", "staff")
+    scores = C.catchment_scores(fac, tables.zone_shapes(spark, tables_dir), C.param_levels([radius_km]), keep=keep)
+    return scores.select("facility_id", *keep, "zone_count", "weighted_score")
 
 
 def project_facility_points(spark, tables_dir):

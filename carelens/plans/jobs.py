@@ -91,19 +91,21 @@ def catchment_refresh(
     base = out_dir or run_dir(spark, "catchment_refresh")
     run = new_run(base)
     cur = clinic_current(tables.clinic_rows(spark, tables_dir))
-    fac = C.with_radius(C.catchment_facilities(cur, state), radius_km).select("facility_id", "lat", "lon", "radius_km")
+    fac = C.with_radius(C.catchment_facilities(cur, state), radius_km).select(
+        "facility_id", "lat", "lon", "radius_km", "level"
+    )
     fac_path = _write(fac, f"{run}/_facilities")
     fac = spark.read.parquet(fac_path)
     zones = tables.zone_shapes(spark, tables_dir)
     out = {}
     out["catchment_polygons"] = _write(C.catchment_polygons(fac), f"{run}/catchment_polygons")
-    pairs_path = _write(C.zone_pairs(fac, zones), f"{run}/_pairs")
+    pairs_path = _write(C.zone_pairs(fac, zones, C.param_levels([radius_km])), f"{run}/_pairs")
     pairs = spark.read.parquet(pairs_path)
     out["catchment_zone_pairs"] = _write(
         pairs.select("facility_id", "zone_code", "population", "nse_score"), f"{run}/catchment_zone_pairs"
     )
     out["catchment_scores"] = _write(
-        C.catchment_scores(fac, zones, pairs).select("facility_id", "lat", "lon", "zone_count", "population", "weighted_score"),
+        C.scores_from_pairs(fac, pairs).select("facility_id", "lat", "lon", "zone_count", "population", "weighted_score"),
         f"{run}/catchment_scores",
     )
     out["covered_zones"] = _write(C.covered_zones(pairs, zones), f"{run}/covered_zones")
@@ -149,9 +151,8 @@ def catchment_features_export(
     cur = clinic_current(tables.clinic_rows(spark, tables_dir))
     fac = C.with_radius(C.catchment_facilities(cur, state), radius_km)
     zones = tables.zone_shapes(spark, tables_dir)
-    polys = C.catchment_polygons(fac)
-    scores = C.catchment_scores(fac, zones).select("facility_id", "weighted_score")
+    scores = C.catchment_scores(fac, zones, C.param_levels([radius_km]))
     path = f"{run}/features"
-    write_catchment_features(polys.join(scores, "facility_id"), path)
+    write_catchment_features(C.catchment_polygons(scores, keep=("weighted_score",)), path)
     commit_run(spark, base, run, {"features": path})
     return read_catchment_features(spark, path)

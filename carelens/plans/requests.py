@@ -41,17 +41,16 @@ def request_facility_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def requested_radius_scores(spark: SparkSession, tables_dir: str, state=C.DEFAULT_STATE) -> DataFrame:
     """Catchment scores at every distinct valid radius that map users asked for.
 
-    The distinct radii form a small array (a scalar subquery); facilities are
-    expanded by it and one containment join serves every radius.
+    The distinct radii form a small array (a scalar subquery over the radii
+    table); facilities are expanded by it and one containment join serves
+    every radius.
     """
     maps = R.routed(tables.dashboard_requests(spark, tables_dir)).filter(
         (F.col("served_tab") == R.MAP_TAB) & (F.col("radius_km") > 0)
     )
     radii = maps.groupBy("radius_km").agg(F.countDistinct("request_id").alias("n_requests"))
-    radius_list = radii.agg(F.collect_set("radius_km")).scalar()
-    fac = C.catchment_facilities(current_facilities(spark, tables_dir), state)
-    fac = fac.withColumn("radius_km", F.explode(radius_list))
-    scores = C.catchment_scores(fac, tables.zone_shapes(spark, tables_dir))
+    fac = C.with_radius_column(C.catchment_facilities(current_facilities(spark, tables_dir), state), radii)
+    scores = C.catchment_scores(fac, tables.zone_shapes(spark, tables_dir), C.levels_of(fac, radii), keep=())
     return scores.join(radii, "radius_km").select("radius_km", "n_requests", "facility_id", "zone_count", "weighted_score")
 
 

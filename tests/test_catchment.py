@@ -165,7 +165,8 @@ def test_zone_area_of_unit_square(spark):
 
     projected = F.transform("coords", lambda poly: F.transform(poly, lambda ring: project_points(ring)))
     got = {r.zone_code: r.a for r in zones.select("zone_code", (polygons_area(projected) / 1e6).alias("a")).collect()}
-    # 0.01 degree square near 25.7 N: about 1.002 km by 1.112 km.
-    assert got["sq"] == pytest.approx(1.0024 * 1.1124, rel=0.01)
+    # 0.01 degree square near 25.7 N on GRS80 is 1.00371 km by 1.10784 km on the
+    # ellipsoid; the conic's scale there is 0.99525, so the planar area shrinks by its square.
+    assert got["sq"] == pytest.approx(1.00371 * 1.10784 * 0.99525**2, rel=2e-3)
     assert got["none"] is None and got["empty"] == 0.0
     assert math.isfinite(got["sq"])
