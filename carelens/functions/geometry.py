@@ -99,11 +99,25 @@ def inside_lonlat_ring(points: Column, cx: Column, cy: Column, radius_m: Column,
     return F.forall(points, inside)
 
 
+def inside_ring(points: Column, ring: Column) -> Column:
+    """Every point inside or on a clockwise convex ring (right of, or on, every edge)."""
+
+    def inside(p):
+        def right_of_edge(i):
+            a = F.element_at(ring, i + 1)
+            b = F.element_at(ring, i + 2)
+            return (b["x"] - a["x"]) * (p["y"] - a["y"]) - (b["y"] - a["y"]) * (p["x"] - a["x"]) <= F.lit(0.0)
+
+        return F.forall(F.sequence(F.lit(0), F.size(ring) - 2), right_of_edge)
+
+    return F.forall(points, inside)
+
+
 def ring_signed_area(ring: Column) -> Column:
     """Shoelace signed area of a ring (closed implicitly), relative to its first vertex."""
     n = F.size(ring)
-    x0 = ring[0]["x"]
-    y0 = ring[0]["y"]
+    x0 = F.get(ring, 0)["x"]
+    y0 = F.get(ring, 0)["y"]
 
     def term(acc, i):
         a = F.element_at(ring, i + 1)
@@ -118,7 +132,7 @@ def polygons_area(coords: Column) -> Column:
     """Sum over polygons of |exterior| minus |holes|; NULL coords give NULL."""
 
     def poly_area(poly):
-        ext = F.when(F.size(poly) > 0, F.abs(ring_signed_area(poly[0]))).otherwise(F.lit(0.0))
+        ext = F.when(F.size(poly) > 0, F.abs(ring_signed_area(F.get(poly, 0)))).otherwise(F.lit(0.0))
         holes = F.aggregate(
             F.slice(poly, 2, F.greatest(F.size(poly) - 1, F.lit(0))),
             F.lit(0.0),

@@ -150,18 +150,29 @@ def prepared_zones(zones: DataFrame) -> DataFrame:
     z = zones.dropDuplicates(["zone_code"]).withColumn("pts", all_vertices(F.col("coords")))
     z = z.filter(F.col("pts").isNotNull() & (F.size("pts") > 0))
     z = z.withColumn("ppts", project_points(F.col("pts")))
+    by_x = F.transform("ppts", lambda q: F.struct(q["x"].alias("a"), q["y"].alias("b")))
+    by_y = F.transform("ppts", lambda q: F.struct(q["y"].alias("a"), q["x"].alias("b")))
+    west, east = F.array_min(by_x), F.array_max(by_x)
+    south, north = F.array_min(by_y), F.array_max(by_y)
     return z.select(
         "zone_code",
         "population",
         "nse_score",
         "pts",
         "ppts",
-        F.col("ppts")[0]["x"].alias("zx"),
-        F.col("ppts")[0]["y"].alias("zy"),
-        F.array_min(F.transform("ppts", lambda q: q["x"])).alias("zxmin"),
-        F.array_max(F.transform("ppts", lambda q: q["x"])).alias("zxmax"),
-        F.array_min(F.transform("ppts", lambda q: q["y"])).alias("zymin"),
-        F.array_max(F.transform("ppts", lambda q: q["y"])).alias("zymax"),
+        F.get(F.col("ppts"), 0)["x"].alias("zx"),
+        F.get(F.col("ppts"), 0)["y"].alias("zy"),
+        # Bounding box and the four real vertices that attain it.
+        west["a"].alias("zxmin"),
+        east["a"].alias("zxmax"),
+        south["a"].alias("zymin"),
+        north["a"].alias("zymax"),
+        F.array(
+            F.struct(west["a"].alias("x"), west["b"].alias("y")),
+            F.struct(east["a"].alias("x"), east["b"].alias("y")),
+            F.struct(south["b"].alias("x"), south["a"].alias("y")),
+            F.struct(north["b"].alias("x"), north["a"].alias("y")),
+        ).alias("zext"),
     )
 
 
@@ -176,31 +187,74 @@ def _zone_cells(zones_p: DataFrame, levels: Column) -> DataFrame:
     ).drop("off")
 
 
-def _contained(segments: int) -> Column:
-    """Join condition refining a grid match: zone wholly inside the catchment."""
-    reach = F.col("radius_m") + edge_margin(F.col("radius_m"))
-    margin = edge_margin(F.col("radius_m"))
-
-    def slack(q):
-        return polygon_slack(q["x"], q["y"], F.col("cx"), F.col("cy"), F.col("radius_m"), segments)
+def _candidate_condition() -> Column:
+    """Cheap join condition: whole-zone tests that need no per-vertex work.
 
+    The zone's box lies within reach of the centre, and its first vertex
+    and the four vertices attaining its box are within r + margin (any vertex
+    farther out is certainly outside the polygon).
+    """
+    r = F.col("radius_m")
+    reach = r + edge_margin(r)
+    cx, cy = F.col("cx"), F.col("cy")
     in_box = (
-        (F.col("zxmin") >= F.col("cx") - reach)
-        & (F.col("zxmax") <= F.col("cx") + reach)
-        & (F.col("zymin") >= F.col("cy") - reach)
-        & (F.col("zymax") <= F.col("cy") + reach)
+        (F.col("zxmin") >= cx - reach)
+        & (F.col("zxmax") <= cx + reach)
+        & (F.col("zymin") >= cy - reach)
+        & (F.col("zymax") <= cy + reach)
     )
-    not_out = F.forall("ppts", lambda q: slack(q) <= margin)
-    surely_in = F.forall("ppts", lambda q: slack(q) <= -margin)
-    exact = inside_lonlat_ring(F.col("pts"), F.col("cx"), F.col("cy"), F.col("radius_m"), segments)
-    return in_box & not_out & (surely_in | exact)
+    near = [(F.col("zext")[i]["x"], F.col("zext")[i]["y"]) for i in range(4)] + [(F.col("zx"), F.col("zy"))]
+    within = [(x - cx) * (x - cx) + (y - cy) * (y - cy) <= reach * reach for x, y in near]
+    out = in_box
+    for w in within:
+        out = out & w
+    return out
+
+
+def _with_inside(cand: DataFrame, segments: int) -> DataFrame:
+    """Add ``_inside``: the zone lies wholly inside the catchment.
+
+    A zone whose box corners lie inside the polygon's inscribed circle is
+    inside outright.  Otherwise one pass over its projected vertices gives a
+    status -- 0 all clearly inside, 1 some vertex within the margin of an
+    edge, 2 some vertex clearly outside -- and only status 1 runs the exact
+    test against the ring with straight lon/lat edges.  The whole test is one
+    expression, so the optimizer cannot duplicate its parts when it moves it.
+    """
+    r = F.col("radius_m")
+    margin = edge_margin(r)
+    cx, cy = F.col("cx"), F.col("cy")
+    inner = r * F.lit(math.cos(math.pi / segments)) - margin
+
+    def d2(x, y):
+        return (x - cx) * (x - cx) + (y - cy) * (y - cy)
+
+    corners = [(F.col(a), F.col(b)) for a in ("zxmin", "zxmax") for b in ("zymin", "zymax")]
+    box_inside = (inner > 0) & (F.greatest(*[d2(x, y) for x, y in corners]) <= inner * inner)
+
+    def status(q):
+        sl = polygon_slack(q["x"], q["y"], cx, cy, r, segments)
+        return (
+            F.when((inner > 0) & (d2(q["x"], q["y"]) <= inner * inner), F.lit(0))
+            .when(sl <= -margin, F.lit(0))
+            .when(sl <= margin, F.lit(1))
+            .otherwise(F.lit(2))
+        )
+
+    def decide(worst):
+        exact = inside_lonlat_ring(F.col("pts"), cx, cy, r, segments)
+        return F.when(worst == 0, F.lit(True)).when(worst == 2, F.lit(False)).otherwise(exact)
+
+    refined = F.aggregate("ppts", F.lit(0), lambda acc, q: F.greatest(acc, status(q)), decide)
+    return cand.withColumn("_inside", F.coalesce(box_inside | refined, F.lit(False)))
 
 
 def _match(facilities_r: DataFrame, zones: DataFrame, how: str, levels=None, keep=(), segments: int = CIRCLE_SEGMENTS):
-    """Facilities (with radius_km and level) matched to the zones inside their catchment.
+    """Facilities (with radius_km and level) joined to candidate zones, with ``_inside``.
 
-    ``how='inner'`` gives pairs; ``how='left'`` keeps facilities with no zone
-    (zone columns NULL), so scores need only one pass over the facilities.
+    ``how='inner'`` keeps only candidates; ``how='left'`` also keeps
+    facilities with no candidate (zone columns NULL), so scores need only
+    one pass over the facilities.
     """
     fac = project_centres(facilities_r).select("facility_id", "radius_km", "level", "radius_m", "cx", "cy", *keep)
     side = F.pow(F.lit(2.0), F.col("level"))
@@ -210,16 +264,16 @@ def _match(facilities_r: DataFrame, zones: DataFrame, how: str, levels=None, kee
     if levels is None:
         levels = levels_of(facilities_r)
     elif isinstance(levels, (list, tuple)):
-        levels = F.array(*[F.lit(int(v)) for v in levels])
+        levels = F.array(*[F.lit(int(v)) for v in levels]).cast("array<int>")
     zc = _zone_cells(prepared_zones(zones), levels)
     zc = zc.withColumnRenamed("level", "zlevel").withColumnRenamed("gx", "zgx").withColumnRenamed("gy", "zgy")
     cond = (
         (F.col("level") == F.col("zlevel"))
         & (F.col("gx") == F.col("zgx"))
         & (F.col("gy") == F.col("zgy"))
-        & _contained(segments)
+        & _candidate_condition()
     )
-    return fac.join(zc, cond, how)
+    return _with_inside(fac.join(zc, cond, how), segments)
 
 
 def zone_pairs(facilities_r: DataFrame, zones: DataFrame, levels=None, segments: int = CIRCLE_SEGMENTS) -> DataFrame:
@@ -229,7 +283,11 @@ def zone_pairs(facilities_r: DataFrame, zones: DataFrame, levels=None, segments:
     inside two catchments gives two rows.
     """
     m = _match(facilities_r, zones, "inner", levels, segments=segments)
-    return m.select("facility_id", "radius_km", "zone_code", "population", "nse_score")
+    # Keep contained pairs with a generator (one or no output row per candidate)
+    # rather than a filter: a filter would be pushed into the join condition,
+    # where Spark evaluates the per-vertex test about three times slower.
+    kept = m.select("*", F.explode(F.when(F.col("_inside"), F.array(F.lit(1))).otherwise(F.array())).alias("_k"))
+    return kept.select("facility_id", "radius_km", "zone_code", "population", "nse_score")
 
 
 def catchment_scores(facilities_r: DataFrame, zones: DataFrame, levels=None, keep=("lat", "lon")) -> DataFrame:
@@ -241,10 +299,11 @@ def catchment_scores(facilities_r: DataFrame, zones: DataFrame, levels=None, kee
     from the facility rows.
     """
     m = _match(facilities_r, zones, "left", levels, keep=keep)
-    pop_ok = F.col("population").isNotNull()
+    inside = F.col("_inside")
+    pop_ok = inside & F.col("population").isNotNull()
     both = pop_ok & F.col("nse_score").isNotNull()
     agg = m.groupBy("facility_id", "radius_km", *keep).agg(
-        F.count("zone_code").alias("zone_count"),
+        F.count(F.when(inside, F.lit(1))).alias("zone_count"),
         F.sum(F.when(pop_ok, F.col("population"))).alias("_pop"),
         F.sum(F.when(both, F.col("population") * F.col("nse_score"))).alias("_num"),
     )

@@ -50,7 +50,7 @@ def clinic_rows_validate(rows: DataFrame) -> DataFrame:
 
 def _ring_open(ring: Column) -> Column:
     n = F.size(ring)
-    first = ring[0]
+    first = F.get(ring, 0)
     last = F.element_at(ring, -1)
     return (n < 4) | ~first.eqNullSafe(last)
 
