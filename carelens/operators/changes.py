@@ -68,3 +68,40 @@ def late_row_report(rows: DataFrame, lateness_days: int = 7) -> DataFrame:
         F.max("loaded_at").alias("last_loaded_at"),
         F.count(F.when(F.col("loaded_at") > limit, F.lit(1))).alias("late_rows"),
     )
+
+
+def facility_churn(versions: DataFrame) -> DataFrame:
+    """Per monthly period and state: facilities present, newly present and gone.
+
+    A facility is new in a month when it has no version in the month before;
+    it is gone in a month when it had a version the month before and has none
+    now (counted under its last state).  Months after the last file period
+    are not reported.
+    """
+    w = _by_facility()
+    last_period = versions.agg(F.max("snapshot_at")).scalar()
+    v = versions.select(
+        "facility_id",
+        "snapshot_at",
+        "state",
+        F.lag("snapshot_at").over(w).alias("_prev"),
+        F.lead("snapshot_at").over(w).alias("_next"),
+    )
+    month_before = F.add_months(F.col("snapshot_at"), -1).cast("timestamp")
+    month_after = F.add_months(F.col("snapshot_at"), 1).cast("timestamp")
+    present = v.select(
+        "snapshot_at",
+        "state",
+        F.lit(1).alias("present"),
+        F.when(F.col("_prev").isNull() | (F.col("_prev") < month_before), F.lit(1)).otherwise(F.lit(0)).alias("new"),
+        F.lit(0).alias("gone"),
+    )
+    gone = v.filter(
+        (F.col("_next").isNull() | (F.col("_next") > month_after)) & (month_after <= last_period)
+    ).select(month_after.alias("snapshot_at"), "state", F.lit(0).alias("present"), F.lit(0).alias("new"), F.lit(1).alias("gone"))
+    both = present.unionByName(gone).filter(F.col("state").isNotNull())
+    return both.groupBy("snapshot_at", "state").agg(
+        F.sum("present").cast("bigint").alias("n_facilities"),
+        F.sum("new").cast("bigint").alias("n_new"),
+        F.sum("gone").cast("bigint").alias("n_gone"),
+    )

@@ -153,7 +153,15 @@ def histogram(df: DataFrame, value: str, target_bins: int = 20) -> DataFrame:
     width is the smallest round number above (max - min) / target_bins (1 for
     constant data); bins start at floor(min / width) * width and are [a, b).
     """
-    vals = df.select(F.col(value).alias("v")).filter(F.col("v").isNotNull())
+    # One pass over the input: distinct values with their counts, kept for the
+    # range statistics and the binning that both read them.
+    vals = (
+        df.select(F.col(value).alias("v"))
+        .filter(F.col("v").isNotNull())
+        .groupBy("v")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).filter(F.col("lo").isNotNull())
     stats = stats.withColumn(
         "width",
@@ -166,9 +174,9 @@ def histogram(df: DataFrame, value: str, target_bins: int = 20) -> DataFrame:
     start = stats.select("start").scalar()
     width = stats.select("width").scalar()
     counts = (
-        vals.select(F.floor((F.col("v") - start) / width).cast("int").alias("i"))
+        vals.select(F.floor((F.col("v") - start) / width).cast("int").alias("i"), "c")
         .groupBy("i")
-        .agg(F.count(F.lit(1)).alias("n"))
+        .agg(F.sum("c").alias("n"))
     )
     bins = stats.select("start", "width", F.explode(F.sequence(F.lit(0), F.col("nbins") - 1)).alias("i"))
     return (

@@ -1,16 +1,22 @@
 """Counts, shares, means, sums and top-k over report tables.
 
 Group keys are filtered to non-NULL first: the reports count only rows that
-have a value.  Totals for shares come from a scalar subquery (a one-row
-aggregate evaluated once), never from a window over a single partition.
+have a value.  Totals for shares are a window over the aggregated counts
+(one row per category), so the input is scanned once; only those few
+aggregated rows meet in one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def _over_all():
+    """A window over all rows of a (small, aggregated) frame."""
+    return Window.partitionBy()
+
+
 def value_counts(df: DataFrame, column: str) -> DataFrame:
     """Rows per non-NULL value of ``column`` as (column, n)."""
     return (
@@ -22,10 +28,9 @@ def value_counts(df: DataFrame, column: str) -> DataFrame:
 
 def with_share(counts: DataFrame, count_col: str = "n", pct_col: str = "pct") -> DataFrame:
     """Add ``pct = 100 * n / sum(n)`` using a one-row total."""
-    total = counts.agg(F.sum(count_col)).scalar()
     return counts.select(
         *[F.col(c) for c in counts.columns],
-        (F.lit(100.0) * F.col(count_col) / total).alias(pct_col),
+        (F.lit(100.0) * F.col(count_col) / F.sum(count_col).over(_over_all())).alias(pct_col),
     )
 
 
@@ -40,8 +45,7 @@ def fold_small_shares(counts: DataFrame, column: str, min_pct: int = 5, other_la
     The folded row carries ``is_other = true`` so that a real value with the
     same name stays separate.  It appears only when something was folded.
     """
-    total = counts.agg(F.sum("n")).scalar()
-    tagged = counts.withColumn("_total", total).withColumn(
+    tagged = counts.withColumn("_total", F.sum("n").over(_over_all())).withColumn(
         "_keep", F.lit(100) * F.col("n") >= F.lit(min_pct) * F.col("_total")
     )
     kept = tagged.filter("_keep").select(column, F.lit(False).alias("is_other"), "n", "_total")

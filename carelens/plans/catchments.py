@@ -101,3 +101,30 @@ def zone_areas(spark, tables_dir):
     zones = tables.zone_shapes(spark, tables_dir).dropDuplicates(["zone_code"])
     projected = F.transform("coords", lambda poly: F.transform(poly, lambda ring: project_points(ring)))
     return zones.select("zone_code", (polygons_area(projected) / F.lit(1e6)).alias("area_km2"))
+
+
+def uncovered_population(spark, tables_dir, radius_km=C.DEFAULT_RADIUS_KM):
+    """Census population outside every facility's catchment, per municipality.
+
+    Zones with geometry are placed by their 13-character code (state, then
+    municipality).  A zone is covered when it lies wholly inside at least one
+    catchment of any facility with coordinates, at ``radius_km``.
+    """
+    zones = tables.zone_shapes(spark, tables_dir)
+    pairs = C.zone_pairs(_facilities(spark, tables_dir, None, radius_km), zones, C.param_levels([radius_km]))
+    covered = pairs.select("zone_code").distinct().withColumn("_covered", F.lit(True))
+    placed = C.prepared_zones(zones).select("zone_code", "population")
+    z = placed.join(covered, "zone_code", "left").withColumn("_covered", F.coalesce("_covered", F.lit(False)))
+    pop = F.coalesce(F.col("population"), F.lit(0.0))
+    agg = z.groupBy(
+        F.substring("zone_code", 1, 2).alias("state_code"), F.substring("zone_code", 3, 3).alias("municipality_code")
+    ).agg(
+        F.count(F.lit(1)).alias("zones"),
+        F.sum(pop).alias("population"),
+        F.count(F.when(~F.col("_covered"), F.lit(1))).alias("uncovered_zones"),
+        F.sum(F.when(~F.col("_covered"), pop).otherwise(F.lit(0.0))).alias("uncovered_population"),
+    )
+    return agg.withColumn(
+        "uncovered_pct",
+        F.when(F.col("population") > 0, F.lit(100.0) * F.col("uncovered_population") / F.col("population")),
+    )

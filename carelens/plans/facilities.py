@@ -154,3 +154,22 @@ SELECT {CLINIC_COLS},
        WHEN consultations < 0 OR staff < 0 OR low_income_pct < 0 OR low_income_pct > 100 THEN 'bad_value'
        WHEN _k > 1 THEN 'repeat' END AS reject_reason
 FROM r"""
+
+
+def facility_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facilities present, new and gone per monthly period and state."""
+    return changes.facility_churn(_versions(spark, tables_dir))
+
+
+FACILITY_CHURN_SQL = f"""WITH {VERSIONS_CTE},
+v AS (SELECT facility_id, snapshot_at, state,
+             lag(snapshot_at) OVER (PARTITION BY facility_id ORDER BY snapshot_at) AS prev,
+             lead(snapshot_at) OVER (PARTITION BY facility_id ORDER BY snapshot_at) AS nxt FROM ver),
+lastp AS (SELECT max(snapshot_at) AS m FROM ver),
+e AS (SELECT snapshot_at, state, 1 AS present,
+             CASE WHEN prev IS NULL OR prev < snapshot_at - INTERVAL 1 MONTH THEN 1 ELSE 0 END AS new, 0 AS gone FROM v
+      UNION ALL
+      SELECT snapshot_at + INTERVAL 1 MONTH, state, 0, 0, 1 FROM v, lastp
+      WHERE (nxt IS NULL OR nxt > snapshot_at + INTERVAL 1 MONTH) AND snapshot_at + INTERVAL 1 MONTH <= lastp.m)
+SELECT snapshot_at, state, sum(present) AS n_facilities, sum(new) AS n_new, sum(gone) AS n_gone
+FROM e WHERE state IS NOT NULL GROUP BY snapshot_at, state"""

@@ -10,6 +10,8 @@ read back, which cuts lineage and lets every report reuse them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,7 +47,13 @@ def _manifest(spark: SparkSession, outputs: dict, key: str) -> DataFrame:
 
 
 def dashboard_refresh(
-    spark: SparkSession, tables_dir: str, state=None, nse_group=None, specialty=None, out_dir: str = None
+    spark: SparkSession,
+    tables_dir: str,
+    state=None,
+    nse_group=None,
+    specialty=None,
+    out_dir: str = None,
+    report_threads: int = 4,
 ) -> DataFrame:
     """Validate, merge and enrich the clinic files, then write all twenty reports.
 
@@ -55,7 +63,8 @@ def dashboard_refresh(
     run = new_run(base)
     rows = tables.clinic_rows(spark, tables_dir)
 
-    checked = clinic_rows_validate(rows)
+    # Check every row once, then split the written result.
+    checked = spark.read.parquet(_write(clinic_rows_validate(rows), f"{run}/_checked"))
     outputs = {
         "valid_rows": _write(checked.filter(F.col("reject_reason").isNull()).drop("reject_reason"), f"{run}/valid_rows"),
         "quarantine": _write(checked.filter(F.col("reject_reason").isNotNull()), f"{run}/quarantine"),
@@ -65,17 +74,21 @@ def dashboard_refresh(
         f"{run}/reject_counts",
     )
     outputs["current"] = _write(clinic_current(normalize_clinic_rows(rows), normalized=True), f"{run}/current")
-    current = with_nse_group(spark.read.schema(CLINIC_ROWS).parquet(outputs["current"]))
+    current_plain = spark.read.schema(CLINIC_ROWS).parquet(outputs["current"])
+    current = with_nse_group(current_plain)
     outputs["enriched"] = _write(
-        enrich_facilities(spark.read.schema(CLINIC_ROWS).parquet(outputs["current"]), tables.municipal_stats(spark, tables_dir)),
-        f"{run}/enriched",
+        enrich_facilities(current_plain, tables.municipal_stats(spark, tables_dir)), f"{run}/enriched"
     )
     enriched = spark.read.parquet(outputs["enriched"])
 
-    reports = {}
-    for name, build in REPORT_BUILDERS.items():
+    def write_report(name):
         src = enriched if name in ENRICHED_REPORTS else current
-        reports[name] = _write(build(src, state, nse_group, specialty), f"{run}/reports/{name}")
+        return name, _write(REPORT_BUILDERS[name](src, state, nse_group, specialty), f"{run}/reports/{name}")
+
+    # The reports are independent jobs over two materialised tables;
+    # submitting them from a few threads lets Spark run them side by side.
+    with ThreadPoolExecutor(max_workers=report_threads) as pool:
+        reports = dict(pool.map(write_report, REPORT_BUILDERS))
     commit_run(spark, base, run, {**outputs, **{f"reports/{k}": v for k, v in reports.items()}})
     return _manifest(spark, reports, "report")
 

@@ -170,3 +170,21 @@ def test_zone_area_of_unit_square(spark):
     assert got["sq"] == pytest.approx(1.00371 * 1.10784 * 0.99525**2, rel=2e-3)
     assert got["none"] is None and got["empty"] == 0.0
     assert math.isfinite(got["sq"])
+
+
+def test_uncovered_population_against_all_pairs(spark, sf0001):
+    polys = catchments.catchment_polygons(spark, sf0001, state=None).collect()
+    zones = spark.read.parquet(f"{sf0001}/zone_shapes.parquet").dropDuplicates(["zone_code"]).collect()
+    sure, possible = _brute_force_pairs(polys, zones)
+    got = {(r.state_code, r.municipality_code): r for r in catchments.uncovered_population(spark, sf0001).collect()}
+    placed = [z for z in zones if z.coords is not None and any(len(ring) for poly in z.coords for ring in poly)]
+    assert sum(r.zones for r in got.values()) == len(placed)
+    covered_sure = {code for _, code in sure}
+    covered_possible = {code for _, code in possible}
+    for (st, mu), r in got.items():
+        mine = [z for z in placed if z.zone_code[:2] == st and z.zone_code[2:5] == mu]
+        assert r.zones == len(mine)
+        lo = sum(1 for z in mine if z.zone_code not in covered_possible)
+        hi = sum(1 for z in mine if z.zone_code not in covered_sure)
+        assert lo <= r.uncovered_zones <= hi
+        assert r.uncovered_population <= r.population + 1e-9

@@ -1,8 +1,5 @@
 """End-to-end jobs: manifests agree with the single queries; exports read back intact; reruns agree."""
 
-import pytest
-from pyspark.sql import functions as F
-
 from carelens.operators.current import clinic_current
 from carelens.operators.enrich import enrich_facilities
 from carelens.plans import catchments, jobs, reports

@@ -18,6 +18,7 @@ CASES = [
     (facilities.overload_transitions, facilities.OVERLOAD_TRANSITIONS_SQL),
     (facilities.monthly_consultations_trend, facilities.MONTHLY_CONSULTATIONS_TREND_SQL),
     (facilities.clinic_rows_validate, facilities.CLINIC_ROWS_VALIDATE_SQL),
+    (facilities.facility_churn, facilities.FACILITY_CHURN_SQL),
     (reports.size_distribution, reports.SIZE_DISTRIBUTION_SQL),
     (reports.insurance_distribution, reports.INSURANCE_DISTRIBUTION_SQL),
     (reports.nse_distribution, reports.NSE_DISTRIBUTION_SQL),
