@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.workspace import cut_lineage
+
 FEATURES = ["consultations", "staff", "low_income_pct", "age_years"]
 
 
@@ -47,7 +49,8 @@ def kmeans(points: DataFrame, key: str, cols, k: int = 5, seed: int = 7, max_ste
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    pts = points.select(key, *cols).persist()
+    # Every Lloyd step rereads the points: write them once to the shared checkpoint folder.
+    pts = cut_lineage(points.select(key, *cols))
     n_distinct = pts.select(*cols).distinct().limit(k).count()
     k_eff = max(1, min(k, n_distinct))
     vec = VectorAssembler(inputCols=list(cols), outputCol="_v").transform(pts)

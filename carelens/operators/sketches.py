@@ -11,10 +11,11 @@ estimate is a lower bound that is at most N / (k + 1) below the true count.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.workspace import cut_lineage
+
 
 def approx_quartiles(df: DataFrame, group: str, value: str, accuracy: int = 10000) -> DataFrame:
     """(group, n, q1, median, q3): n exact; quartiles are data values with rank error <= n / accuracy."""
@@ -64,7 +65,7 @@ def frequent_items(df: DataFrame, column: str, k: int = 2000) -> DataFrame:
     vals = df.select(column).filter(F.col(column).isNotNull())
     parts = vals.mapInPandas(_partition_summary(column, k), schema=f"{column} string, n long")
     # At most k counters per partition: small, and read twice (cut and result).
-    merged = parts.groupBy(column).agg(F.sum("n").alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    merged = cut_lineage(parts.groupBy(column).agg(F.sum("n").alias("n")))
     cut = merged.orderBy(F.desc("n")).limit(k + 1).agg(
         F.when(F.count(F.lit(1)) > k, F.min("n")).otherwise(F.lit(0)).alias("cut")
     ).scalar()
