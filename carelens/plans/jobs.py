@@ -16,10 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators import catchment as C
-from carelens.operators.current import clinic_current, normalize_clinic_rows
+from carelens.operators.current import clinic_current
 from carelens.operators.enrich import enrich_facilities, with_nse_group
 from carelens.operators.validation import clinic_rows_validate
 from carelens.plans.reports import ENRICHED_REPORTS, REPORT_BUILDERS
+from carelens.plans.tables import upsert_current
 from carelens.schemas import CLINIC_ROWS, MUNICIPAL_STATS
 from carelens.sources import tables
 from carelens.sources.geojson import read_catchment_features, write_catchment_features
@@ -73,7 +74,8 @@ def dashboard_refresh(
         spark.read.parquet(outputs["quarantine"]).groupBy("reject_reason").agg(F.count(F.lit(1)).alias("rows")),
         f"{run}/reject_counts",
     )
-    outputs["current"] = _write(clinic_current(normalize_clinic_rows(rows), normalized=True), f"{run}/current")
+    # Upsert this load into the current table kept beside the runs (idempotent merge).
+    outputs["current"] = upsert_current(spark, rows, f"{base}/current_state")["current"]
     current_plain = spark.read.schema(CLINIC_ROWS).parquet(outputs["current"])
     current = with_nse_group(current_plain)
     outputs["enriched"] = _write(
