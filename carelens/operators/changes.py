@@ -61,44 +61,50 @@ def monthly_trend(versions: DataFrame) -> DataFrame:
 
 def late_row_report(rows: DataFrame, lateness_days: int = 7) -> DataFrame:
     """Per source file: rows, first and last load, and rows loaded after month + lateness."""
-    limit = F.col("snapshot_at") + F.make_interval(days=F.lit(lateness_days))
+    # Whole days of 86,400 s on the instants, independent of the session time zone.
+    late = F.unix_micros("loaded_at") > F.unix_micros("snapshot_at") + F.lit(int(lateness_days * 86_400_000_000))
     return rows.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("rows"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
-        F.count(F.when(F.col("loaded_at") > limit, F.lit(1))).alias("late_rows"),
+        F.count(F.when(late, F.lit(1))).alias("late_rows"),
     )
 
 
 def facility_churn(versions: DataFrame) -> DataFrame:
-    """Per monthly period and state: facilities present, newly present and gone.
+    """Per file period and state: facilities present, newly present and gone.
 
-    A facility is new in a month when it has no version in the month before;
-    it is gone in a month when it had a version the month before and has none
-    now (counted under its last state).  Months after the last file period
-    are not reported.
+    Periods are the distinct snapshot_at values of the versions (one per
+    monthly file), so no calendar arithmetic is involved.  A facility is new
+    in a period when it has no version in the previous period (every facility
+    is new in the first); it is gone in a period when it had a version in
+    the previous period and has none now, counted under its last state.
     """
+    periods = versions.select("snapshot_at").distinct()
+    order = Window.orderBy("snapshot_at")
+    periods = periods.select(
+        "snapshot_at", F.lag("snapshot_at").over(order).alias("_prev_p"), F.lead("snapshot_at").over(order).alias("_next_p")
+    )
     w = _by_facility()
-    last_period = versions.agg(F.max("snapshot_at")).scalar()
     v = versions.select(
         "facility_id",
         "snapshot_at",
         "state",
         F.lag("snapshot_at").over(w).alias("_prev"),
         F.lead("snapshot_at").over(w).alias("_next"),
-    )
-    month_before = F.add_months(F.col("snapshot_at"), -1).cast("timestamp")
-    month_after = F.add_months(F.col("snapshot_at"), 1).cast("timestamp")
+    ).join(periods, "snapshot_at")
     present = v.select(
         "snapshot_at",
         "state",
         F.lit(1).alias("present"),
-        F.when(F.col("_prev").isNull() | (F.col("_prev") < month_before), F.lit(1)).otherwise(F.lit(0)).alias("new"),
+        F.when(F.col("_prev").isNull() | ~F.col("_prev").eqNullSafe(F.col("_prev_p")), F.lit(1))
+        .otherwise(F.lit(0))
+        .alias("new"),
         F.lit(0).alias("gone"),
     )
     gone = v.filter(
-        (F.col("_next").isNull() | (F.col("_next") > month_after)) & (month_after <= last_period)
-    ).select(month_after.alias("snapshot_at"), "state", F.lit(0).alias("present"), F.lit(0).alias("new"), F.lit(1).alias("gone"))
+        F.col("_next_p").isNotNull() & (F.col("_next").isNull() | (F.col("_next") != F.col("_next_p")))
+    ).select(F.col("_next_p").alias("snapshot_at"), "state", F.lit(0).alias("present"), F.lit(0).alias("new"), F.lit(1).alias("gone"))
     both = present.unionByName(gone).filter(F.col("state").isNotNull())
     return both.groupBy("snapshot_at", "state").agg(
         F.sum("present").cast("bigint").alias("n_facilities"),

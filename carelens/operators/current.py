@@ -75,12 +75,24 @@ def current_from_extremes(agg: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
+def utc_instant(value) -> F.Column:
+    """A timestamp literal; strings without an offset are read as UTC, whatever the session zone."""
+    import datetime as _dt
+    import re
+
+    if isinstance(value, str) and not re.search(r"(Z|[+-]\d\d:?\d\d)$", value.strip()):
+        value = value.strip() + "+00:00"
+    if isinstance(value, _dt.datetime) and value.tzinfo is None:
+        value = value.replace(tzinfo=_dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
 def clinic_as_of(rows: DataFrame, as_of) -> DataFrame:
     """The current table as it stood at ``as_of``: only rows loaded by then.
 
     The time filter reaches the Parquet scan as a pushed filter.
     """
-    return clinic_current(rows.filter(F.col("loaded_at") <= F.lit(as_of).cast("timestamp")))
+    return clinic_current(rows.filter(F.col("loaded_at") <= utc_instant(as_of)))
 
 
 def version_extremes(rows: DataFrame, normalized: bool = False) -> DataFrame:

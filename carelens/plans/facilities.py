@@ -162,14 +162,15 @@ def facility_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 FACILITY_CHURN_SQL = f"""WITH {VERSIONS_CTE},
-v AS (SELECT facility_id, snapshot_at, state,
-             lag(snapshot_at) OVER (PARTITION BY facility_id ORDER BY snapshot_at) AS prev,
-             lead(snapshot_at) OVER (PARTITION BY facility_id ORDER BY snapshot_at) AS nxt FROM ver),
-lastp AS (SELECT max(snapshot_at) AS m FROM ver),
+p AS (SELECT snapshot_at, lag(snapshot_at) OVER (ORDER BY snapshot_at) AS prev_p,
+             lead(snapshot_at) OVER (ORDER BY snapshot_at) AS next_p FROM (SELECT DISTINCT snapshot_at FROM ver)),
+v AS (SELECT ver.facility_id, ver.snapshot_at, ver.state, p.prev_p, p.next_p,
+             lag(ver.snapshot_at) OVER (PARTITION BY ver.facility_id ORDER BY ver.snapshot_at) AS prev,
+             lead(ver.snapshot_at) OVER (PARTITION BY ver.facility_id ORDER BY ver.snapshot_at) AS nxt
+      FROM ver JOIN p USING (snapshot_at)),
 e AS (SELECT snapshot_at, state, 1 AS present,
-             CASE WHEN prev IS NULL OR prev < snapshot_at - INTERVAL 1 MONTH THEN 1 ELSE 0 END AS new, 0 AS gone FROM v
+             CASE WHEN prev IS NULL OR prev IS DISTINCT FROM prev_p THEN 1 ELSE 0 END AS new, 0 AS gone FROM v
       UNION ALL
-      SELECT snapshot_at + INTERVAL 1 MONTH, state, 0, 0, 1 FROM v, lastp
-      WHERE (nxt IS NULL OR nxt > snapshot_at + INTERVAL 1 MONTH) AND snapshot_at + INTERVAL 1 MONTH <= lastp.m)
+      SELECT next_p, state, 0, 0, 1 FROM v WHERE next_p IS NOT NULL AND (nxt IS NULL OR nxt <> next_p))
 SELECT snapshot_at, state, sum(present) AS n_facilities, sum(new) AS n_new, sum(gone) AS n_gone
 FROM e WHERE state IS NOT NULL GROUP BY snapshot_at, state"""

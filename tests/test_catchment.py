@@ -12,7 +12,7 @@ from carelens.plans import catchments
 from carelens.schemas import ZONE_SHAPES
 
 
-def test_projection_reference_points(spark):
+def test_projection_known_points(spark):
     df = spark.createDataFrame([(-102.0, 12.0), (-100.3, 25.7)], "lon double, lat double")
     x, y = forward(F.col("lon"), F.col("lat"))
     got = df.select(x.alias("x"), y.alias("y")).collect()

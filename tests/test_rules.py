@@ -142,3 +142,17 @@ def test_range_ranks_equal_window_ranks(spark):
     assert by_window.exceptAll(by_range).count() == 0 and by_range.exceptAll(by_window).count() == 0
     a = dist.box_summary(df, "g", "v").collect()
     assert {r.g for r in a} == {"big", "small"}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
+    from carelens.plans import facilities
+
+    jobs = [facilities.late_row_report, facilities.clinic_as_of, facilities.facility_churn]
+    utc = [sorted(map(tuple, j(spark, sf0001).collect())) for j in jobs]
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Mexico_City")
+    try:
+        other = [sorted(map(tuple, j(spark, sf0001).collect())) for j in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert other == utc
