@@ -18,17 +18,23 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    The setting must be present: on a cluster it names storage every executor
-    can reach.  Local test sessions set it themselves before calling jobs.
+    On a cluster the setting must be present: it names storage every
+    executor can reach.  A local-mode session without it (a laptop, a test)
+    gets a fresh private temporary folder as its checkpoint directory.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a "
-            "shared folder (set it on the session or cluster)"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; jobs that write tables need a "
+                "shared folder that every executor can reach"
+            )
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="carelens-"))
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
