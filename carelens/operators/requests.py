@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.filters import active_value
+from carelens.workspace import cut_lineage
 
 TABS = ["dashboard1", "dashboard2", "dashboard3", "dashboard4", "dashboard5", "dashboard6"]
 MAP_TAB = "dashboard6"
@@ -109,80 +110,156 @@ def facility_counts(requests: DataFrame, cube: DataFrame) -> DataFrame:
     return keys.join(c, cond, "left").select("request_id", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_facilities"))
 
 
-def _segment_starts(pdf: pd.DataFrame) -> np.ndarray:
-    """Row positions where a new (key, segment) begins, in rows sorted by key, segment, time."""
+KEY_COLUMNS = ["state_filter", "nse_filter", "specialty_filter"]
+
+
+def _run_starts(pdf: pd.DataFrame) -> np.ndarray:
+    """Row positions where a new cache key begins, in rows sorted by key and time."""
     n = len(pdf)
     starts = np.zeros(n, dtype=bool)
     if n == 0:
         return starts
     starts[0] = True
-    for c in ("state_filter", "nse_filter", "specialty_filter", "seg"):
+    for c in KEY_COLUMNS:
         a = pdf[c].to_numpy(dtype=object)
-        prev = a[:-1]
-        cur = a[1:]
+        prev, cur = a[:-1], a[1:]
         both_null = pd.isna(prev) & pd.isna(cur)
-        differ = ~both_null & (pd.isna(prev) | pd.isna(cur) | (prev != cur))
-        starts[1:] |= differ
+        starts[1:] |= ~both_null & (pd.isna(prev) | pd.isna(cur) | (prev != cur))
     return starts
 
 
-def _replay_partition(batches):
-    """Greedy cache replay over every segment of a sorted partition.
+def _sorted(batches) -> pd.DataFrame:
+    frames = [b for b in batches if len(b)]
+    if not frames:
+        return pd.DataFrame()
+    pdf = pd.concat(frames, ignore_index=True)
+    return pdf.sort_values(KEY_COLUMNS + ["t", "request_id"], na_position="first", kind="mergesort").reset_index(
+        drop=True
+    )
+
+
+def _jumps(t: np.ndarray, i: int, ttl: int) -> int:
+    return int(np.searchsorted(t, t[i] + ttl, side="left"))
+
+
+def _key_of(pdf: pd.DataFrame, row: int) -> list:
+    return [None if pd.isna(v) else v for v in (pdf[c].iloc[row] for c in KEY_COLUMNS)]
+
 
-    Each miss caches its key for the TTL; the next miss is the first request
-    at least TTL later.  Binary-search jumps visit only the misses.
+def _summarise_partition(batches):
+    """Per partition: how its first key run ends for every possible entering state.
+
+    Only the first run can continue a key from the previous partition; its
+    first miss is one of the requests in its first TTL, or the first one
+    after.  Trajectories from those candidates merge once they meet, so the
+    work stays linear in the partition size.
     """
     ttl = CACHE_TTL_SECONDS * 1_000_000
-    frames = [b for b in batches if len(b)]
-    if not frames:
+    pdf = _sorted(batches)
+    if pdf.empty:
         return
-    pdf = pd.concat(frames, ignore_index=True)
     t = pdf["t"].to_numpy(dtype=np.int64)
-    bounds = np.flatnonzero(_segment_starts(pdf)).tolist() + [len(pdf)]
-    hit = np.ones(len(pdf), dtype=bool)
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        i = lo
-        while i < hi:
-            hit[i] = False
-            i = lo + int(np.searchsorted(t[lo:hi], t[i] + ttl, side="left"))
-    yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "cache_hit": hit})
+    bounds = np.flatnonzero(_run_starts(pdf)).tolist() + [len(pdf)]
+    lo, hi = bounds[0], bounds[1]
+    run_t = t[lo:hi]
+    n_window = int(np.searchsorted(run_t, run_t[0] + ttl, side="left"))
+    cands = list(range(min(n_window + 1, len(run_t))))
+    owner = np.full(len(run_t), -1, dtype=np.int64)
+    exits = []
+    for ci, c in enumerate(cands):
+        i, last, exit_t = c, c, None
+        while i < len(run_t):
+            if owner[i] >= 0:
+                exit_t = exits[owner[i]]
+                break
+            owner[i] = ci
+            last = i
+            i = _jumps(run_t, i, ttl)
+        exits.append(int(run_t[last]) if exit_t is None else exit_t)
+    last_exit = None
+    if len(bounds) > 2:
+        lt = t[bounds[-2]:bounds[-1]]
+        i = last = 0
+        while i < len(lt):
+            last = i
+            i = _jumps(lt, i, ttl)
+        last_exit = int(lt[last])
+    yield pd.DataFrame(
+        {
+            "part": [int(pdf["_part"].iloc[0])],
+            "first_key": [_key_of(pdf, 0)],
+            "last_key": [_key_of(pdf, len(pdf) - 1)],
+            "cand_t": [[int(run_t[c]) for c in cands]],
+            "cand_exit": [exits],
+            "single_run": [len(bounds) == 2],
+            "last_exit": [last_exit],
+        }
+    )
+
+
+def _entry_candidates(summaries) -> dict:
+    """Walk partitions in order: the first-run candidate each partition really starts from."""
+    ttl = CACHE_TTL_SECONDS * 1_000_000
+    chosen, prev_key, prev_exit = {}, None, None
+    for s in sorted(summaries, key=lambda r: r["part"]):
+        first_key, cand_t = list(s["first_key"]), list(s["cand_t"])
+        c = 0
+        if prev_exit is not None and first_key == prev_key:
+            threshold = prev_exit + ttl
+            c = next((i for i, v in enumerate(cand_t) if v >= threshold), len(cand_t))
+        chosen[s["part"]] = c
+        if s["single_run"]:
+            prev_exit = list(s["cand_exit"])[c] if c < len(cand_t) else prev_exit
+        else:
+            prev_exit = s["last_exit"]
+        prev_key = list(s["last_key"])
+    return chosen
+
+
+def _replay_partitions(chosen: dict):
+    ttl = CACHE_TTL_SECONDS * 1_000_000
+
+    def run(batches):
+        pdf = _sorted(batches)
+        if pdf.empty:
+            return
+        t = pdf["t"].to_numpy(dtype=np.int64)
+        bounds = np.flatnonzero(_run_starts(pdf)).tolist() + [len(pdf)]
+        hit = np.ones(len(pdf), dtype=bool)
+        first = chosen.get(int(pdf["_part"].iloc[0]), 0)
+        for r, (lo, hi) in enumerate(zip(bounds[:-1], bounds[1:])):
+            seg = t[lo:hi]
+            i = first if r == 0 else 0
+            while i < len(seg):
+                hit[lo + i] = False
+                i = _jumps(seg, i, ttl)
+        yield pd.DataFrame({"request_id": pdf["request_id"].to_numpy(), "cache_hit": hit})
+
+    return run
 
 
 def cache_replay(requests: DataFrame) -> DataFrame:
     """Mark each report request as a cache hit or miss under a 600-second cache.
 
     The cache key is the raw filter triple (NULL, '' and 'Todos' differ).  A
-    request at least TTL after the previous request of its key is always a
-    miss, so each key's timeline splits there into independent segments.
-    Segment starts are found from per-(key, 10-minute bucket) summaries,
-    without sorting a whole key in one task.  Rows are then hash-partitioned
-    by (key, segment), sorted, and replayed in one vectorised pass per
-    partition.
+    miss caches its key for the TTL; the next miss of that key is the first
+    request at least TTL later.  Requests are range-partitioned by (key,
+    time), so a busy key spreads over many equal-sized tasks, and written
+    once as a checkpoint so every pass sees the same partitions.  Each task
+    summarises how its first key run would go from every possible entering
+    state; a pass over those small summaries, in partition order, fixes the
+    real entering state of each task; a last parallel pass replays every
+    partition from it.
     """
-    ttl = CACHE_TTL_SECONDS * 1_000_000
-    r = report_requests(requests).select(
-        "request_id",
-        "state_filter",
-        "nse_filter",
-        "specialty_filter",
-        F.struct("state_filter", "nse_filter", "specialty_filter").alias("k"),
-        F.unix_micros("requested_at").alias("t"),
-    )
-    r = r.withColumn("b", F.floor(F.col("t") / F.lit(ttl)))
-    buckets = r.groupBy("k", "b").agg(F.min("t").alias("first_t"), F.max("t").alias("last_t"))
-    prev = buckets.select("k", (F.col("b") + 1).alias("b"), F.col("last_t").alias("prev_last_t"))
-    flagged = buckets.join(prev, ["k", "b"], "left").withColumn(
-        "starts",
-        F.col("prev_last_t").isNull() | (F.col("first_t") - F.col("prev_last_t") >= F.lit(ttl)),
-    )
-    seg = flagged.withColumn(
-        "seg",
-        F.max(F.when(F.col("starts"), F.col("b"))).over(
-            Window.partitionBy("k").orderBy("b").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    ).select("k", "b", "seg")
-    keyed = r.join(seg, ["k", "b"]).select(
-        "request_id", "t", "state_filter", "nse_filter", "specialty_filter", "seg", "k"
+    r = report_requests(requests).select("request_id", *KEY_COLUMNS, F.unix_micros("requested_at").alias("t"))
+    n_parts = int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_first() for c in KEY_COLUMNS] + [F.col("t"), F.col("request_id")]
+    parted = r.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id())
+    parted = cut_lineage(parted)
+    summary_schema = (
+        "part long, first_key array<string>, last_key array<string>, cand_t array<long>, "
+        "cand_exit array<long>, single_run boolean, last_exit long"
     )
-    ordered = keyed.repartition("k", "seg").sortWithinPartitions("k", "seg", "t", "request_id").drop("k")
-    return ordered.mapInPandas(_replay_partition, schema="request_id long, cache_hit boolean")
+    summaries = [row.asDict() for row in parted.mapInPandas(_summarise_partition, schema=summary_schema).collect()]
+    chosen = _entry_candidates(summaries)
+    return parted.mapInPandas(_replay_partitions(chosen), schema="request_id long, cache_hit boolean")

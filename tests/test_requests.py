@@ -77,3 +77,47 @@ def test_requested_radius_scores_match_single_radius(spark, sf0001):
         assert one.exceptAll(mine).count() == 0 and mine.exceptAll(one).count() == 0
         n = got.filter(F.col("radius_km") == radius).select("n_requests").first()[0]
         assert n == sum(1 for r in maps if r.radius_km == radius)
+
+
+def test_cache_replay_busy_key_across_partitions(spark):
+    # Made-up request log: one key requested every 1 to 400 seconds for hours,
+    # so its timeline never pauses and spans every partition; plus other keys.
+    import datetime as dt
+    import random
+
+    from carelens.operators import requests as R
+    from carelens.schemas import DASHBOARD_REQUESTS
+
+    rnd = random.Random(3)
+    start = dt.datetime(2024, 1, 1)
+    rows, t, rid = [], 0.0, 0
+    for _ in range(3000):
+        t += rnd.choice([1, 5, 30, 120, 250, 400, 599, 600, 601])
+        rid += 1
+        at = start + dt.timedelta(seconds=t)
+        rows.append((rid, 1, at, at, "dashboard2", "Todos", "Todos", "Todos", None, None))
+    for i in range(400):
+        rid += 1
+        at = start + dt.timedelta(seconds=rnd.uniform(0, t))
+        key = rnd.choice([(None, "Bajo", "Dental"), ("", "Todos", None), ("Nuevo León", "Todos", "Todos")])
+        rows.append((rid, 2, at, at, "dashboard1", *key, None, None))
+    df = spark.createDataFrame(rows, DASHBOARD_REQUESTS)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "17")
+    try:
+        got = {r.request_id: r.cache_hit for r in R.cache_replay(df).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(r[5:8], []).append(r)
+    want = {}
+    for rs in by_key.values():
+        rs.sort(key=lambda r: (r[2], r[0]))
+        last = None
+        for r in rs:
+            miss = last is None or (r[2] - last).total_seconds() >= 600
+            want[r[0]] = not miss
+            if miss:
+                last = r[2]
+    assert got == want
