@@ -16,6 +16,7 @@ from carelens.functions.filters import apply_filters
 from carelens.functions.labels import load_limit, overloaded, place_label, staff_load
 from carelens.operators import distributions as dist
 from carelens.operators import summaries as S
+from carelens.plans import catchments
 from carelens.plans.base import current_with_group, enriched
 from carelens.plans.sql_common import BASES_CTE, OVERLOADED_CASE
 
@@ -437,9 +438,29 @@ def report_bundle_of(current: DataFrame, enriched_df: DataFrame, tab: str, state
     return out
 
 
-def report_bundle(spark, tables_dir, tab: str = "dashboard1", state=None, nse_group=None, specialty=None) -> DataFrame:
-    """One tab's reports as a single long table: (report, row_json), one row per report row."""
-    bundle = report_bundle_of(_current(spark, tables_dir), enriched(spark, tables_dir), tab, state, nse_group, specialty)
+MAP_TAB = "dashboard6"
+
+
+def map_bundle(spark, tables_dir, radius_km=5.0) -> dict:
+    """The map tab's layers: catchment scores, covered zones and ring outlines (filters ignored)."""
+    return {
+        "catchment_scores": catchments.catchment_scores(spark, tables_dir, radius_km=radius_km),
+        "covered_zones": catchments.covered_zones(spark, tables_dir, radius_km=radius_km),
+        "catchment_ring_vertices": catchments.catchment_ring_vertices(spark, tables_dir, radius_km=radius_km),
+    }
+
+
+def report_bundle(
+    spark, tables_dir, tab: str = "dashboard1", state=None, nse_group=None, specialty=None, radius_km=5.0
+) -> DataFrame:
+    """One tab's reports as a single long table: (report, row_json), one row per report row.
+
+    The map tab returns its catchment layers; unknown tabs give the first tab.
+    """
+    if tab == MAP_TAB:
+        bundle = map_bundle(spark, tables_dir, radius_km)
+    else:
+        bundle = report_bundle_of(_current(spark, tables_dir), enriched(spark, tables_dir), tab, state, nse_group, specialty)
     parts = [
         df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row_json"))
         for name, df in bundle.items()

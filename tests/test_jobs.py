@@ -64,3 +64,18 @@ def test_catchment_features_round_trip(spark, sf0001):
     scores = catchments.catchment_scores(spark, sf0001).select("facility_id", "weighted_score")
     want = polys.join(scores, "facility_id").select(*got.columns)
     _same_multiset(got, want)
+
+
+def test_report_bundle_tabs_and_fallback(spark, sf0001):
+    def reports_in(tab):
+        rows = reports.report_bundle(spark, sf0001, tab=tab, state="Nuevo León").select("report").distinct().collect()
+        return {r.report for r in rows}
+
+    assert reports_in("dashboard3") == set(reports.BUNDLES["dashboard3"])
+    assert reports_in("dashboard7") == set(reports.BUNDLES["dashboard1"])
+    assert reports_in(None) == set(reports.BUNDLES["dashboard1"])
+    assert reports_in("dashboard6") == {"catchment_scores", "covered_zones", "catchment_ring_vertices"}
+    full = reports.report_bundle(spark, sf0001, tab="dashboard5", state="Nuevo León")
+    for name in reports.BUNDLES["dashboard5"]:
+        want = getattr(reports, name)(spark, sf0001, state="Nuevo León").count()
+        assert full.filter(full.report == name).count() == want
