@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from carelens.llm.frames import ascii_lower, filter_by_keys
+from carelens.llm.frames import ascii_lower, join_keys
 from carelens.workspace import cut_lineage
 
 
@@ -37,15 +37,15 @@ def exact_groups(
     repeated = groups.filter("_n > 1").select("_hash")
 
     members = cut_lineage(hashed.join(repeated, "_hash", "left_semi").select("_id"))
-    texts = filter_by_keys(rows, members, "_id").withColumn("_hash", content_hash(F.col("_text")))
+    texts = join_keys(rows, members, "_id").withColumn("_hash", content_hash(F.col("_text")))
     compared = texts.groupBy("_hash", "_text").agg(F.count("*").alias("_n"), best("_id").alias("_keep"))
     collisions = cut_lineage(compared.groupBy("_hash").agg(F.count("*").alias("_texts")).filter("_texts > 1").select("_hash"))
 
     if collisions.isEmpty():
         found = hashed.join(groups, "_hash")
     else:
-        apart = filter_by_keys(compared, collisions, "_hash")
-        split = filter_by_keys(texts, collisions, "_hash").join(apart, ["_hash", "_text"]).select("_id", "_n", "_keep")
+        apart = join_keys(compared, collisions, "_hash")
+        split = join_keys(texts, collisions, "_hash").join(apart, ["_hash", "_text"]).select("_id", "_n", "_keep")
         found = (
             hashed.join(collisions, "_hash", "left_anti").join(groups, "_hash").select("_id", "_sha", "_n", "_keep")
             .unionByName(hashed.select("_id", "_sha").join(split, "_id"))

@@ -7,14 +7,14 @@ from pyspark.sql import Column, DataFrame, functions as F
 BROADCAST_ROWS = 500_000
 
 
-def filter_by_keys(table: DataFrame, keys: DataFrame, on: str) -> DataFrame:
-    """Rows of ``table`` whose ``on`` occurs in ``keys``.
+def join_keys(table: DataFrame, keys: DataFrame, on: str, how: str = "left_semi") -> DataFrame:
+    """Join ``table`` to ``keys``, a narrow and already materialised table.
 
-    ``keys`` is one narrow column, already materialised; it is broadcast only
-    when it counts at most ``BROADCAST_ROWS`` rows, else both sides are shuffled.
+    ``keys`` is broadcast only when it counts at most ``BROADCAST_ROWS`` rows;
+    else both sides are shuffled.
     """
     few = keys.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return table.join(F.broadcast(keys) if few else keys, on, "left_semi")
+    return table.join(F.broadcast(keys) if few else keys, on, how)
 
 
 def ascii_lower(text: str | Column) -> Column:

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from carelens.llm.components import components
-from carelens.llm.frames import filter_by_keys
+from carelens.llm.frames import join_keys
 from carelens.llm.shared_keys import shared_keys
 from carelens.llm.text_arrays import LOWER, SpanHashes, binaries, by_text_group, from_binaries, spread, word_hashes
 from carelens.workspace import cut_lineage
@@ -179,7 +179,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     def pack(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([rows.column("row"), binaries(*shingle_sets(data, offsets, words))], ["owner", "keys"])
 
-    sets = cut_lineage(filter_by_keys(texts, owners, "row").mapInArrow(by_text_group(pack), "owner long, keys binary"))
+    sets = cut_lineage(join_keys(texts, owners, "row").mapInArrow(by_text_group(pack), "owner long, keys binary"))
     linked = linked_sets(rare_elements(sets, percent), sets, percent)
     owner = filled.select("row", "digest").join(same, "digest").select("row", "owner")
     component = owner.join(linked, F.col("owner") == F.col("node"), "left").select("row", F.coalesce("component", "owner").alias("component_id"))

@@ -35,16 +35,17 @@ def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "te
     ``score`` is the calibrated probability of the predicted language.  Texts
     that are null or have no letter get ``und`` and score 0.  ``rejected`` marks
     these and the texts whose score lies below what the model gives to
-    practically all texts in a language it knows.
+    practically all texts in a language it knows.  A model that knows no
+    language calls every text ``und`` and rejects only those without a letter.
     """
     letters = docs.select(key, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_letters"), text)
     found = predict(letters.withColumn("_key", F.struct(key, "_letters")), model, letter_groups, "_key", text)
-    score = F.when(F.col("_key._letters"), F.array_max("posteriors")).otherwise(0.0)
+    score = F.when(F.col("_key._letters"), F.coalesce(F.array_max("posteriors"), F.lit(0.0))).otherwise(0.0)
     return found.select(
         F.col("_key")[key].alias(key),
-        F.when(F.col("_key._letters"), best_label(model, "posteriors")).otherwise(UNKNOWN).alias("lang_pred"),
+        F.coalesce(F.when(F.col("_key._letters"), best_label(model, "posteriors")), F.lit(UNKNOWN)).alias("lang_pred"),
         score.alias("score"),
-        (score < max(model.floor, 1e-12)).alias("rejected"),
+        (~F.col("_key._letters") | (score < model.floor)).alias("rejected"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from carelens.llm.frames import filter_by_keys
+from carelens.llm.frames import join_keys
 from carelens.workspace import cut_lineage
 
 #: Distinct sites from which on a line is boilerplate.
@@ -40,14 +40,14 @@ def boilerplate_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     merged by aggregation; lines near the threshold are counted exactly.
     """
     often = cut_lineage(lines.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") >= sites).select("line"))
-    candidates = filter_by_keys(lines, often, "line")
+    candidates = join_keys(lines, often, "line")
     estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(12)))
     spread = cut_lineage(
         candidates.groupBy("line").agg(estimate("site").alias("sites"), estimate("whole").alias("texts"), estimate("context").alias("contexts"), F.min("row").alias("keeper"))
     ).filter(F.col("contexts") * 2 >= F.col("texts"))
     unsure = F.abs(F.col("sites") - sites) <= sites * NEAR
     near = cut_lineage(spread.filter(unsure).select("line"))
-    exact = filter_by_keys(candidates, near, "line").select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("exact"))
+    exact = join_keys(candidates, near, "line").select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("exact"))
     counted = spread.join(exact, "line", "left")
     return counted.filter(F.coalesce("exact", "sites") >= sites).select("line", "keeper")
 
@@ -61,7 +61,7 @@ def without_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text"
     """
     lines = document_lines(docs, key, text, site)
     found = cut_lineage(boilerplate_lines(lines, sites))
-    hits = filter_by_keys(lines.select("row", "at", "line"), cut_lineage(found.select("line")), "line").join(found, "line").filter("row != keeper")
+    hits = join_keys(lines.select("row", "at", "line"), cut_lineage(found.select("line")), "line").join(found, "line").filter("row != keeper")
     removed = hits.groupBy(F.col("row").alias("_row")).agg(F.collect_set("at").alias("_at"))
     rows = docs.drop("n_lines", "n_removed_lines").join(removed, F.col(key) == F.col("_row"), "left").withColumn("_lines", F.split(text, "\n"))
     kept = F.array_join(F.filter("_lines", lambda x, i: ~F.array_contains("_at", i)), "\n")

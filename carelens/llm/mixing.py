@@ -62,7 +62,7 @@ def fit_rates(memberships: DataFrame, targets: list[float], steady: float = 0.01
         return values[:k], values[k:].reshape(k, k)
 
     step = np.zeros(k)
-    if not whole:
+    if not whole or not k:
         return rates(step), np.zeros(k)
     shares, curve = measured(step)
     for _ in range(steps):
@@ -90,7 +90,8 @@ def mix_to_targets(docs: DataFrame, labels: DataFrame, targets: dict[str, float]
     """``key, tokens, posteriors, rate, copies`` for every document.
 
     Tokens are counted as words.  The total stays the same; domains that no
-    labelled text has are left out and the other targets scaled up.  Null and
+    labelled text has are left out and the other targets scaled up; without
+    any labelled text every rate is 1.  Null and
     empty texts have no tokens; their rate follows from the prior alone.
     """
     model = learn_domains(docs, labels, key, text)

@@ -21,18 +21,19 @@ PACKED = "part int, keys binary, owners binary, settled boolean"
 SETTLED = np.iinfo(np.int64).min
 
 
-def settle(keys: np.ndarray, owners: np.ndarray, later: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def settle(keys: np.ndarray, owners: np.ndarray, later: bool = False, within: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hits among these keys, and one (key, owner) pair per key that stands for them elsewhere.
 
     With ``later``, an owner is hit by a key that a smaller owner also has;
-    otherwise by a key that any other owner has.
+    otherwise by a key that any other owner has or, with ``within``, that it
+    has itself a second time.
     """
     order = np.lexsort((owners, keys))
     keys, owners = keys[order], owners[order]
     new_key = np.ones(len(keys), bool)
     new_key[1:] = keys[1:] != keys[:-1]
     distinct = new_key.copy()
-    distinct[1:] |= owners[1:] != owners[:-1]
+    distinct[1:] |= (owners[1:] != owners[:-1]) | within
     keys, owners, new_key = keys[distinct], owners[distinct], new_key[distinct]
     first = np.flatnonzero(new_key)
     if later:
@@ -43,9 +44,11 @@ def settle(keys: np.ndarray, owners: np.ndarray, later: bool) -> tuple[np.ndarra
     return keys[hit], owners[hit], keys[first], np.where(several | settled, SETTLED, owners[first])
 
 
-def shared_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], later: bool = False) -> DataFrame:
+def shared_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], later: bool = False, within: bool = False, alone: bool = False) -> DataFrame:
     """``row, hits``: for each owner the keys it shares, as a list of packed arrays.
 
+    With ``alone``, for each owner the keys that occur nowhere else instead.
+
     ``keys_of(rows, data, offsets)`` gives the keys of a group of texts and
     their owners (64-bit integers).  Each group is settled by itself first, so
     a key that a third of all documents have costs every group one entry.
@@ -53,7 +56,9 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch, np.ndarray,
     parts = partitions(texts)
 
     def pack(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
-        hit_keys, hit_owners, keys, owners = settle(*keys_of(rows, data, offsets), later)
+        hit_keys, hit_owners, keys, owners = settle(*keys_of(rows, data, offsets), later, within)
+        if alone:
+            hit_keys, hit_owners = hit_keys[:0], hit_owners[:0]
         part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         counts = np.bincount(part.astype(np.int64), minlength=parts)  # keys are sorted, and so are their parts
         ends = np.cumsum(counts)
@@ -82,7 +87,9 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch, np.ndarray,
                 elif not settled:
                     keys.append(found[0].copy())
                     owners.append(found[1].copy())
-        hit_keys, hit_owners, _, _ = settle(np.concatenate(keys), np.concatenate(owners), later)
+        hit_keys, hit_owners, keys, owners = settle(np.concatenate(keys), np.concatenate(owners), later, within)
+        if alone:
+            hit_keys, hit_owners = keys[owners != SETTLED], owners[owners != SETTLED]
         yield by_owner(hit_keys, hit_owners)
 
     packed = texts.mapInArrow(by_text_group(pack), PACKED).repartitionById(parts, "part")

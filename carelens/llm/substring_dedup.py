@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from carelens.llm.shared_keys import among, hit_lists, shared_keys
-from carelens.llm.text_arrays import NOT_SPACE, SpanHashes, BYTE_CODES, by_text_group, covered, spread, window_starts, word_spans
+from carelens.llm.text_arrays import BYTE_CODES, NOT_SPACE, SpanHashes, by_text_group, covered, spread, window_starts, word_spans
 
 #: Words of an anchor.
 ANCHOR = 5
@@ -94,10 +94,10 @@ def runs(flags: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return begin - first[owner], end - begin, np.bincount(owner, minlength=len(first) - 1)
 
 
-def without_repeats(passages: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def without_repeats(passages: DataFrame, key: str = "doc_id", text: str = "text", with_text: bool = True) -> DataFrame:
     """``key, n_words, n_removed, kept_sha256, kept``: the texts of :func:`repeated_passages` without the repeats.
 
-    ``kept`` joins the remaining words by one space.
+    ``kept`` joins the remaining words by one space; it is null without ``with_text``.
     """
 
     def work(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
@@ -116,7 +116,8 @@ def without_repeats(passages: DataFrame, key: str = "doc_id", text: str = "text"
         kept = [bytes(out[stop[a] : max(stop[b] - 1, stop[a])]) for a, b in zip(total, total[1:])]
         counts = np.diff(first)
         columns = [rows.column("row"), pa.array(counts), pa.array(counts - np.diff(total)), pa.array([hashlib.sha256(x).hexdigest() for x in kept])]
-        return pa.RecordBatch.from_arrays([*columns, pa.array(kept, pa.binary()).cast(pa.string())], ["row", "n_words", "n_removed", "kept_sha256", "kept"])
+        texts = pa.array(kept, pa.binary()).cast(pa.string()) if with_text else pa.nulls(len(kept), pa.string())
+        return pa.RecordBatch.from_arrays([*columns, texts], ["row", "n_words", "n_removed", "kept_sha256", "kept"])
 
     rows = passages.select(F.col(key).alias("row"), F.col(text).alias("text"), "repeats")
     return rows.mapInArrow(by_text_group(work), "row long, n_words long, n_removed long, kept_sha256 string, kept string").withColumnRenamed("row", key)
@@ -125,4 +126,4 @@ def without_repeats(passages: DataFrame, key: str = "doc_id", text: str = "text"
 def deduplicated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without the passages of 13 or more words that earlier documents have."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return without_repeats(repeated_passages(docs)).drop("kept")
+    return without_repeats(repeated_passages(docs), with_text=False).drop("kept")

@@ -81,7 +81,7 @@ def train(
     scores = np.stack([sets[i][1] @ table[sets[i][0]] + bias for i in check])
     loss = lambda sharpness: -np.log(softmax(scores * sharpness)[np.arange(len(check)), target[check]] + 1e-9).mean()
     sharpness = float(min(np.geomspace(0.05, 20, 60), key=loss))
-    floor = float(np.quantile(softmax(scores * sharpness).max(1), 0.002)) * 0.9
+    floor = min(0.5, float(np.quantile(softmax(scores * sharpness).max(1), 0.002)) * 0.9)
     return Model(names.tolist(), table.astype(np.float32), bias, sharpness, floor)
 
 
@@ -89,14 +89,15 @@ def fit(examples: DataFrame, features: Features, size: int, per_label: int, text
     """Train on about ``per_label`` texts of each label, chosen by a hash of the key.
 
     Labels weigh the same in training; with ``priors``, the posteriors then
-    follow how common each label is among all the examples.
+    follow how common each label is among all the examples.  Without any
+    example the model has no labels.
 
     This is the only bound on what is learnt from; the chosen texts are read
     whole, and only their feature buckets reach the driver.
     """
     counts = {r[label]: r["count"] for r in examples.groupBy(label).count().collect()}
     if not counts:
-        raise ValueError("there is no labelled text to learn from")
+        return Model([], np.zeros((size, 0), np.float32), np.zeros(0), 1.0, 0.0)
     place = F.pmod(F.xxhash64(key, F.lit("examples")), F.lit(1_000_000))
     limit = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, int(1_000_000 * min(1, per_label / n)))))
     chosen = examples.filter(place < limit[F.col(label)]).select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"), F.col(key).alias("key"))
@@ -126,6 +127,8 @@ def predict(docs: DataFrame, model: Model, features: Features, key: str = "doc_i
 
     def work(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         model = shared.value
+        if not model.labels:
+            return pa.RecordBatch.from_arrays([rows.column("row"), pa.array([[]] * rows.num_rows, pa.list_(pa.float64()))], ["row", "posteriors"])
         found, first = features(data, offsets)
         scores = softmax((averages(model.table[found], first) + model.bias) * model.sharpness)
         values = pa.ListArray.from_arrays(np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32), scores.ravel())
@@ -136,5 +139,5 @@ def predict(docs: DataFrame, model: Model, features: Features, key: str = "doc_i
 
 
 def best_label(model: Model, posteriors: str | Column) -> Column:
-    names = F.array(*map(F.lit, model.labels))
-    return F.element_at(names, F.array_position(posteriors, F.array_max(posteriors)).cast("int"))
+    names = F.array(*map(F.lit, model.labels)) if model.labels else F.array().cast("array<string>")
+    return F.get(names, F.array_position(posteriors, F.array_max(posteriors)).cast("int") - 1)
