@@ -11,7 +11,7 @@ from carelens.llm.text_arrays import LOWER, window_starts
 BITS = 15
 UNKNOWN = "und"
 #: Texts of each language that are learnt from, at most (about).
-PER_LANGUAGE = 1_500
+PER_LANGUAGE = 500
 
 
 def letter_groups(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
