@@ -44,8 +44,8 @@ def _nearest(cols, centres) -> F.Column:
     return F.array_min(dists)["i"]
 
 
-def kmeans(points: DataFrame, key: str, cols, k: int = 5, seed: int = 7, max_steps: int = 100) -> DataFrame:
-    """(key, cluster) with a stable k-means partition of ``points``."""
+def kmeans(points: DataFrame, key: str, cols, k: int = 5, seed: int = 7, max_steps: int = 1000) -> DataFrame:
+    """(key, cluster) with a stable k-means partition of ``points``; raises if it is not stable after ``max_steps``."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
@@ -57,23 +57,20 @@ def kmeans(points: DataFrame, key: str, cols, k: int = 5, seed: int = 7, max_ste
     model = KMeans(k=k_eff, seed=seed, featuresCol="_v", maxIter=50, tol=0.0).fit(vec)
     centres = [list(c) for c in model.clusterCenters()]
 
-    assigned = pts.withColumn("cluster", _nearest(cols, centres))
+    old = None
     for _ in range(max_steps):
-        means = assigned.groupBy("cluster").agg(*[F.avg(c).alias(c) for c in cols]).collect()
-        new_centres = list(centres)
+        assigned = pts.withColumn("cluster", _nearest(cols, centres))
+        moved = F.lit(1) if old is None else (F.col("cluster") != _nearest(cols, old)).cast("int")
+        means = assigned.groupBy("cluster").agg(F.max(moved).alias("_moved"), *[F.avg(c).alias(c) for c in cols]).collect()
+        if not any(r["_moved"] for r in means):
+            return assigned.select(key, F.col("cluster").cast("int").alias("cluster"))
+        old, centres = centres, list(centres)
         for r in means:
-            new_centres[r["cluster"]] = [r[c] for c in cols]
+            centres[r["cluster"]] = [r[c] for c in cols]
         if len(means) < len(centres):
             # Re-seed an empty cluster with the row farthest from its own centre.
-            own = F.array(*[_sq_dist(cols, c) for c in centres])
+            own = F.array(*[_sq_dist(cols, c) for c in old])
             far_row = assigned.withColumn("_d", F.element_at(own, F.col("cluster") + 1)).orderBy(F.desc("_d")).first()
             for i in set(range(len(centres))) - {r["cluster"] for r in means}:
-                new_centres[i] = [far_row[c] for c in cols]
-        nxt = pts.withColumn("cluster", _nearest(cols, new_centres))
-        changed = nxt.join(assigned.select(key, F.col("cluster").alias("_old")), key).filter(
-            F.col("cluster") != F.col("_old")
-        ).count()
-        centres, assigned = new_centres, nxt
-        if changed == 0:
-            break
-    return assigned.select(key, F.col("cluster").cast("int").alias("cluster"))
+                centres[i] = [far_row[c] for c in cols]
+    raise RuntimeError(f"k-means clusters still change after {max_steps} steps")

@@ -1,11 +1,9 @@
 """Histograms and box summaries computed on executors.
 
 Box summaries need exact order statistics per group.  Values are first
-reduced to (group, value, count).  If every group then fits one task (a size
-check, like a broadcast threshold), a running count in a window per group
-ranks them.  Otherwise the reduced rows are range-partitioned over (group,
-value) so that a large group spreads over many tasks; a running count inside
-each range partition plus a small table of per-partition offsets gives every
+reduced to (group, value, count).  The reduced rows are range-partitioned over
+(group, value) so that a large group spreads over many tasks; a running count
+inside each range partition plus a small table of per-partition offsets gives every
 distinct value its exact rank.  Only the few rows at the wanted ranks are
 then picked out.
 
@@ -25,32 +23,13 @@ from carelens.workspace import cut_lineage
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
-# Distinct values one group may have for its ranks to be computed in one task.
-WINDOW_RANK_LIMIT = 2_000_000
-
-
-def ranked_values(df: DataFrame, group: str, value: str, window_limit: int = WINDOW_RANK_LIMIT) -> DataFrame:
-    """(group, value, cnt, rank_end): rank_end = number of group values <= value.
-
-    When every group has at most ``window_limit`` distinct values, a running
-    count in a window per group is used; larger groups take the
-    range-partitioned path, which splits a group over many tasks.
-    """
+def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, value, cnt, rank_end): rank_end = number of group values <= value."""
     counts = (
         df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
         .groupBy(group, value)
         .agg(F.count(F.lit(1)).alias("cnt"))
     )
-    counts = cut_lineage(counts)
-    widest = counts.groupBy(group).agg(F.count(F.lit(1)).alias("k")).agg(F.max("k")).first()[0]
-    if widest is None or widest <= window_limit:
-        running = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        return counts.select(group, value, "cnt", F.sum("cnt").over(running).alias("rank_end"))
-    return _ranked_by_range(counts, group, value)
-
-
-def _ranked_by_range(counts: DataFrame, group: str, value: str) -> DataFrame:
-    """Exact running counts for groups too large for one task (range partitioning)."""
     n_parts = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
     parted = counts.repartitionByRange(int(n_parts), group, value).withColumn("_pid", F.spark_partition_id())
     local = parted.withColumn(

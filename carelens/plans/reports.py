@@ -462,7 +462,7 @@ def report_bundle(
     else:
         bundle = report_bundle_of(_current(spark, tables_dir), enriched(spark, tables_dir), tab, state, nse_group, specialty)
     parts = [
-        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns)).alias("row_json"))
+        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row_json"))
         for name, df in bundle.items()
     ]
     out = parts[0]

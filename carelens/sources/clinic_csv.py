@@ -3,7 +3,7 @@
 Two source headers contain a line break, so files are read in multi-line
 mode (such files cannot be split inside; convert them to Parquet once, then
 run jobs on Parquet).  Headers are matched after collapsing white space, the
-declared schema is applied by position, and values are cast and normalised
+headers of every file are checked against the first one, and values are cast and normalised
 (missing tokens and NaN become NULL).  No value is trimmed.
 """
 
@@ -54,25 +54,23 @@ def collapse_whitespace(name: str) -> str:
     return re.sub(r"\s+", " ", name).strip()
 
 
-def read_headers(spark: SparkSession, path: str) -> list[str]:
-    """Header names of the CSV files at ``path`` with white space collapsed."""
-    return [collapse_whitespace(c) for c in spark.read.options(**CSV_OPTIONS).csv(path).columns]
-
-
 def read_with_headers(spark: SparkSession, path: str, headers, schema: T.StructType) -> DataFrame:
-    """Read CSV text with a positional all-string schema after checking the headers.
+    """Read CSV text as strings after checking the headers.
+
+    A folder's files must all have the same columns in the same order; reading
+    one that differs is an error.
 
     ``headers`` lists (source header, output name); ``schema`` gives the
     output types.  Casting turns malformed numbers into NULL.
     """
-    found = read_headers(spark, path)
+    names = spark.read.options(**CSV_OPTIONS).csv(path).columns
+    found = [collapse_whitespace(c) for c in names]
     expected = [h for h, _ in headers]
     if found[: len(expected)] != expected:
         raise ValueError(f"unexpected CSV headers at {path}: {found}")
-    raw_schema = T.StructType(
-        [T.StructField(f"_c{i}", T.StringType()) for i in range(len(found))]
-    )
-    raw = spark.read.options(**CSV_OPTIONS, enforceSchema="true").schema(raw_schema).csv(path)
+    raw_schema = T.StructType([T.StructField(c, T.StringType()) for c in names])
+    raw = spark.read.options(**CSV_OPTIONS, enforceSchema="false").schema(raw_schema).csv(path)
+    raw = raw.toDF(*[f"_c{i}" for i in range(len(names))])
     types = {f.name: f.dataType for f in schema.fields}
     cols = []
     for i, (_, name) in enumerate(headers):

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.workspace import read_if_present
+
 
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Append one micro-batch's changed rows, tagged with its batch id."""
@@ -36,7 +38,4 @@ def latest_group_rows(log: DataFrame, group: str) -> DataFrame:
 
 def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
     """The log at ``path``, or an empty frame before the first batch has written."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
+    return read_if_present(spark, path, schema)

@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -69,31 +71,51 @@ def new_run(base: str) -> str:
     return f"{base.rstrip('/')}/runs/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def commit_run(spark: SparkSession, base: str, run_path: str, tables: dict) -> None:
+COMMITS = "run string, name string, path string, committed_at timestamp, parents array<string>"
+
+
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The Parquet files at ``path``, or no rows where the path does not exist.
+
+    Every other error is raised: a file that cannot be read is not an empty table.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def commit_run(spark: SparkSession, base: str, run_path: str, tables: dict, parents=()) -> None:
     """Record a finished run: one appended row per output table in ``base/_commits``.
 
     Outputs of earlier runs are left in place; the latest committed run is the
     current one.  A run stopped before this call is never seen by readers, so
-    a rerun gives the same outputs.
+    a rerun gives the same outputs.  ``parents`` names the runs whose state
+    this one has taken in.
     """
     import datetime as _dt
 
     now = _dt.datetime.now(_dt.timezone.utc)
-    rows = [(run_path, name, path, now) for name, path in tables.items()]
-    spark.createDataFrame(rows, "run string, name string, path string, committed_at timestamp").coalesce(1).write.mode(
-        "append"
-    ).parquet(f"{base.rstrip('/')}/_commits")
+    rows = [(run_path, name, path, now, list(parents)) for name, path in tables.items()]
+    spark.createDataFrame(rows, COMMITS).coalesce(1).write.mode("append").parquet(f"{base.rstrip('/')}/_commits")
 
 
 def latest_outputs(spark: SparkSession, base: str) -> dict:
     """Table name -> path of the latest committed run under ``base`` (empty if none)."""
-    from pyspark.sql import functions as F
-
-    try:
-        log = spark.read.parquet(f"{base.rstrip('/')}/_commits")
-    except Exception:
-        return {}
+    log = read_if_present(spark, f"{base.rstrip('/')}/_commits", COMMITS)
     last = log.agg(F.max("run").alias("run")).first()["run"]
     if last is None:
         return {}
     return {r["name"]: r["path"] for r in log.filter(F.col("run") == last).select("name", "path").collect()}
+
+
+def open_runs(spark: SparkSession, base: str, name: str) -> dict:
+    """Run -> path of table ``name`` for every committed run that no other run has taken in.
+
+    More than one means that runs overlapped and their states are to be merged.
+    """
+    log = read_if_present(spark, f"{base.rstrip('/')}/_commits", COMMITS)
+    taken = log.select(F.explode("parents").alias("run"))
+    return {r["run"]: r["path"] for r in log.filter(F.col("name") == name).join(taken, "run", "left_anti").collect()}

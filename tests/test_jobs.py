@@ -1,5 +1,7 @@
 """End-to-end jobs: manifests agree with the single queries; exports read back intact; reruns agree."""
 
+import json
+
 from carelens.operators.current import clinic_current
 from carelens.operators.enrich import enrich_facilities
 from carelens.plans import catchments, jobs, reports
@@ -54,8 +56,9 @@ def test_export_records_read_back(spark, sf0001):
     _same_multiset(read_records(spark, paths["municipalities"], MUNICIPAL_STATS), stats)
     _same_multiset(read_records(spark, paths["enriched"], enr.schema), enr)
     assert counts == {"facilities": cur.count(), "municipalities": stats.count(), "enriched": enr.count()}
-    line = spark.read.text(paths["facilities"]).first()[0]
-    assert '":null' in line or "null" in line or "nse" in line
+    records = [json.loads(r.value) for r in spark.read.text(paths["facilities"]).collect()]
+    assert all(set(r) == set(cur.columns) for r in records)
+    assert any(value is None for r in records for value in r.values())
 
 
 def test_catchment_features_round_trip(spark, sf0001):

@@ -131,15 +131,16 @@ def test_filters_off_values(spark):
     assert apply_filters(df, "a").count() == 0
 
 
-def test_range_ranks_equal_window_ranks(spark):
+def test_ranks_with_one_dominant_group(spark):
     import random
 
     rnd = random.Random(11)
     rows = [("big", float(rnd.randint(0, 400))) for _ in range(4000)] + [("small", float(v)) for v in (3, 1, 2, 2)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
-    by_window = dist.ranked_values(df, "g", "v")
-    by_range = dist.ranked_values(df, "g", "v", window_limit=10)
-    assert by_window.exceptAll(by_range).count() == 0 and by_range.exceptAll(by_window).count() == 0
+    found = sorted(map(tuple, dist.ranked_values(df, "g", "v").collect()))
+    assert found == sorted(
+        (g, v, rows.count((g, v)), sum(g == g2 and v2 <= v for g2, v2 in rows)) for g, v in set(rows)
+    )
     a = dist.box_summary(df, "g", "v").collect()
     assert {r.g for r in a} == {"big", "small"}
 
