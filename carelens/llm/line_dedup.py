@@ -34,8 +34,8 @@ def boilerplate_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     """``line, keeper``: hashes of boilerplate lines, and the smallest document that has each.
 
     A line is boilerplate when it stands on at least ``sites`` sites and in
-    changing surroundings: between other neighbours in at least half of the
-    distinct texts that hold it.  So the lines of a document that was itself
+    changing surroundings: between at least as many different neighbours, and
+    between other ones in at least half of the distinct texts that hold it.  So the lines of a document that was itself
     copied to many sites stay.  Spread is estimated by HyperLogLog sketches,
     merged by aggregation; lines near the threshold are counted exactly.
     """
@@ -44,7 +44,7 @@ def boilerplate_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(12)))
     spread = cut_lineage(
         candidates.groupBy("line").agg(estimate("site").alias("sites"), estimate("whole").alias("texts"), estimate("context").alias("contexts"), F.min("row").alias("keeper"))
-    ).filter(F.col("contexts") * 2 >= F.col("texts"))
+    ).filter(F.col("contexts") >= F.greatest(F.col("texts") / 2, F.lit(sites)))
     unsure = F.abs(F.col("sites") - sites) <= sites * NEAR
     near = cut_lineage(spread.filter(unsure).select("line"))
     exact = join_keys(candidates, near, "line").select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("exact"))
