@@ -78,7 +78,7 @@ def likely_sets(texts: DataFrame, profiles: DataFrame, words: int, percent: int)
         size = np.minimum(counts, counts - needed(counts, percent) + spare(counts))
         return keys[spread(np.cumsum(counts) - counts, size)], np.repeat(sets_digest(keys, counts), size)
 
-    shared = shared_keys(texts, prefixes).select(F.col("row").alias("digest"), F.aggregate("hits", F.lit(0.0), lambda n, keys: n + F.octet_length(keys) / 8).alias("shared"))
+    shared = shared_keys(texts, prefixes).select(F.col("row").alias("digest"), (F.octet_length("hits") / 8).alias("shared"))
     least = F.ceil(F.col("n") * percent / 100)
     return profiles.select("digest", "n").distinct().join(shared, "digest").filter(F.col("shared") >= F.greatest(F.lit(1), F.floor(least / 10))).select("digest")
 
@@ -107,11 +107,13 @@ def rare_elements(sets: DataFrame, percent: int) -> DataFrame:
     return listed.select("element.key", "owner", "n", (F.col("at") + F.col("alone")).alias("at"))
 
 
-def reachable(percent: int) -> Column:
-    """Whether a set and its list's leader can be similar, by their sizes and the element's positions."""
-    low = lambda a, b: F.least(F.col(a), F.col(b))
-    most = low("at", "leader.at") + 1 + F.least(F.col("n") - F.col("at"), F.col("leader.n") - F.col("leader.at")) - 1
-    return most * 100 >= (F.col("n") + F.col("leader.n") - most) * percent
+def most_shared() -> Column:
+    """The most elements that a set can share with its list's leader if they share none before this list's.
+
+    That holds for one of the lists that two similar sets have in common, the
+    first one, and in that list they are compared.
+    """
+    return F.least(F.col("n") - F.col("at"), F.col("leader.n") - F.col("leader.at"))
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -127,7 +129,8 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     side = lambda name: sets.select(F.col("owner").alias(name), F.col("keys").alias(f"{name}_keys"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_keys", "b_keys").mapInArrow(work, "a long, b long")
+    rows = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_keys", "b_keys")
+    return rows.mapInArrow(work, "a long, b long")
 
 
 def linked_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -138,26 +141,27 @@ def linked_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     each other; a list whose sets are all in one component is done.  Other
     lists drop their leader, which all have been compared with, and go on with
     more leaders, until none is left.
+    Comparisons that the element's positions rule out are skipped.
     """
     lists = cut_lineage(index.withColumn("component", F.col("owner")))
-    links = None
-    leaders, labels = 1, None
+    links, labels, leaders = None, None, 1
     while True:
         open_lists = lists.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low < _high").select("key")
         lists = cut_lineage(lists.join(open_lists, "key", "left_semi"))
         if lists.isEmpty():
             return labels if labels is not None else index.select(F.col("owner").alias("node"), F.col("owner").alias("component")).limit(0)
         group = F.pmod(F.xxhash64("owner"), F.lit(leaders))
-        chosen = cut_lineage(lists.groupBy("key", group.alias("_group")).agg(F.min(F.struct("owner", "n", "at", "component")).alias("leader")).select("key", "leader"))
-        pairs = lists.join(chosen, "key").filter((F.col("component") != F.col("leader.component")) & reachable(percent))
-        pairs = pairs.select(F.least("owner", "leader.owner").alias("a"), F.greatest("owner", "leader.owner").alias("b")).distinct()
-        found = cut_lineage(similar_pairs(cut_lineage(pairs), sets, percent))
+        leader = F.min(F.struct("owner", "n", "at", "component")).alias("leader")
+        chosen = cut_lineage(lists.groupBy("key", group.alias("_group")).agg(leader).select("key", "leader"))
+        pair = F.least("owner", "leader.owner").alias("a"), F.greatest("owner", "leader.owner").alias("b")
+        possible = most_shared() * 100 >= (F.col("n") + F.col("leader.n") - most_shared()) * percent
+        pairs = lists.join(chosen, "key").filter((F.col("component") != F.col("leader.component")) & possible)
+        found = cut_lineage(similar_pairs(cut_lineage(pairs.select(*pair).distinct()), sets, percent))
         links = found if links is None else links.unionByName(found)
         if not found.isEmpty():
             labels = components(links)
             lists = lists.drop("component").join(labels, F.col("owner") == F.col("node"), "left").withColumn("component", F.coalesce("component", "owner")).drop("node")
-        done = chosen.select("key", F.col("leader.owner").alias("owner"))
-        lists = lists.join(done, ["key", "owner"], "left_anti")
+        lists = lists.join(chosen.select("key", F.col("leader.owner").alias("owner")), ["key", "owner"], "left_anti")
         leaders *= MORE_LEADERS
 
 
