@@ -11,10 +11,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 from carelens.llm.frames import partitions
-from carelens.llm.text_arrays import binaries, by_text_group, from_binaries
+from carelens.llm.text_arrays import binaries, by_text_group, from_binaries, mix
 
 PACKED = "part int, keys binary, owners binary, settled boolean"
 #: Stands for several owners whose hits are already known.
@@ -45,7 +46,7 @@ def settle(keys: np.ndarray, owners: np.ndarray, later: bool = False, within: bo
 
 
 def shared_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]], later: bool = False, within: bool = False, alone: bool = False) -> DataFrame:
-    """``row, hits``: for each owner the keys it shares, as a list of packed arrays.
+    """``row, hits``: for each owner the keys it shares, packed in one array.
 
     With ``alone``, for each owner the keys that occur nowhere else instead.
 
@@ -55,53 +56,56 @@ def shared_keys(texts: DataFrame, keys_of: Callable[[pa.RecordBatch, np.ndarray,
     """
     parts = partitions(texts)
 
+    def dealt(keys: np.ndarray, owners: np.ndarray, settled: bool) -> pa.RecordBatch:
+        """Rows of packed arrays: open keys by their own hash, settled ones by their owner's."""
+        ranges = mix(owners.view(np.uint64)) if settled else keys
+        part = ((ranges >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+        order = np.lexsort((owners, part))
+        counts = np.bincount(part, minlength=parts)
+        used = np.flatnonzero(counts)
+        columns = [pa.array(used, pa.int32()), binaries(keys[order], counts[used]), binaries(owners[order], counts[used]), pa.array(np.full(len(used), settled))]
+        return pa.RecordBatch.from_arrays(columns, ["part", "keys", "owners", "settled"])
+
     def pack(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         hit_keys, hit_owners, keys, owners = settle(*keys_of(rows, data, offsets), later, within)
         if alone:
             hit_keys, hit_owners = hit_keys[:0], hit_owners[:0]
-        part = (keys >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
-        counts = np.bincount(part.astype(np.int64), minlength=parts)  # keys are sorted, and so are their parts
-        ends = np.cumsum(counts)
-        order = np.concatenate([a + np.argsort(owners[a:b], kind="stable") for a, b in zip(ends - counts, ends)]) if len(keys) else np.zeros(0, np.int64)
-        counts = np.append(counts, len(hit_keys))
-        place = int(hit_keys[0] % np.uint64(parts)) if len(hit_keys) else 0
-        columns = [pa.array(np.append(np.arange(parts), place), pa.int32())]
-        columns += [binaries(np.concatenate([keys[order], hit_keys]), counts), binaries(np.concatenate([owners[order], hit_owners]), counts)]
-        columns.append(pa.array(np.arange(parts + 1) == parts))
-        batch = pa.RecordBatch.from_arrays(columns, ["part", "keys", "owners", "settled"])
-        return batch.filter(pa.array(counts > 0))
-
-    def by_owner(keys: np.ndarray, owners: np.ndarray) -> pa.RecordBatch:
-        order = np.argsort(owners, kind="stable")
-        distinct, first = np.unique(owners[order], return_index=True)
-        return pa.RecordBatch.from_arrays([pa.array(distinct, pa.int64()), binaries(keys[order], np.diff(np.append(first, len(keys))))], ["row", "keys"])
+        both = pa.Table.from_batches([dealt(keys, owners, False), dealt(hit_keys, hit_owners, True)]).combine_chunks()
+        return both.to_batches()[0] if len(both) else dealt(keys, owners, False)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+        found = [(np.zeros(0, np.uint64), np.zeros(0, np.int64))]
         for batch in batches:
-            for settled in (False, True):
-                rows = batch.filter(pa.compute.equal(batch.column("settled"), settled))
-                found = from_binaries(rows.column("keys"), np.uint64)[0], from_binaries(rows.column("owners"), np.int64)[0]
-                if settled and len(found[0]):
-                    yield by_owner(*found)
-                elif not settled:
-                    keys.append(found[0].copy())
-                    owners.append(found[1].copy())
-        hit_keys, hit_owners, keys, owners = settle(np.concatenate(keys), np.concatenate(owners), later, within)
+            yield batch.filter(batch.column("settled"))
+            found.append(unpacked(batch.filter(pc.invert(batch.column("settled")))))
+        hit_keys, hit_owners, keys, owners = settle(*map(np.concatenate, zip(*found)), later, within)
         if alone:
             hit_keys, hit_owners = keys[owners != SETTLED], owners[owners != SETTLED]
-        yield by_owner(hit_keys, hit_owners)
+        yield dealt(hit_keys, hit_owners, True)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, owners = map(np.concatenate, zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *map(unpacked, batches)))
+        order = np.argsort(owners, kind="stable")
+        distinct, first = np.unique(owners[order], return_index=True)
+        ends = np.append(first[1:], len(keys))
+        for at in range(0, len(distinct), 1_000):
+            to = min(at + 1_000, len(distinct))
+            hits = binaries(keys[order[first[at] : ends[to - 1]]], (ends - first)[at:to])
+            yield pa.RecordBatch.from_arrays([pa.array(distinct[at:to], pa.int64()), hits], ["row", "hits"])
 
     packed = texts.mapInArrow(by_text_group(pack), PACKED).repartitionById(parts, "part")
-    return packed.mapInArrow(compare, "row long, keys binary").groupBy("row").agg(F.collect_list("keys").alias("hits"))
+    return packed.mapInArrow(compare, PACKED).repartitionById(parts, "part").mapInArrow(gather, "row long, hits binary")
+
+
+def unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Copies of all keys and owners in a batch of packed rows."""
+    return from_binaries(batch.column("keys"), np.uint64)[0].copy(), from_binaries(batch.column("owners"), np.int64)[0].copy()
 
 
 def hit_lists(hits: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All keys of a column of ``hits``, and the row of the batch that each belongs to."""
-    lists = hits.fill_null([]) if hits.null_count else hits
-    keys, counts = from_binaries(lists.flatten(), np.uint64)
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy(zero_copy_only=False))
-    return keys, np.repeat(rows, counts)
+    keys, counts = from_binaries(hits, np.uint64)
+    return keys, np.repeat(np.arange(len(counts)), counts)
 
 
 def among(keys: np.ndarray, rows: np.ndarray, hits: np.ndarray, hit_rows: np.ndarray) -> np.ndarray:
