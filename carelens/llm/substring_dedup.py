@@ -8,8 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from carelens.llm.frames import join_keys
 from carelens.llm.shared_keys import among, hit_lists, shared_keys
 from carelens.llm.text_arrays import BYTE_CODES, NOT_SPACE, SpanHashes, by_text_group, covered, spread, window_starts, word_spans
+from carelens.workspace import cut_lineage
 
 #: Words of an anchor.
 ANCHOR = 5
@@ -79,7 +81,10 @@ def repeated_passages(docs: DataFrame, length: int = 13, key: str = "doc_id", te
         return pa.RecordBatch.from_arrays([rows.column("row"), rows.column("text"), repeats], ["row", "text", "repeats"])
 
     seeded = texts.join(shared_keys(texts, seeds), "row")
-    found = texts.join(shared_keys(seeded, extended, later=True), "row", "left")
+    hits = cut_lineage(shared_keys(seeded, extended, later=True))
+    affected = cut_lineage(hits.select("row"))
+    others = join_keys(texts, affected, "row", "left_anti").withColumn("hits", F.lit(None).cast("binary"))
+    found = join_keys(texts, affected, "row").join(hits, "row").unionByName(others)
     return found.mapInArrow(by_text_group(merged), "row long, text string, repeats array<struct<start:int,length:int>>").withColumnsRenamed({"row": key, "text": text})
 
 
