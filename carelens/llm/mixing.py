@@ -29,11 +29,16 @@ def word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def learn_domains(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", per_domain: int = PER_DOMAIN) -> Model:
-    """Learn good, poor and toxic text from the labelled part of the documents."""
+    """Learn good, poor and toxic text from the labelled part of the documents.
+
+    Which texts to learn from is settled on keys and labels alone, so that no
+    text but those is moved.
+    """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
     named = labels.select(key, domain.alias("_domain")).filter("_domain is not null").dropDuplicates([key])
-    known = docs.select(key, text).filter(F.col(text).isNotNull()).join(named, key)
-    return fit(known, word_features, 1 << BITS, per_domain, text, "_domain", key, priors=True)
+    texts = docs.select(key, text).filter(F.col(text).isNotNull())
+    known = cut_lineage(named.join(texts.select(key), key, "left_semi"))
+    return fit(known, word_features, 1 << BITS, per_domain, text, "_domain", key, priors=True, texts=texts)
 
 
 def fit_rates(memberships: DataFrame, targets: list[float], steady: float = 0.01, steps: int = 50) -> tuple[Column, np.ndarray]:

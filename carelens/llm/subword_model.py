@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
+from carelens.llm.frames import join_keys
 from carelens.llm.text_arrays import by_text_group, from_binaries
 
 #: Maps text bytes and offsets to feature buckets and the index of each text's first one (one more at the end).
@@ -85,7 +86,7 @@ def train(
     return Model(names.tolist(), table.astype(np.float32), bias, sharpness, floor)
 
 
-def fit(examples: DataFrame, features: Features, size: int, per_label: int, text: str = "text", label: str = "label", key: str = "doc_id", priors: bool = False, **options) -> Model:
+def fit(examples: DataFrame, features: Features, size: int, per_label: int, text: str = "text", label: str = "label", key: str = "doc_id", priors: bool = False, texts: DataFrame | None = None, **options) -> Model:
     """Train on about ``per_label`` texts of each label, chosen by a hash of the key.
 
     Labels weigh the same in training; with ``priors``, the posteriors then
@@ -93,14 +94,18 @@ def fit(examples: DataFrame, features: Features, size: int, per_label: int, text
     example the model has no labels.
 
     This is the only bound on what is learnt from; the chosen texts are read
-    whole, and only their feature buckets reach the driver.
+    whole, and only their feature buckets reach the driver.  With ``texts``,
+    the examples need no text of their own: the chosen ones are looked up there.
     """
     counts = {r[label]: r["count"] for r in examples.groupBy(label).count().collect()}
     if not counts:
         return Model([], np.zeros((size, 0), np.float32), np.zeros(0), 1.0, 0.0)
     place = F.pmod(F.xxhash64(key, F.lit("examples")), F.lit(1_000_000))
     limit = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, int(1_000_000 * min(1, per_label / n)))))
-    chosen = examples.filter(place < limit[F.col(label)]).select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"), F.col(key).alias("key"))
+    chosen = examples.filter(place < limit[F.col(label)])
+    if texts is not None:
+        chosen = join_keys(texts, chosen, key, "inner")
+    chosen = chosen.select(F.col(label).cast("string").alias("label"), F.col(text).alias("text"), F.col(key).alias("key"))
 
     def work(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         found, first = features(data, offsets)
