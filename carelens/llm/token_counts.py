@@ -2,21 +2,34 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
+import re
+import zlib
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from carelens.llm.frames import partitions
 from carelens.workspace import cut_lineage
 
 #: So many of the commonest pre-tokens, at most, are known to every task.
 COMMON = 200_000
-#: Characters, at most, of a pre-token among them.
-COMMON_CHARS = 40
+#: Longer pre-tokens are known by their SHA-256 digest, which has 64 characters.
+NAME_CHARS = 40
+#: Pre-tokens that no task meets so often are not looked at as common ones.
+OFTEN = 4
+LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Where a byte-level tokenizer always begins a new token: at a space before a
+#: visible character, between a letter and an ASCII character that is none (but
+#: not after an apostrophe), and after a single line break.
+EDGE = re.compile(rf"(?= \S)|(?<=[{LETTER}])(?=[\x00-@\[-`{{-\x7f])|(?<=[!-&(-@\[-`{{-~])(?=[{LETTER}])|(?<=[!-~]\n)(?=[!-~{LETTER}])")
+PACKED = "part int, pieces string, sizes binary, rows binary, tokens binary"
 
 
 @lru_cache(maxsize=1)
@@ -37,59 +50,33 @@ def _special_strings(source: str) -> list[str]:
     return [t["content"] for t in spec["added_tokens"]]
 
 
-def pre_tokens(text: str, specials: list[str]) -> list[str]:
-    """Parts of a text that no token crosses.
+def pre_tokens(text: str, specials: re.Pattern | None) -> list[str]:
+    """Parts of a text that no token crosses; a special string stands alone."""
+    if specials is None or not specials.search(text):
+        return EDGE.split(text)
+    return [piece for i, part in enumerate(specials.split(text)) for piece in ([part] if i % 2 else EDGE.split(part))]
 
-    A byte-level tokenizer always begins a new token at a space before a
-    visible character.  A special string stands alone.
-    """
-    for special in specials:
-        if special in text:
-            before, _, after = text.partition(special)
-            return [*pre_tokens(before, specials), special, *_all_after(after, specials, special)]
-    parts = text.split(" ")
-    out = [parts[0]]
-    for part in parts[1:]:
-        out.append(" " + part)
-    if "  " in text or any(part[:1].isspace() or not part for part in parts[1:]):
-        merged = [out[0]]
-        for part in out[1:]:
-            if len(part) > 1 and not part[1].isspace():
-                merged.append(part)
-            else:
-                merged[-1] += part
-        out = merged
-    return out if out[0] else out[1:]
-
-
-def _all_after(text: str, specials: list[str], special: str) -> list[str]:
-    """Pre-tokens after a special string, without one level of recursion for each further one."""
-    out: list[str] = []
-    *inner, last = text.split(special)
-    others = [s for s in specials if s != special]
-    for part in inner:
-        out += [*pre_tokens(part, others), special]
-    return out + pre_tokens(last, others)
 
+def _name(piece: str) -> str:
+    return piece if len(piece) <= NAME_CHARS else hashlib.sha256(piece.encode()).hexdigest()
 
-def token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", common: int = COMMON) -> DataFrame:
-    """``key, n_tokens`` of every document, as the tokenizer file's library counts them.
 
-    Each distinct pre-token of the corpus is encoded once; a document's count
-    is the sum over its pre-tokens.  The ``common`` most frequent pre-tokens,
-    a table of bounded size, are looked up inside the tasks; the others are
-    joined by a shuffle, in which no key is frequent.  Null and empty texts
-    have 0 tokens; extra columns are ignored.
-    """
-    spark = docs.sparkSession
-    with open(tokenizer, encoding="utf-8") as file:
-        source = file.read()
-    specials = _special_strings(source)
-    texts = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+def _lengths(source: str, pieces: list[str]) -> list[int]:
+    """Tokens of each piece."""
+    encoder = _tokenizer(source)
+    return [len(x) for at in range(0, len(pieces), 2_000) for x in encoder.encode_batch_fast(pieces[at : at + 2_000], add_special_tokens=False)]
+
+
+def common_pre_tokens(texts: DataFrame, source: str, specials: re.Pattern | None, most: int) -> dict[str, int]:
+    """Tokens of the commonest pre-tokens, ``most`` at most, by name."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: Counter = Counter()
-        table = lambda: pa.RecordBatch.from_arrays([pa.array(seen.keys(), pa.string()), pa.array(seen.values(), pa.int64())], ["piece", "n"])
+
+        def table() -> pa.RecordBatch:
+            often = {piece: n for piece, n in seen.items() if n >= OFTEN}
+            return pa.RecordBatch.from_arrays([pa.array(often.keys(), pa.string()), pa.array(often.values(), pa.int64())], ["piece", "n"])
+
         for batch in batches:
             for value in batch.column("text"):
                 seen.update(pre_tokens(value.as_py() or "", specials))
@@ -99,53 +86,113 @@ def token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str
         yield table()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _tokenizer(source)
         for batch in batches:
-            for at in range(0, batch.num_rows, 2_000):
-                part = batch.slice(at, 2_000)
-                tokens = [len(x) for x in encoder.encode_batch_fast(part.column("piece").to_pylist(), add_special_tokens=False)]
-                yield pa.RecordBatch.from_arrays([part.column("piece"), part.column("n"), pa.array(tokens, pa.int32())], ["piece", "n", "tokens"])
+            pieces = batch.column("piece").to_pylist()
+            yield pa.RecordBatch.from_arrays([pa.array(map(_name, pieces), pa.string()), pa.array(_lengths(source, pieces), pa.int32())], ["name", "tokens"])
+
+    counted = texts.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
+    levels = cut_lineage(counted.withColumn("level", F.floor(F.log2("n") * 8)))
+    room, lowest = most, None
+    for level, n in sorted(levels.groupBy("level").count().collect(), reverse=True):
+        room -= n
+        if room < 0:
+            break
+        lowest = level
+    if lowest is None:
+        return {}
+    top = levels.filter(F.col("level") >= lowest).select("piece").mapInArrow(encode, "name string, tokens int").toArrow()
+    return dict(zip(top["name"].to_pylist(), top["tokens"].to_pylist()))
+
+
+def token_counts(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "text", common: int = COMMON) -> DataFrame:
+    """``key, n_tokens`` of every document, as the tokenizer file's library counts them.
 
-    distinct = texts.mapInArrow(count, "piece string, n long").groupBy("piece").agg(F.sum("n").alias("n"))
-    lengths = cut_lineage(distinct.mapInArrow(encode, "piece string, n long, tokens int"))
-    top = lengths.filter(F.length("piece") <= COMMON_CHARS).orderBy(F.desc("n"), "piece").limit(common).select("piece", "tokens").toArrow()
-    known = spark.sparkContext.broadcast(dict(zip(top["piece"].to_pylist(), top["tokens"].to_pylist())))
+    Pre-tokens are encoded, not documents; a document's count is the sum over
+    its pre-tokens.  The ``common`` most frequent ones, a table of bounded
+    size, are encoded first and looked up inside the tasks.  All others are
+    shuffled to the task that encodes them, packed with the documents that
+    hold them; none of them is frequent.
+
+    Null and empty texts have 0 tokens.  Rows that share a key count as one
+    document, rows without a key are left out, and extra columns are ignored.
+    """
+    with open(tokenizer, encoding="utf-8") as file:
+        source = file.read()
+    strings = sorted(_special_strings(source), key=len, reverse=True)
+    specials = re.compile(f"({'|'.join(map(re.escape, strings))})") if strings else None
+    texts = docs.select(F.col(key).cast("long").alias("row"), F.col(text).alias("text")).filter("row is not null")
+    known = docs.sparkSession.sparkContext.broadcast(common_pre_tokens(texts, source, specials, common))
+    parts = partitions(docs)
+
+    def packed(part: int, pieces: list[str], rows: list[int], tokens: list[int]) -> dict:
+        sizes = np.fromiter(map(len, pieces), np.uint32, len(pieces))
+        return {"part": part, "pieces": "".join(pieces), "sizes": sizes.tobytes(), "rows": np.array(rows, np.int64).tobytes(), "tokens": np.array(tokens, np.int64).tobytes()}
+
+    schema = pa.schema([("part", pa.int32()), ("pieces", pa.string()), ("sizes", pa.binary()), ("rows", pa.binary()), ("tokens", pa.binary())])
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = known.value.get
-        for batch in batches:
-            ids, pieces, counts, sums = [], [], [], []
+        rows, totals, rare, held = [], [], [], 0
 
-            def table() -> pa.RecordBatch:
-                columns = [pa.array(ids, pa.int64()), pa.array(pieces, pa.string()), pa.array(counts, pa.int64()), pa.array(sums, pa.int64())]
-                return pa.RecordBatch.from_arrays(columns, ["row", "piece", "n", "known"])
+        def table() -> pa.RecordBatch:
+            dealt: dict[int, list] = {}
+            for piece, row in sorted(rare):
+                dealt.setdefault(zlib.crc32(piece.encode()) % parts, []).append((piece, row))
+            out = [packed(part, *map(list, zip(*found)), []) for part, found in dealt.items()]
+            return pa.RecordBatch.from_pylist([*out, packed(rows[0] % parts, [], rows, totals)] if rows else out, schema)
 
-            for row, value in zip(batch.column("id").to_pylist(), batch.column("text")):
+        for batch in batches:
+            for row, value in zip(batch.column("row").to_pylist(), batch.column("text")):
                 total = 0
-                rare: Counter = Counter()
                 for piece in pre_tokens(value.as_py() or "", specials):
-                    tokens = of(piece)
+                    tokens = of(piece if len(piece) <= NAME_CHARS else _name(piece))
                     if tokens is None:
-                        rare[piece] += 1
+                        rare.append((piece, row))
+                        held += 100 + len(piece)
                     else:
                         total += tokens
-                ids += [row] * (1 + len(rare))
-                pieces += [str(row), *rare]  # the row of the known sum: it counts no piece, and its key is unlike others
-                counts += [0, *rare.values()]
-                sums += [total] + [0] * len(rare)
-                if len(ids) > 100_000:
+                rows.append(row)
+                totals.append(total)
+                if held > 50_000_000 or len(rows) > 100_000:
                     yield table()
-                    ids, pieces, counts, sums = [], [], [], []
-            yield table()
+                    rows, totals, rare, held = [], [], [], 0
+        yield table()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lengths: dict[str, int] = {}
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+
+        def table() -> pa.RecordBatch:
+            rows, tokens = map(np.concatenate, zip(*found))
+            distinct, at = np.unique(rows, return_inverse=True)
+            sums = np.zeros(len(distinct), np.int64)
+            np.add.at(sums, at, tokens)
+            return pa.RecordBatch.from_arrays([pa.array(distinct), pa.array(sums)], ["row", "n"])
+
+        for batch in batches:
+            for pack in batch.to_pylist():
+                rows, tokens = np.frombuffer(pack["rows"], np.int64), np.frombuffer(pack["tokens"], np.int64)
+                if pack["sizes"]:
+                    ends = np.cumsum(np.frombuffer(pack["sizes"], np.uint32), dtype=np.int64).tolist()
+                    pieces = [pack["pieces"][a:b] for a, b in zip([0, *ends], ends)]
+                    if len(lengths) > 500_000:
+                        lengths.clear()
+                    new = list(set(pieces) - lengths.keys())
+                    lengths.update(zip(new, _lengths(source, new)))
+                    tokens = np.fromiter(map(lengths.get, pieces), np.int64, len(pieces))
+                found.append((rows, tokens))
+            if sum(len(rows) for rows, _ in found) > 2_000_000:
+                yield table()
+                del found[1:]
+        yield table()
 
-    found = texts.mapInArrow(split, "row long, piece string, n long, known long")
-    joined = found.join(lengths.select("piece", "tokens"), "piece", "left")
-    return joined.groupBy(F.col("row").alias(key)).agg(F.sum(F.col("known") + F.col("n") * F.coalesce("tokens", F.lit(0))).alias("n_tokens"))
+    dealt = texts.mapInArrow(split, PACKED).repartitionById(parts, "part")
+    return dealt.mapInArrow(add_up, "row long, n long").groupBy(F.col("row").alias(key)).agg(F.sum("n").alias("n_tokens"))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None, limit: int = 512) -> DataFrame:
     """Bytes and tokens of every document, and whether it has more than ``limit`` tokens."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    sizes = docs.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"))
+    sizes = docs.groupBy("doc_id").agg(F.sum(F.octet_length(F.coalesce("text", F.lit(""))).cast("long")).alias("n_bytes"))
     return sizes.join(token_counts(docs, tokenizer), "doc_id").withColumn("over_limit", F.col("n_tokens") > limit)

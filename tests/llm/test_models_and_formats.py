@@ -18,7 +18,7 @@ def test_token_counts(spark):
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rnd = random.Random(1)
-    parts = [" ", "  ", "\n", " \n ", "\t", " ", "\x1c", "\x85", "it's", "Été", "42", "!?", "<|endoftext|>", "<|endof", "word", "日本", "🙂"]
+    parts = [" ", "  ", "\n", " \n ", "\t", " ", "\x1c", "\x85", "it's", "Été", "42", "!?", "<|endoftext|>", "<|endof", "word", "日本", "🙂", "\n\n", "'", "'S", "'re", "ő", "e\u0301", "µ", "×", "²", "_", "(", "\xa0", "\r\n"]
     texts = [None, "", " ", "<|endoftext|>" * 3, "a" * 5000] + ["".join(rnd.choices(parts, k=rnd.randrange(1, 30))) for _ in range(400)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("piece", F.lit("x"))
     expected = [len(x) for x in Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)]
