@@ -117,7 +117,7 @@ def most_shared() -> Column:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose whole sets are similar."""
+    """The rows of ``pairs`` whose whole sets ``a`` and ``b`` are similar; other columns are kept."""
 
     def work(batches):
         for batch in batches:
@@ -126,45 +126,53 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 x, y = np.frombuffer(a.as_py(), np.uint64), np.frombuffer(b.as_py(), np.uint64)
                 both = int((x[np.minimum(np.searchsorted(x, y), len(x) - 1)] == y).sum())
                 similar.append(100 * both >= percent * (len(x) + len(y) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            yield batch.select(pairs_columns).filter(pa.array(similar, pa.bool_()))
 
+    pairs_columns, schema = pairs.columns, pairs.schema
     side = lambda name: sets.select(F.col("owner").alias(name), F.col("keys").alias(f"{name}_keys"))
-    rows = pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_keys", "b_keys")
-    return rows.mapInArrow(work, "a long, b long")
+    rows = pairs.join(side("a"), "a").join(side("b"), "b").select(*pairs_columns, "a_keys", "b_keys")
+    return rows.mapInArrow(work, schema)
 
 
 def linked_sets(index: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``node, component`` of all sets that have a similar one.
+    """``node, component`` of every set in the index: the smallest set that links reach.
 
     Every list of the index is compared with one leader first.  Sets that are
     similar to the leader are in its component and need no comparison among
     each other; a list whose sets are all in one component is done.  Other
     lists drop their leader, which all have been compared with, and go on with
     more leaders, until none is left.
-    Comparisons that the element's positions rule out are skipped.
+    Comparisons that the element's positions rule out are skipped.  Each round
+    only merges the components that its own links join.
     """
-    lists = cut_lineage(index.withColumn("component", F.col("owner")))
-    links, labels, leaders = None, None, 1
+    lists, leaders = cut_lineage(index.withColumn("component", F.col("owner"))), 1
+    labels = lists.select(F.col("owner").alias("node"), "component").distinct()
     while True:
         open_lists = lists.groupBy("key").agg(F.min("component").alias("_low"), F.max("component").alias("_high")).filter("_low < _high").select("key")
         lists = cut_lineage(lists.join(open_lists, "key", "left_semi"))
         if lists.isEmpty():
-            return labels if labels is not None else index.select(F.col("owner").alias("node"), F.col("owner").alias("component")).limit(0)
+            return labels
         group = F.pmod(F.xxhash64("owner"), F.lit(leaders))
         leader = F.min(F.struct("owner", "n", "at", "component")).alias("leader")
         chosen = cut_lineage(lists.groupBy("key", group.alias("_group")).agg(leader).select("key", "leader"))
-        pair = F.least("owner", "leader.owner").alias("a"), F.greatest("owner", "leader.owner").alias("b")
+        pair = [f("owner", "leader.owner").alias(name) for f, name in ((F.least, "a"), (F.greatest, "b"))]
+        joined = [f("component", "leader.component").alias(name) for f, name in ((F.least, "low"), (F.greatest, "high"))]
         possible = most_shared() * 100 >= (F.col("n") + F.col("leader.n") - most_shared()) * percent
         pairs = lists.join(chosen, "key").filter((F.col("component") != F.col("leader.component")) & possible)
-        found = cut_lineage(similar_pairs(cut_lineage(pairs.select(*pair).distinct()), sets, percent))
-        links = found if links is None else links.unionByName(found)
-        if not found.isEmpty():
-            labels = components(links)
-            lists = lists.drop("component").join(labels, F.col("owner") == F.col("node"), "left").withColumn("component", F.coalesce("component", "owner")).drop("node")
+        found = similar_pairs(cut_lineage(pairs.select(*pair, *joined).distinct()), sets, percent)
+        links = cut_lineage(found.select(F.col("low").alias("a"), F.col("high").alias("b")).distinct())
+        if not links.isEmpty():
+            merged = components(links).select(F.col("node").alias("component"), F.col("component").alias("_merged"))
+            lists, labels = (relabelled(table, merged) for table in (lists, labels))
         lists = lists.join(chosen.select("key", F.col("leader.owner").alias("owner")), ["key", "owner"], "left_anti")
         leaders *= MORE_LEADERS
 
 
+def relabelled(table: DataFrame, merged: DataFrame) -> DataFrame:
+    """``table`` with each ``component`` replaced by the one that it was merged into."""
+    return join_keys(table, merged, "component", "left").withColumn("component", F.coalesce("_merged", "component")).drop("_merged")
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """``key, n_shingles, component_id`` of every document.
 
