@@ -146,7 +146,7 @@ def _key_of(pdf: pd.DataFrame, row: int) -> list:
     return [None if pd.isna(v) else v for v in (pdf[c].iloc[row] for c in KEY_COLUMNS)]
 
 
-def _summarise_partition(batches):
+def _summarise_partition(batches, ttl: int):
     """Per partition: how its first key run ends for every possible entering state.
 
     Only the first run can continue a key from the previous partition; its
@@ -154,7 +154,6 @@ def _summarise_partition(batches):
     after.  Trajectories from those candidates merge once they meet, so the
     work stays linear in the partition size.
     """
-    ttl = CACHE_TTL_SECONDS * 1_000_000
     pdf = _sorted(batches)
     if pdf.empty:
         return
@@ -197,9 +196,8 @@ def _summarise_partition(batches):
     )
 
 
-def _entry_candidates(summaries) -> dict:
+def _entry_candidates(summaries, ttl: int) -> dict:
     """Walk partitions in order: the first-run candidate each partition really starts from."""
-    ttl = CACHE_TTL_SECONDS * 1_000_000
     chosen, prev_key, prev_exit = {}, None, None
     for s in sorted(summaries, key=lambda r: r["part"]):
         first_key, cand_t = list(s["first_key"]), list(s["cand_t"])
@@ -216,8 +214,7 @@ def _entry_candidates(summaries) -> dict:
     return chosen
 
 
-def _replay_partitions(chosen: dict):
-    ttl = CACHE_TTL_SECONDS * 1_000_000
+def _replay_partitions(chosen: dict, ttl: int):
 
     def run(batches):
         pdf = _sorted(batches)
@@ -238,8 +235,8 @@ def _replay_partitions(chosen: dict):
     return run
 
 
-def cache_replay(requests: DataFrame) -> DataFrame:
-    """Mark each report request as a cache hit or miss under a 600-second cache.
+def cache_replay(requests: DataFrame, lifetime_s: int = CACHE_TTL_SECONDS) -> DataFrame:
+    """Mark each report request as a cache hit or miss under a cache of ``lifetime_s`` seconds.
 
     The cache key is the raw filter triple (NULL, '' and 'Todos' differ).  A
     miss caches its key for the TTL; the next miss of that key is the first
@@ -260,6 +257,19 @@ def cache_replay(requests: DataFrame) -> DataFrame:
         "part long, first_key array<string>, last_key array<string>, cand_t array<long>, "
         "cand_exit array<long>, single_run boolean, last_exit long"
     )
-    summaries = [row.asDict() for row in parted.mapInPandas(_summarise_partition, schema=summary_schema).collect()]
-    chosen = _entry_candidates(summaries)
-    return parted.mapInPandas(_replay_partitions(chosen), schema="request_id long, cache_hit boolean")
+    ttl = lifetime_s * 1_000_000
+    summarised = parted.mapInPandas(lambda batches: _summarise_partition(batches, ttl), schema=summary_schema)
+    chosen = _entry_candidates([row.asDict() for row in summarised.collect()], ttl)
+    return parted.mapInPandas(_replay_partitions(chosen, ttl), schema="request_id long, cache_hit boolean")
+
+
+def cache_hits_by_key(requests: DataFrame, lifetime_s: int = CACHE_TTL_SECONDS) -> DataFrame:
+    """Requests, hits, misses and hit rate of the report cache per raw filter triple."""
+    keyed = report_requests(requests).select("request_id", *KEY_COLUMNS)
+    hits = F.count_if("cache_hit")
+    return keyed.join(cache_replay(requests, lifetime_s), "request_id").groupBy(*KEY_COLUMNS).agg(
+        F.count("*").alias("requests"),
+        hits.alias("hits"),
+        (F.count("*") - hits).alias("misses"),
+        (hits / F.count("*")).alias("hit_rate"),
+    )

@@ -128,3 +128,23 @@ def uncovered_population(spark, tables_dir, radius_km=C.DEFAULT_RADIUS_KM):
         "uncovered_pct",
         F.when(F.col("population") > 0, F.lit(100.0) * F.col("uncovered_population") / F.col("population")),
     )
+
+
+def coverage_by_radius(spark, tables_dir, radii_km=DEFAULT_SWEEP_KM):
+    """Share of each state's census population inside some catchment, per radius.
+
+    Facilities of every state count, and a zone belongs to the state that its
+    code names.  Zones without geometry add to the population but are never
+    covered; the share is null where a state has no population.
+    """
+    zones = tables.zone_shapes(spark, tables_dir)
+    facilities = C.with_radii(C.catchment_facilities(current_facilities(spark, tables_dir), None), radii_km)
+    pairs = C.zone_pairs(facilities, zones, C.param_levels(radii_km))
+    covered = pairs.select("zone_code", "radius_km").distinct().withColumn("_covered", F.lit(True))
+    radii = F.explode(F.array(*(F.lit(float(r)) for r in radii_km)))
+    people = zones.dropDuplicates(["zone_code"]).select("zone_code", F.coalesce("population", F.lit(0)).cast("double").alias("population"), radii.alias("radius_km"))
+    inside = F.when(F.col("_covered"), F.col("population")).otherwise(0.0)
+    totals = people.join(covered, ["zone_code", "radius_km"], "left").groupBy(F.substring("zone_code", 1, 2).alias("state_code"), "radius_km").agg(
+        F.sum("population").alias("population"), F.sum(inside).alias("covered_population")
+    )
+    return totals.withColumn("covered_share", F.when(F.col("population") > 0, F.col("covered_population") / F.col("population")))

@@ -32,6 +32,11 @@ def request_cache_misses(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.cache_replay(tables.dashboard_requests(spark, tables_dir))
 
 
+def request_cache_misses_by_key(spark: SparkSession, tables_dir: str, lifetime_s: int = R.CACHE_TTL_SECONDS) -> DataFrame:
+    """Hit rate of the report cache per filter combination, to size the cache and its lifetime."""
+    return R.cache_hits_by_key(tables.dashboard_requests(spark, tables_dir), lifetime_s)
+
+
 def request_facility_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Facilities selected by each report request's filters."""
     cube = filter_cube_of(current_with_group(spark, tables_dir))

@@ -188,3 +188,20 @@ def test_uncovered_population_against_all_pairs(spark, sf0001):
         hi = sum(1 for z in mine if z.zone_code not in covered_sure)
         assert lo <= r.uncovered_zones <= hi
         assert r.uncovered_population <= r.population + 1e-9
+
+
+def test_coverage_by_radius(spark, sf0001):
+    rows = catchments.coverage_by_radius(spark, sf0001).collect()
+    got = {(r.state_code, r.radius_km): r for r in rows}
+    zones = spark.read.parquet(f"{sf0001}/zone_shapes.parquet").dropDuplicates(["zone_code"]).collect()
+    people = {z.zone_code: z.population or 0 for z in zones}
+    states = {code[:2] for code in people}
+    assert len(rows) == len(got) and set(got) == {(state, radius) for state in states for radius in (1.0, 5.0, 20.0)}
+    sure, possible = _brute_force_pairs(catchments.catchment_polygons(spark, sf0001, state=None, radius_km=5).collect(), zones)
+    for state in states:
+        low, high = (sum(people[code] for code in {c for _, c in pairs} if code[:2] == state) for pairs in (sure, possible))
+        r = got[state, 5.0]
+        assert abs(r.population - sum(n for code, n in people.items() if code[:2] == state)) < 1e-6
+        assert low - 1e-6 <= r.covered_population <= high + 1e-6
+        assert got[state, 1.0].covered_population <= r.covered_population <= got[state, 20.0].covered_population
+        assert r.covered_share == (r.covered_population / r.population if r.population else None)

@@ -53,6 +53,24 @@ def test_cache_replay_brute_force(spark, tdir):
     assert got == want
 
 
+def test_cache_hits_by_key(spark, tdir):
+    for lifetime in (600, 60):
+        last, want = {}, {}
+        for r in sorted(_requests(spark, tdir), key=lambda r: (r.requested_at, r.request_id)):
+            if _served(r.tab) == MAP:
+                continue
+            key = (r.state_filter, r.nse_filter, r.specialty_filter)
+            hit = key in last and (r.requested_at - last[key]).total_seconds() < lifetime
+            if not hit:
+                last[key] = r.requested_at
+            hits, misses = want.get(key, (0, 0))
+            want[key] = hits + hit, misses + (not hit)
+        rows = requests.request_cache_misses_by_key(spark, tdir, lifetime).collect()
+        assert {tuple(r[:3]): (r.hits, r.misses) for r in rows} == want
+        assert len(rows) == len(want)
+        assert all(r.requests == r.hits + r.misses and r.hit_rate == r.hits / r.requests for r in rows)
+
+
 def test_facility_counts_brute_force(spark, tdir):
     cur = current_facilities(spark, tdir).select("state", "nse", "specialty").collect()
     rows = [(c.state, NSE_GROUPS.get(c.nse) if c.nse is not None else None, c.specialty) for c in cur]
