@@ -5,24 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from carelens.llm.frames import join_keys
+from carelens.llm.jaccard_join import near_duplicates
 from carelens.workspace import cut_lineage
 
-#: Distinct sites from which on a line is boilerplate.
+#: Distinct sites, and unlike texts, from which on a line is boilerplate.
 SITES = 8
 #: Estimates this near the threshold, as a share of it, are replaced by exact counts.
 NEAR = 0.25
 
 
 def document_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
-    """One row per non-blank line: ``row, at, line, site, whole, context``.
+    """One row per non-blank line: ``row, site, whole, at, line``.
 
-    ``line`` hashes the line without surrounding white space, ``whole`` the
-    document's text, and ``context`` the two neighbouring lines.
+    ``line`` hashes the line without surrounding white space, and ``whole`` the
+    document's text.
     """
     parts = docs.select(F.col(key).alias("row"), F.coalesce(site, F.lit("")).alias("site"), F.xxhash64(text).alias("whole"), F.split(text, "\n").alias("lines"))
-    one = lambda x, i: F.struct(
-        i.alias("at"), F.xxhash64(bare(x)).alias("line"), F.xxhash64(F.get("lines", i - 1), F.get("lines", i + 1)).alias("context"), (bare(x) != "").alias("filled")
-    )
+    one = lambda x, i: F.struct(i.alias("at"), F.xxhash64(bare(x)).alias("line"), (bare(x) != "").alias("filled"))
     return parts.select("row", "site", "whole", F.inline(F.transform("lines", one))).filter("filled").drop("filled")
 
 
@@ -30,26 +29,46 @@ def bare(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\f\v"))
 
 
-def boilerplate_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
-    """``line, keeper``: hashes of boilerplate lines, and the smallest document that has each.
+def distinct_values(lines: DataFrame, column: str) -> DataFrame:
+    """``line`` and the exact number of its distinct values of ``column``, under that column's name."""
+    return lines.select("line", column).distinct().groupBy("line").agg(F.count("*").alias(column))
+
 
-    A line is boilerplate when it stands on at least ``sites`` sites and in
-    changing surroundings: between at least as many different neighbours, and
-    between other ones in at least half of the distinct texts that hold it.  So the lines of a document that was itself
-    copied to many sites stay.  Spread is estimated by HyperLogLog sketches,
-    merged by aggregation; lines near the threshold are counted exactly.
+def wide_lines(lines: DataFrame, sites: int) -> DataFrame:
+    """``line, keeper``: lines on at least ``sites`` sites and in as many distinct texts, with the smallest document that has each.
+
+    Both numbers are estimated by HyperLogLog sketches, merged by aggregation;
+    lines near the threshold in either are counted exactly.
     """
     often = cut_lineage(lines.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") >= sites).select("line"))
     candidates = join_keys(lines, often, "line")
     estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(12)))
+    fewer = F.least("sites", "texts")
     spread = cut_lineage(
-        candidates.groupBy("line").agg(estimate("site").alias("sites"), estimate("whole").alias("texts"), estimate("context").alias("contexts"), F.min("row").alias("keeper"))
-    ).filter(F.col("contexts") >= F.greatest(F.col("texts") / 2, F.lit(sites)))
-    unsure = F.abs(F.col("sites") - sites) <= sites * NEAR
-    near = cut_lineage(spread.filter(unsure).select("line"))
-    exact = join_keys(candidates, near, "line").select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("exact"))
-    counted = spread.join(exact, "line", "left")
-    return counted.filter(F.coalesce("exact", "sites") >= sites).select("line", "keeper")
+        candidates.groupBy("line").agg(estimate("site").alias("sites"), estimate("whole").alias("texts"), F.min("row").alias("keeper")).filter(fewer >= sites * (1 - NEAR))
+    )
+    near = cut_lineage(spread.filter(fewer <= sites * (1 + NEAR)).select("line"))
+    unsure = join_keys(lines, near, "line")
+    exact = distinct_values(unsure, "site").join(distinct_values(unsure, "whole"), "line").select("line", F.least("site", "whole").alias("exact"))
+    return cut_lineage(spread.join(exact, "line", "left").filter(F.coalesce("exact", fewer) >= sites).select("line", "keeper"))
+
+
+def boilerplate_lines(docs: DataFrame, lines: DataFrame, text: str = "text", key: str = "doc_id", sites: int = SITES) -> DataFrame:
+    """``line, keeper``: hashes of boilerplate lines, and the smallest document that has each.
+
+    A line is boilerplate when it stands on at least ``sites`` sites and in at
+    least as many unlike texts, whatever stands next to it.  Near duplicates
+    count as one text, so the lines of a document that was itself copied to
+    many sites stay, also where the copies were edited.  Only texts with a line
+    on that many sites are compared.
+    """
+    wide = wide_lines(lines, sites)
+    held = cut_lineage(join_keys(lines, wide.select("line"), "line").select("line", "whole", "row"))
+    owners = cut_lineage(held.groupBy("whole").agg(F.min("row").alias(key)).select(key))
+    texts = join_keys(docs.select(key, text), owners, key).select(F.xxhash64(text).alias("whole"), text)
+    groups = near_duplicates(texts, "whole", text).select("whole", F.col("component_id").alias("group"))
+    unlike = distinct_values(held.select("line", "whole").distinct().join(groups, "whole"), "group").filter(F.col("group") >= sites)
+    return wide.join(unlike.select("line"), "line", "left_semi")
 
 
 def without_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source", sites: int = SITES) -> DataFrame:
@@ -60,7 +79,7 @@ def without_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text"
     site.  Columns of the documents named like the two counts are replaced.
     """
     lines = document_lines(docs, key, text, site)
-    found = cut_lineage(boilerplate_lines(lines, sites))
+    found = cut_lineage(boilerplate_lines(docs, lines, text, key, sites))
     hits = join_keys(lines.select("row", "at", "line"), cut_lineage(found.select("line")), "line").join(found, "line").filter("row != keeper")
     removed = hits.groupBy(F.col("row").alias("_row")).agg(F.collect_set("at").alias("_at"))
     rows = docs.drop("n_lines", "n_removed_lines").join(removed, F.col(key) == F.col("_row"), "left").withColumn("_lines", F.split(text, "\n"))

@@ -154,6 +154,22 @@ def test_boilerplate_lines(spark):
     assert few.filter("n_removed_lines > 0").isEmpty()
 
 
+def test_boilerplate_of_several_lines(spark):
+    """A footer of three lines, a paragraph between blank lines, and an article whose copies were edited."""
+    rnd = random.Random(4)
+    words = lambda n: " ".join(f"w{rnd.randrange(9000)}" for _ in range(n))
+    notice, footer = "\n\nwe value your privacy\n\n", "\nabout us\nterms of use\nall rights reserved"
+    own = {i: (words(12), words(12)) for i in range(16)}
+    article = [words(20) for _ in range(12)]
+    edited = {i: "\n".join(article[: i % 12] + [f"{article[i % 12]} edit{i}"] + article[i % 12 + 1 :]) for i in range(20, 60)}
+    rows = [(i, a + notice + b + footer, f"site{i % 8}") for i, (a, b) in own.items()] + [(i, t, f"site{i % 10}") for i, t in edited.items()]
+    rows += [(i, f"{words(12)}\nonly on seven sites", f"site{i % 7}") for i in range(70, 90)]
+    found = rows_by_id(without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert found[0].text == rows[0][1]
+    assert all((found[i].text, found[i].n_removed_lines) == (f"{a}\n\n\n{b}", 4) for i, (a, b) in own.items() if i)
+    assert all(found[i].text == text for i, text, _ in rows[16:])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA + ", source string")
     tests = spark.createDataFrame([], "item_id long, text string")
