@@ -16,25 +16,31 @@ from carelens.llm.frames import BROADCAST_ROWS, numbered
 from carelens.workspace import cut_lineage
 
 FAN = 8
-#: Of all runs of sibling nodes, so many at most are sent to every executor (about 600 bytes each).
+#: Runs of sibling nodes are sent to every executor if there are so many at most (about 600 bytes each).
 BROADCAST_RUNS = 50_000
 
-#: One climb from every leaf to the last run among {runs}: the digest as it
-#: follows from the leaf's own, and all other digests that this takes.
+#: Climbs from every leaf to the root: a row per leaf and level, with the
+#: digest that follows from the leaf's own and the siblings of the node reached.
+#: The recursion itself carries no siblings, as Spark shuffles its rows at every level.
 CLIMB_SQL = """
 WITH RECURSIVE climb AS (
-  SELECT key, parent, parent_level, slot, folded, siblings FROM {leaves}
+  SELECT key, 0 AS level, parent, slot, folded FROM {leaves}
   UNION ALL
   SELECT /*+ {hint}(runs) */
     climb.key,
+    runs.level,
     runs.parent,
-    runs.parent_level,
     runs.slot,
-    if(climb.folded IS NULL, NULL, sha2(array_join(transform(runs.digests, (digest, i) -> if(i = climb.slot, climb.folded, digest)), ''), 256)),
-    concat(climb.siblings, array_join(filter(runs.digests, (digest, i) -> i <> climb.slot), ''))
+    if(climb.folded IS NULL, NULL, unhex(sha2(array_join(
+      transform(runs.digests, (digest, i) -> if(i = climb.slot, lower(hex(climb.folded)), digest)), ''), 256)))
   FROM climb JOIN {runs} AS runs ON runs.id = climb.parent
 )
-SELECT * FROM (SELECT * FROM climb LIMIT ALL) WHERE parent IS NULL OR parent_level > {last}
+SELECT /*+ {hint}(runs) */
+  climb.key,
+  climb.level,
+  climb.folded,
+  unhex(array_join(filter(runs.digests, (digest, i) -> i <> climb.slot), '')) AS siblings
+FROM (SELECT * FROM climb LIMIT ALL) AS climb LEFT JOIN {runs} AS runs ON runs.id = climb.parent
 """
 
 
@@ -54,7 +60,7 @@ def record_digest(*columns: str) -> Column:
 
 
 def _linked(nodes: DataFrame, level: int, top: int, trees: int) -> DataFrame:
-    """Add each node's link to the run that holds it: ``parent``, ``parent_level``, ``slot``.
+    """Add each node's link to the run that holds it: ``parent`` and ``slot``.
 
     A tree's last node (``size`` 1) goes on in the tree above, whose number is
     -1 and whose levels begin after ``top``.
@@ -67,7 +73,6 @@ def _linked(nodes: DataFrame, level: int, top: int, trees: int) -> DataFrame:
     return nodes.select(
         "*",
         F.when(parent_level.isNotNull(), F.concat_ws(".", parent_level, tree, F.floor(number / FAN))).alias("parent"),
-        parent_level.alias("parent_level"),
         (number % FAN).cast("int").alias("slot"),
     )
 
@@ -121,11 +126,10 @@ def build(docs: DataFrame, columns: tuple[str, ...], key: str = "doc_id", group:
     top_runs, top_last, _ = _levels(above, top, top, count)
     root = top_last[-1].first()
 
-    columns = ["id", "level", "parent", "parent_level", "slot", "digests"]
-    none = leaves.sparkSession.createDataFrame([], "id string, level int, parent string, parent_level int, slot int, digests array<string>")
+    all_runs = leaves.sparkSession.createDataFrame([], "id string, level int, parent string, slot int, digests array<string>")
     for rows in runs + top_runs:
-        none = none.unionByName(rows.select(columns))
-    return Manifest(leaves, none, subroots, root and root["digest"])
+        all_runs = all_runs.unionByName(rows.select(all_runs.columns))
+    return Manifest(leaves, all_runs, subroots, root and root["digest"])
 
 
 def verify(manifest: Manifest, docs: DataFrame, columns: tuple[str, ...], key: str = "doc_id", broadcast_runs: int = BROADCAST_RUNS) -> DataFrame:
@@ -136,20 +140,16 @@ def verify(manifest: Manifest, docs: DataFrame, columns: tuple[str, ...], key: s
     gone, ``folded_root`` is null and ``verified`` false; documents that the
     manifest doesn't list are left out.
 
-    The upper levels, up to ``broadcast_runs`` runs, are sent to every
-    executor.  Levels below are joined by a shuffle, which each one more
-    needs only when there are eight times as many documents.
+    Up to ``broadcast_runs`` runs are sent to every executor; more are joined
+    by a shuffle at each level, of which there is one more when there are
+    eight times as many documents.
     """
-    spark = docs.sparkSession
-    now = docs.select(F.col(key).alias("key"), record_digest(*columns).alias("folded"))
-    rows = manifest.leaves.join(now, "key", "left").select("key", "parent", "parent_level", "slot", "folded", F.lit("").alias("siblings"))
-    levels = sorted((r["level"], r["count"]) for r in manifest.runs.groupBy("level").count().collect())
-    first = 1 + max((level for level, _ in levels if sum(n for upper, n in levels if upper >= level) > broadcast_runs), default=0)
-    for part, hint, last in (("level < {first}", "MERGE", first - 1), ("level >= {first}", "BROADCAST", 10**6)):
-        if last:
-            runs = manifest.runs.filter(part.format(first=first))
-            rows = spark.sql(CLIMB_SQL.replace("{hint}", hint).replace("{last}", str(last)), leaves=cut_lineage(rows), runs=runs)
-    proofs = rows.select("key", "folded", F.sha2("siblings", 256).alias("proof_sha256"))
+    now = docs.select(F.col(key).alias("key"), F.unhex(record_digest(*columns)).alias("folded"))
+    leaves = cut_lineage(manifest.leaves.join(now, "key", "left").select("key", "parent", "slot", "folded"))
+    hint = "BROADCAST" if manifest.runs.count() <= broadcast_runs else "MERGE"
+    steps = docs.sparkSession.sql(CLIMB_SQL.replace("{hint}", hint), leaves=leaves, runs=manifest.runs)
+    siblings = F.transform(F.array_sort(F.collect_list(F.struct("level", "siblings"))), lambda s: F.lower(F.hex(s["siblings"])))
+    proofs = steps.groupBy("key").agg(F.lower(F.hex(F.max_by("folded", "level"))).alias("folded"), F.sha2(F.array_join(siblings, ""), 256).alias("proof_sha256"))
     few = manifest.trees.count() <= BROADCAST_ROWS
     subroots = manifest.trees.withColumnRenamed("digest", "subroot")
     found = manifest.leaves.select("key", "tree", "digest").join(F.broadcast(subroots) if few else subroots, "tree").join(proofs, "key")
