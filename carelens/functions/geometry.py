@@ -76,27 +76,30 @@ def polygon_slack(px: Column, py: Column, cx: Column, cy: Column, radius_m: Colu
 
 
 def inside_lonlat_ring(points: Column, cx: Column, cy: Column, radius_m: Column, segments: int = CIRCLE_SEGMENTS) -> Column:
-    """Exact test: every point lies inside or on the catchment ring, edges straight in lon/lat.
+    """Exact test: every projected point lies inside the catchment ring, edges straight in lon/lat.
 
-    The ring runs clockwise, so a point is inside when it is on the right of
-    (or on) every edge.  The ring is rebuilt from the projected centre; this
-    test is only reached for the few zones that lie within a metre of the edge.
+    A point is inside when a line from it due east crosses the ring an odd
+    number of times; this also holds for very large rings, which need not be
+    convex in lon/lat.  The ring is rebuilt from the projected centre, as only
+    the few zones close to its edge get here.
     """
     step = -2 * math.pi / segments
 
     def ring_point(i):
         ang = i.cast("double") * F.lit(step)
-        return inverse(cx + radius_m * F.cos(ang), cy + radius_m * F.sin(ang))
+        return point(*inverse(cx + radius_m * F.cos(ang), cy + radius_m * F.sin(ang)))
+
+    edges = F.transform(F.sequence(F.lit(0), F.lit(segments - 1)), lambda i: F.struct(ring_point(i).alias("a"), ring_point(i + 1).alias("b")))
 
     def inside(p):
-        def right_of_edge(i):
-            ax, ay = ring_point(i)
-            bx, by = ring_point(i + 1)
-            return (bx - ax) * (p["y"] - ay) - (by - ay) * (p["x"] - ax) <= F.lit(0.0)
+        def crossed(e):
+            a, b = e["a"], e["b"]
+            spans = (a["y"] > p["y"]) != (b["y"] > p["y"])
+            return spans & (p["x"] < a["x"] + (b["x"] - a["x"]) * (p["y"] - a["y"]) / F.nullif(b["y"] - a["y"], F.lit(0.0)))
 
-        return F.forall(F.sequence(F.lit(0), F.lit(segments - 1)), right_of_edge)
+        return F.size(F.filter(edges, crossed)) % 2 == 1
 
-    return F.forall(points, inside)
+    return F.forall(F.transform(points, lambda q: point(*inverse(q["x"], q["y"]))), inside)
 
 
 def inside_ring(points: Column, ring: Column) -> Column:

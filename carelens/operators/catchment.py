@@ -4,16 +4,15 @@ Plan of the containment join (zones wholly inside a 64-sided catchment):
 
 1. Zones are de-duplicated, empty or NULL geometry is dropped, and every
    vertex is projected once to metres (the zone table has a fixed size).
-2. Both sides get a square-grid key.  The cell side is a power of two metres
-   at least the radius plus a safety margin, so a zone inside a catchment
-   has its first vertex in the facility's cell or one of the eight around it.
-   The small, fixed zone side is exploded to those nine cells; the facility
-   side, which grows with the data, keeps one lean row per catchment.
-3. An equi-join on (level, cell) replaces a nested-loop join.  Candidates are
-   cut by a cheap first-vertex distance test, then by a closed-form test of
-   every vertex against the projected polygon.  Only zones with a vertex
-   within a metre of the edge get the exact test against the ring with
-   straight edges in lon/lat.
+2. Each zone is filed under the square grid cell of its first vertex.  This
+   index is sent to every executor, after a check of its size, so facilities,
+   which grow with the data, stay where they are: each one looks into the few
+   cells that its circle touches.  The cell side is a power of two metres, at
+   least the radius.
+3. Candidates are cut by a cheap test of the zone's box, then by a closed-form
+   test of every vertex against the projected polygon.  Only zones with a
+   vertex close to an edge get the exact test against the ring with straight
+   edges in lon/lat.
 
 Radii travel as a column, so one plan serves one radius, a fixed list of
 radii, or radii taken from data.
@@ -23,7 +22,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.geometry import (
@@ -36,15 +35,24 @@ from carelens.functions.geometry import (
     project_points,
 )
 from carelens.functions.projection import forward
+from carelens.workspace import cut_lineage
 
 # State whose facilities get catchments unless another is asked for.
 DEFAULT_STATE = "Nuevo León"
 DEFAULT_RADIUS_KM = 5.0
 
 
-def edge_margin(radius_m: Column) -> Column:
-    """Metres within which the projected polygon test defers to the exact lon/lat test."""
-    return F.lit(1.0) + radius_m * F.lit(1e-4)
+#: Vertices of all zones that are sent to every executor at most (about 50 bytes each).
+BROADCAST_VERTICES = 2_000_000
+
+
+def edge_margin(radius_m):
+    """Metres within which the projected polygon test defers to the exact lon/lat test.
+
+    An edge that is straight in lon/lat bends in the projection by a distance
+    that grows with the square of its length.
+    """
+    return 1.0 + radius_m * 1e-4 + radius_m * radius_m * 1e-9
 
 
 def grid_level(radius_m: Column) -> Column:
@@ -55,7 +63,7 @@ def grid_level(radius_m: Column) -> Column:
 def grid_level_of(radius_km: float) -> int:
     """Smallest k with 2^k metres >= radius plus twice the margin (exact, for parameters)."""
     r = radius_km * 1000.0
-    need = r + 2 * (1.0 + r * 1e-4)
+    need = r + 2 * edge_margin(r)
     k = max(0, math.ceil(math.log2(need)))
     while 2.0**k < need:
         k += 1
@@ -143,7 +151,7 @@ def catchment_polygons(facilities_r: DataFrame, segments: int = CIRCLE_SEGMENTS,
 
 
 def prepared_zones(zones: DataFrame) -> DataFrame:
-    """Distinct zones with at least one vertex, their lon/lat and projected vertices.
+    """Distinct zones with at least one vertex, their projected vertices and box.
 
     Rows that share a zone_code are copies, so one row per code is kept.
     """
@@ -158,7 +166,6 @@ def prepared_zones(zones: DataFrame) -> DataFrame:
         "zone_code",
         "population",
         "nse_score",
-        "pts",
         "ppts",
         F.get(F.col("ppts"), 0)["x"].alias("zx"),
         F.get(F.col("ppts"), 0)["y"].alias("zy"),
@@ -176,15 +183,17 @@ def prepared_zones(zones: DataFrame) -> DataFrame:
     )
 
 
-def _zone_cells(zones_p: DataFrame, levels: Column) -> DataFrame:
-    """Each zone keyed to the 3x3 cells around its first vertex, per grid level."""
-    offsets = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i in (-1, 0, 1) for j in (-1, 0, 1)])
-    z = zones_p.withColumn("level", F.explode(levels))
-    side = F.pow(F.lit(2.0), F.col("level"))
-    z = z.withColumn("off", F.explode(offsets))
-    return z.withColumn("gx", F.floor(F.col("zx") / side).cast("long") + F.col("off.i")).withColumn(
-        "gy", F.floor(F.col("zy") / side).cast("long") + F.col("off.j")
-    ).drop("off")
+def zone_index(prepared: DataFrame, levels: Column) -> DataFrame:
+    """Each prepared zone under the grid cell of its first vertex, per grid level.
+
+    Marked for broadcast unless the zones have more than ``BROADCAST_VERTICES``
+    vertices; a larger index is joined by a shuffle.
+    """
+    size = prepared.agg(F.sum(F.size("ppts"))).first()[0] or 0
+    z = prepared.withColumn("zlevel", F.explode(levels))
+    side = F.pow(F.lit(2.0), F.col("zlevel"))
+    z = z.withColumn("zgx", F.floor(F.col("zx") / side)).withColumn("zgy", F.floor(F.col("zy") / side))
+    return F.broadcast(z) if size <= BROADCAST_VERTICES else z
 
 
 def _candidate_condition() -> Column:
@@ -242,52 +251,84 @@ def _with_inside(cand: DataFrame, segments: int) -> DataFrame:
         )
 
     def decide(worst):
-        exact = inside_lonlat_ring(F.col("pts"), cx, cy, r, segments)
+        exact = inside_lonlat_ring(F.col("ppts"), cx, cy, r, segments)
         return F.when(worst == 0, F.lit(True)).when(worst == 2, F.lit(False)).otherwise(exact)
 
     refined = F.aggregate("ppts", F.lit(0), lambda acc, q: F.greatest(acc, status(q)), decide)
     return cand.withColumn("_inside", F.coalesce(box_inside | refined, F.lit(False)))
 
 
-def _match(facilities_r: DataFrame, zones: DataFrame, how: str, levels=None, keep=(), segments: int = CIRCLE_SEGMENTS):
+def _match(facilities_r: DataFrame, prepared: DataFrame, how: str, levels=None, keep=(), segments: int = CIRCLE_SEGMENTS):
     """Facilities (with radius_km and level) joined to candidate zones, with ``_inside``.
 
     ``how='inner'`` keeps only candidates; ``how='left'`` also keeps
     facilities with no candidate (zone columns NULL), so scores need only
-    one pass over the facilities.
+    one pass over the facilities.  A facility has a row per grid cell that it
+    looks into, and these stay in one partition.  Where zones have a column
+    ``wanted_at``, only those radii look at them.
     """
     fac = project_centres(facilities_r).select("facility_id", "radius_km", "level", "radius_m", "cx", "cy", *keep)
     side = F.pow(F.lit(2.0), F.col("level"))
-    fac = fac.withColumn("gx", F.floor(F.col("cx") / side).cast("long")).withColumn(
-        "gy", F.floor(F.col("cy") / side).cast("long")
-    )
+    reach = F.col("radius_m") + edge_margin(F.col("radius_m"))
+    for cell, centre in (("gx", "cx"), ("gy", "cy")):
+        cells = F.sequence(F.floor((F.col(centre) - reach) / side), F.floor((F.col(centre) + reach) / side))
+        fac = fac.withColumn(cell, F.explode(cells))
     if levels is None:
         levels = levels_of(facilities_r)
     elif isinstance(levels, (list, tuple)):
         levels = F.array(*[F.lit(int(v)) for v in levels]).cast("array<int>")
-    zc = _zone_cells(prepared_zones(zones), levels)
-    zc = zc.withColumnRenamed("level", "zlevel").withColumnRenamed("gx", "zgx").withColumnRenamed("gy", "zgy")
     cond = (
         (F.col("level") == F.col("zlevel"))
         & (F.col("gx") == F.col("zgx"))
         & (F.col("gy") == F.col("zgy"))
         & _candidate_condition()
     )
-    return _with_inside(fac.join(zc, cond, how), segments)
-
+    if "wanted_at" in prepared.columns:
+        cond = cond & F.array_contains("wanted_at", F.col("radius_km"))
+    return _with_inside(fac.join(zone_index(prepared, levels), cond, how), segments)
 
-def zone_pairs(facilities_r: DataFrame, zones: DataFrame, levels=None, segments: int = CIRCLE_SEGMENTS) -> DataFrame:
-    """(facility_id, radius_km, zone_code, population, nse_score) for every zone wholly inside.
 
-    ``facilities_r`` has facility_id, lat, lon, radius_km and level.  A zone
-    inside two catchments gives two rows.
-    """
-    m = _match(facilities_r, zones, "inner", levels, segments=segments)
+def pairs_of(facilities_r: DataFrame, prepared: DataFrame, levels=None, segments: int = CIRCLE_SEGMENTS, keep=()) -> DataFrame:
+    """As :func:`zone_pairs`, over zones from :func:`prepared_zones`."""
+    m = _match(facilities_r, prepared, "inner", levels, keep, segments)
     # Keep contained pairs with a generator (one or no output row per candidate)
     # rather than a filter: a filter would be pushed into the join condition,
     # where Spark evaluates the per-vertex test about three times slower.
     kept = m.select("*", F.explode(F.when(F.col("_inside"), F.array(F.lit(1))).otherwise(F.array())).alias("_k"))
-    return kept.select("facility_id", "radius_km", "zone_code", "population", "nse_score")
+    return kept.select("facility_id", "radius_km", *keep, "zone_code", "population", "nse_score")
+
+
+def zone_pairs(facilities_r: DataFrame, zones: DataFrame, levels=None, segments: int = CIRCLE_SEGMENTS, keep=()) -> DataFrame:
+    """(facility_id, radius_km, zone_code, population, nse_score) for every zone wholly inside.
+
+    ``facilities_r`` has facility_id, lat, lon, radius_km and level.  A zone
+    inside two catchments gives two rows.  Columns in ``keep`` are carried
+    from the facility rows.
+    """
+    return pairs_of(facilities_r, prepared_zones(zones), levels, segments, keep)
+
+
+def covered_codes(facilities_r: DataFrame, zones: DataFrame, radii_km, levels=None) -> DataFrame:
+    """(radius_km, zone_code) of every zone wholly inside at least one catchment.
+
+    One facility per small square of the map goes first and finds most
+    covered zones; all facilities then look only at zones that are still
+    open.  So the work follows the map's area where facilities are dense, not
+    the number of facility and zone pairs.
+    """
+    radii = sorted({float(r) for r in radii_km if valid_radius(r)})
+    prepared = cut_lineage(prepared_zones(zones))
+    placed = project_centres(facilities_r)
+    square = [F.floor(F.col(c) / (F.col("radius_m") / 4)) for c in ("cx", "cy")]
+    one = F.min(F.struct("facility_id", "lat", "lon", "level")).alias("one")
+    first = placed.groupBy("radius_km", square[0].alias("sx"), square[1].alias("sy")).agg(one).select("radius_km", "one.*")
+    codes = lambda rows, over: pairs_of(rows, over, levels).select("radius_km", "zone_code").distinct()
+    found = cut_lineage(codes(first, prepared))
+    done = found.groupBy("zone_code").agg(F.collect_set("radius_km").alias("_done"))
+    all_radii = F.array(*map(F.lit, radii)).cast("array<double>")
+    left = F.array_except(all_radii, F.coalesce("_done", F.array().cast("array<double>")))
+    still_open = cut_lineage(prepared.join(done, "zone_code", "left").withColumn("wanted_at", left).filter(F.size("wanted_at") > 0).drop("_done"))
+    return found.unionByName(codes(facilities_r, still_open))
 
 
 def catchment_scores(facilities_r: DataFrame, zones: DataFrame, levels=None, keep=("lat", "lon")) -> DataFrame:
@@ -298,7 +339,12 @@ def catchment_scores(facilities_r: DataFrame, zones: DataFrame, levels=None, kee
     keeps its population in the divisor.  Columns in ``keep`` are carried
     from the facility rows.
     """
-    m = _match(facilities_r, zones, "left", levels, keep=keep)
+    return scores_of(facilities_r, prepared_zones(zones), levels, keep)
+
+
+def scores_of(facilities_r: DataFrame, prepared: DataFrame, levels=None, keep=("lat", "lon")) -> DataFrame:
+    """As :func:`catchment_scores`, over zones from :func:`prepared_zones`."""
+    m = _match(facilities_r, prepared, "left", levels, keep=keep)
     inside = F.col("_inside")
     pop_ok = inside & F.col("population").isNotNull()
     both = pop_ok & F.col("nse_score").isNotNull()
@@ -341,9 +387,9 @@ def scores_from_pairs(facilities_r: DataFrame, pairs: DataFrame, keep=("lat", "l
     )
 
 
-def covered_zones(pairs: DataFrame, zones: DataFrame) -> DataFrame:
-    """Zone rows inside at least one catchment, one per zone_code."""
-    codes = pairs.select("zone_code").distinct()
+def covered_zones(codes: DataFrame, zones: DataFrame) -> DataFrame:
+    """The zone rows, one per zone_code, of the covered ``zone_code`` values in ``codes``."""
+    codes = codes.select("zone_code")
     return zones.dropDuplicates(["zone_code"]).join(codes, "zone_code", "left_semi").select(
         "zone_code", "population", "nse_score", "nse_label", "geom_type", "coords"
     )
@@ -363,8 +409,8 @@ def map_center(facilities_r: DataFrame) -> DataFrame:
 
 def zone_contributions(pairs: DataFrame) -> DataFrame:
     """Each contained zone's population share of its catchment and share × score."""
-    totals = pairs.groupBy("facility_id", "radius_km").agg(F.sum("population").alias("_tot"))
-    j = pairs.join(totals, ["facility_id", "radius_km"])
+    # Pairs of a facility are already in one partition, so the window needs no shuffle.
+    j = pairs.withColumn("_tot", F.sum("population").over(Window.partitionBy("facility_id", "radius_km")))
     share = F.when(F.col("population").isNotNull() & (F.col("_tot") != 0), F.col("population") / F.col("_tot"))
     return j.select(
         "facility_id",

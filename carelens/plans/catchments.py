@@ -48,7 +48,9 @@ def catchment_scores(spark, tables_dir, state=C.DEFAULT_STATE, radius_km=C.DEFAU
 
 def covered_zones(spark, tables_dir, state=C.DEFAULT_STATE, radius_km=C.DEFAULT_RADIUS_KM):
     """Zones inside at least one catchment, for the choropleth layer."""
-    return C.covered_zones(_pairs(spark, tables_dir, state, radius_km), tables.zone_shapes(spark, tables_dir))
+    zones = tables.zone_shapes(spark, tables_dir)
+    codes = C.covered_codes(_facilities(spark, tables_dir, state, radius_km), zones, [radius_km], C.param_levels([radius_km]))
+    return C.covered_zones(codes, zones)
 
 
 def catchment_ring_vertices(spark, tables_dir, state=C.DEFAULT_STATE, radius_km=C.DEFAULT_RADIUS_KM):
@@ -111,8 +113,8 @@ def uncovered_population(spark, tables_dir, radius_km=C.DEFAULT_RADIUS_KM):
     catchment of any facility with coordinates, at ``radius_km``.
     """
     zones = tables.zone_shapes(spark, tables_dir)
-    pairs = C.zone_pairs(_facilities(spark, tables_dir, None, radius_km), zones, C.param_levels([radius_km]))
-    covered = pairs.select("zone_code").distinct().withColumn("_covered", F.lit(True))
+    codes = C.covered_codes(_facilities(spark, tables_dir, None, radius_km), zones, [radius_km], C.param_levels([radius_km]))
+    covered = codes.select("zone_code").withColumn("_covered", F.lit(True))
     placed = C.prepared_zones(zones).select("zone_code", "population")
     z = placed.join(covered, "zone_code", "left").withColumn("_covered", F.coalesce("_covered", F.lit(False)))
     pop = F.coalesce(F.col("population"), F.lit(0.0))
@@ -139,8 +141,7 @@ def coverage_by_radius(spark, tables_dir, radii_km=DEFAULT_SWEEP_KM):
     """
     zones = tables.zone_shapes(spark, tables_dir)
     facilities = C.with_radii(C.catchment_facilities(current_facilities(spark, tables_dir), None), radii_km)
-    pairs = C.zone_pairs(facilities, zones, C.param_levels(radii_km))
-    covered = pairs.select("zone_code", "radius_km").distinct().withColumn("_covered", F.lit(True))
+    covered = C.covered_codes(facilities, zones, radii_km, C.param_levels(radii_km)).withColumn("_covered", F.lit(True))
     radii = F.explode(F.array(*(F.lit(float(r)) for r in radii_km)))
     people = zones.dropDuplicates(["zone_code"]).select("zone_code", F.coalesce("population", F.lit(0)).cast("double").alias("population"), radii.alias("radius_km"))
     inside = F.when(F.col("_covered"), F.col("population")).otherwise(0.0)

@@ -109,7 +109,7 @@ def test_containment_edge_cases(spark):
     pairs = C.zone_pairs(C.with_radius(fac, 5), zones).collect()
     got = sorted((r.facility_id, r.zone_code) for r in pairs)
     assert got == [("A", "inside_both"), ("B", "inside_both")]
-    covered = C.covered_zones(C.zone_pairs(C.with_radius(fac, 5), zones), zones).collect()
+    covered = C.covered_zones(C.covered_codes(C.with_radius(fac, 5), zones, [5]), zones).collect()
     assert [r.zone_code for r in covered] == ["inside_both"]
 
 
