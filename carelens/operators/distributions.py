@@ -98,11 +98,16 @@ def hazen_quantiles(ranked: DataFrame, group: str, value: str, probs=QUARTILES)
     )
 
 
-def box_summary(df: DataFrame, group: str, value: str) -> DataFrame:
+def box_summary(df: DataFrame, group: str, value: str, by=()) -> DataFrame:
     """(group, n, q1, median, q3, whisker_low, whisker_high) with Hazen quartiles.
 
-    Whiskers reach the furthest values within 1.5 IQR of the box.
+    Whiskers reach the furthest values within 1.5 IQR of the box.  With
+    ``by``, every combination with those columns has a box of its own.
     """
+    if by:
+        both = df.filter(F.col(group).isNotNull()).select(F.struct(*by, group).alias("_both"), value)
+        box = box_summary(both, "_both", value)
+        return box.select("_both.*", *box.columns[1:])
     ranked = ranked_values(df, group, value)
     quart = hazen_quantiles(ranked, group, value)
     fences = quart.select(
@@ -144,18 +149,19 @@ def round_width(raw: F.Column) -> F.Column:
     return F.array_min(F.filter(F.array(*cands), lambda c: c > raw))
 
 
-def histogram(df: DataFrame, value: str, target_bins: int = 20) -> DataFrame:
+def histogram(df: DataFrame, value: str, target_bins: int = 20, by=()) -> DataFrame:
     """Equal-width bins of a round width, empty bins included.
 
     width is the smallest round number above (max - min) / target_bins (1 for
     constant data); bins start at floor(min / width) * width and are [a, b).
+    Each group ``by`` has its own width and bins.
     """
     # One pass over the input: distinct values with their counts, kept for the
     # range statistics and the binning that both read them.
     vals = cut_lineage(
-        df.select(F.col(value).alias("v")).filter(F.col("v").isNotNull()).groupBy("v").agg(F.count(F.lit(1)).alias("c"))
+        df.select(*by, F.col(value).alias("v")).filter(F.col("v").isNotNull()).groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
     )
-    stats = vals.agg(F.min("v").alias("lo"), F.max("v").alias("hi")).filter(F.col("lo").isNotNull())
+    stats = vals.groupBy(*by).agg(F.min("v").alias("lo"), F.max("v").alias("hi")).filter(F.col("lo").isNotNull())
     stats = stats.withColumn(
         "width",
         F.when(F.col("hi") == F.col("lo"), F.lit(1.0)).otherwise(
@@ -164,17 +170,17 @@ def histogram(df: DataFrame, value: str, target_bins: int = 20) -> DataFrame:
     )
     stats = stats.withColumn("start", F.floor(F.col("lo") / F.col("width")) * F.col("width"))
     stats = stats.withColumn("nbins", F.floor((F.col("hi") - F.col("start")) / F.col("width")).cast("int") + 1)
-    start = stats.select("start").scalar()
-    width = stats.select("width").scalar()
-    counts = (
-        vals.select(F.floor((F.col("v") - start) / width).cast("int").alias("i"), "c")
-        .groupBy("i")
-        .agg(F.sum("c").alias("n"))
-    )
-    bins = stats.select("start", "width", F.explode(F.sequence(F.lit(0), F.col("nbins") - 1)).alias("i"))
+    if by:
+        placed = vals.join(stats.select(*by, "start", "width"), list(by))
+    else:
+        placed = vals.select("v", "c", stats.select("start").scalar().alias("start"), stats.select("width").scalar().alias("width"))
+    bin_of = F.floor((F.col("v") - F.col("start")) / F.col("width")).cast("int")
+    counts = placed.groupBy(*by, bin_of.alias("i")).agg(F.sum("c").alias("n"))
+    bins = stats.select(*by, "start", "width", F.explode(F.sequence(F.lit(0), F.col("nbins") - 1)).alias("i"))
     return (
-        bins.join(counts, "i", "left")
+        bins.join(counts, [*by, "i"], "left")
         .select(
+            *by,
             (F.col("start") + F.col("i") * F.col("width")).alias("bin_start"),
             (F.col("start") + (F.col("i") + 1) * F.col("width")).alias("bin_end"),
             F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),

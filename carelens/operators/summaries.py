@@ -12,59 +12,56 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _over_all():
-    """A window over all rows of a (small, aggregated) frame."""
-    return Window.partitionBy()
-
-
-def value_counts(df: DataFrame, column: str) -> DataFrame:
-    """Rows per non-NULL value of ``column`` as (column, n)."""
+def value_counts(df: DataFrame, column: str, by=()) -> DataFrame:
+    """Rows per non-NULL value of ``column`` as (column, n), within each group ``by``."""
     return (
         df.filter(F.col(column).isNotNull())
-        .groupBy(column)
+        .groupBy(*by, column)
         .agg(F.count(F.lit(1)).alias("n"))
     )
 
 
-def with_share(counts: DataFrame, count_col: str = "n", pct_col: str = "pct") -> DataFrame:
-    """Add ``pct = 100 * n / sum(n)`` using a one-row total."""
+def with_share(counts: DataFrame, count_col: str = "n", pct_col: str = "pct", by=()) -> DataFrame:
+    """Add ``pct = 100 * n / sum(n)``, the sum being over each group ``by``."""
     return counts.select(
         *[F.col(c) for c in counts.columns],
-        (F.lit(100.0) * F.col(count_col) / F.sum(count_col).over(_over_all())).alias(pct_col),
+        (F.lit(100.0) * F.col(count_col) / F.sum(count_col).over(Window.partitionBy(*by))).alias(pct_col),
     )
 
 
-def value_shares(df: DataFrame, column: str) -> DataFrame:
+def value_shares(df: DataFrame, column: str, by=()) -> DataFrame:
     """(column, n, pct) for each non-NULL value; empty input gives no rows."""
-    return with_share(value_counts(df, column))
+    return with_share(value_counts(df, column, by), by=by)
 
 
-def fold_small_shares(counts: DataFrame, column: str, min_pct: int = 5, other_label: str = "Others") -> DataFrame:
+def fold_small_shares(counts: DataFrame, column: str, min_pct: int = 5, other_label: str = "Others", by=()) -> DataFrame:
     """Keep values with ``100 * n >= min_pct * total``; sum the rest into one row.
 
     The folded row carries ``is_other = true`` so that a real value with the
     same name stays separate.  It appears only when something was folded.
     """
-    tagged = counts.withColumn("_total", F.sum("n").over(_over_all())).withColumn(
+    tagged = counts.withColumn("_total", F.sum("n").over(Window.partitionBy(*by))).withColumn(
         "_keep", F.lit(100) * F.col("n") >= F.lit(min_pct) * F.col("_total")
     )
-    kept = tagged.filter("_keep").select(column, F.lit(False).alias("is_other"), "n", "_total")
+    kept = tagged.filter("_keep").select(*by, column, F.lit(False).alias("is_other"), "n", "_total")
     folded = (
         tagged.filter(~F.col("_keep"))
-        .groupBy()
+        .groupBy(*by)
         .agg(F.sum("n").alias("n"), F.first("_total").alias("_total"))
         .filter(F.col("n").isNotNull())
-        .select(F.lit(other_label).alias(column), F.lit(True).alias("is_other"), "n", "_total")
+        .select(*by, F.lit(other_label).alias(column), F.lit(True).alias("is_other"), "n", "_total")
     )
     out = kept.unionByName(folded)
-    return out.select(column, "is_other", "n", (F.lit(100.0) * F.col("n") / F.col("_total")).alias("pct"))
+    return out.select(*by, column, "is_other", "n", (F.lit(100.0) * F.col("n") / F.col("_total")).alias("pct"))
 
 
-def top_k(df: DataFrame, k: int, *order) -> DataFrame:
-    """The first ``k`` rows by ``order``; a bounded sort (take-ordered) on Spark."""
-    return df.orderBy(*order).limit(k)
+def top_k(df: DataFrame, k: int, *order, by=()) -> DataFrame:
+    """The first ``k`` rows by ``order``, of each group ``by``; both forms keep only ``k`` rows while sorting."""
+    if not by:
+        return df.orderBy(*order).limit(k)
+    return df.withColumn("_rank", F.row_number().over(Window.partitionBy(*by).orderBy(*order))).filter(F.col("_rank") <= k).drop("_rank")
 
 
-def top_counts(df: DataFrame, column: str, k: int) -> DataFrame:
+def top_counts(df: DataFrame, column: str, k: int, by=()) -> DataFrame:
     """The ``k`` most frequent non-NULL values; ties go to the smaller value."""
-    return top_k(value_counts(df, column), k, F.desc("n"), F.asc(column))
+    return top_k(value_counts(df, column, by), k, F.desc("n"), F.asc(column), by=by)

@@ -54,10 +54,14 @@ def dashboard_refresh(
     nse_group=None,
     specialty=None,
     out_dir: str = None,
+    kept_dir: str = None,
     report_threads: int = 4,
 ) -> DataFrame:
     """Validate, merge and enrich the clinic files, then write all twenty reports.
 
+    The rows are merged into the current table kept in ``kept_dir``; without
+    it, the reports cover just these rows, whatever ``out_dir`` holds already.
+
     Returns a manifest: one row per report with its row count.
     """
     base = out_dir or run_dir(spark, "dashboard_refresh")
@@ -74,8 +78,7 @@ def dashboard_refresh(
         spark.read.parquet(outputs["quarantine"]).groupBy("reject_reason").agg(F.count(F.lit(1)).alias("rows")),
         f"{run}/reject_counts",
     )
-    # Upsert this load into the current table kept beside the runs (idempotent merge).
-    outputs["current"] = upsert_current(spark, rows, f"{base}/current_state")["current"]
+    outputs["current"] = upsert_current(spark, rows, kept_dir or f"{run}/current_state")["current"]
     current_plain = spark.read.schema(CLINIC_ROWS).parquet(outputs["current"])
     current = with_nse_group(current_plain)
     outputs["enriched"] = _write(

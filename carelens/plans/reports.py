@@ -4,7 +4,8 @@ Every report takes the three optional filters (state, four-level
 socioeconomic group, specialty); a filter is off when it is None, '' or
 'Todos'.  ``*_of`` functions work on a given base DataFrame so that a job
 building many reports can share one materialised base; the plain-named
-functions read the raw tables from ``tables_dir``.
+functions read the raw tables from ``tables_dir``.  With ``by``, a report is
+made for every group of those columns at once, which lead its columns.
 """
 
 from __future__ import annotations
@@ -42,55 +43,55 @@ def with_staff_load(df: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- DataFrame-level builders
 
 
-def size_distribution_of(base: DataFrame, state=None, nse_group=None, specialty=None) -> DataFrame:
-    return S.value_shares(apply_filters(base, state, nse_group, specialty), "size_class")
+def size_distribution_of(base: DataFrame, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
+    return S.value_shares(apply_filters(base, state, nse_group, specialty), "size_class", by)
 
 
-def top_municipalities_of(base: DataFrame, state=None, nse_group=None, specialty=None, k: int = 20) -> DataFrame:
+def top_municipalities_of(base: DataFrame, state=None, nse_group=None, specialty=None, k: int = 20, by=()) -> DataFrame:
     df = apply_filters(base, state, nse_group, specialty)
     keys = ["state", "municipality", "size_class"]
     groups = (
         df.filter(F.col("state").isNotNull() & F.col("municipality").isNotNull() & F.col("size_class").isNotNull())
-        .groupBy(*keys)
+        .groupBy(*by, *keys)
         .agg(F.avg("consultations").alias("avg_consultations"))
     )
-    top = S.top_k(groups, k, F.desc_nulls_last("avg_consultations"), *[F.asc(c) for c in keys])
-    return top.select(*keys, "avg_consultations", place_label(F.col("state"), F.col("municipality")).alias("label"))
+    top = S.top_k(groups, k, F.desc_nulls_last("avg_consultations"), *[F.asc(c) for c in keys], by=by)
+    return top.select(*by, *keys, "avg_consultations", place_label(F.col("state"), F.col("municipality")).alias("label"))
 
 
-def consultation_points_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
-    return apply_filters(base, state, nse_group, specialty).select("facility_id", "lat", "lon", "size_class", "consultations")
+def consultation_points_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
+    return apply_filters(base, state, nse_group, specialty).select(*by, "facility_id", "lat", "lon", "size_class", "consultations")
 
 
-def coverage_points_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
+def coverage_points_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
     df = apply_filters(base, state, nse_group, specialty)
     ratio = F.try_divide(F.col("consultations"), F.col("uninsured") + F.lit(1.0))
-    return df.select("facility_id", "lat", "lon", "consultations", ratio.alias("coverage_ratio"))
+    return df.select(*by, "facility_id", "lat", "lon", "consultations", ratio.alias("coverage_ratio"))
 
 
-def low_income_by_size_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
+def low_income_by_size_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
     df = apply_filters(base, state, nse_group, specialty)
     return (
         df.filter(F.col("size_class").isNotNull())
-        .groupBy("size_class")
+        .groupBy(*by, "size_class")
         .agg(F.avg("low_income_pct").alias("avg_low_income_pct"))
     )
 
 
-def low_income_points_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
-    return apply_filters(base, state, nse_group, specialty).select("facility_id", "lat", "lon", "size_class", "low_income_pct")
+def low_income_points_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
+    return apply_filters(base, state, nse_group, specialty).select(*by, "facility_id", "lat", "lon", "size_class", "low_income_pct")
 
 
-def insurance_distribution_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
-    return S.value_shares(apply_filters(base, state, nse_group, specialty), "accepts_insurance")
+def insurance_distribution_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
+    return S.value_shares(apply_filters(base, state, nse_group, specialty), "accepts_insurance", by)
 
 
-def age_histogram_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
-    return dist.histogram(apply_filters(base, state, nse_group, specialty), "age_years")
+def age_histogram_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
+    return dist.histogram(apply_filters(base, state, nse_group, specialty), "age_years", by=by)
 
 
-def age_box_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
-    return dist.box_summary(apply_filters(base, state, nse_group, specialty), "specialty", "age_years")
+def age_box_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
+    return dist.box_summary(apply_filters(base, state, nse_group, specialty), "specialty", "age_years", by=by)
 
 
 def age_box_outliers_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
@@ -98,18 +99,18 @@ def age_box_outliers_of(base, state=None, nse_group=None, specialty=None) -> Dat
     return dist.box_outliers(df, "specialty", "age_years", ["facility_id", "specialty", "age_years"])
 
 
-def age_vs_consultations_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
+def age_vs_consultations_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
     df = apply_filters(base, state, nse_group, specialty)
-    return df.select("facility_id", "age_years", "consultations", "specialty", "low_income_pct")
+    return df.select(*by, "facility_id", "age_years", "consultations", "specialty", "low_income_pct")
 
 
-def staff_vs_consultations_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
-    return apply_filters(base, state, nse_group, specialty).select("facility_id", "staff", "consultations", "size_class")
+def staff_vs_consultations_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
+    return apply_filters(base, state, nse_group, specialty).select(*by, "facility_id", "staff", "consultations", "size_class")
 
 
-def staff_load_box_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
+def staff_load_box_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
     df = with_staff_load(apply_filters(base, state, nse_group, specialty))
-    return dist.box_summary(df, "specialty", "staff_load")
+    return dist.box_summary(df, "specialty", "staff_load", by)
 
 
 def staff_load_box_outliers_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
@@ -117,43 +118,43 @@ def staff_load_box_outliers_of(base, state=None, nse_group=None, specialty=None)
     return dist.box_outliers(df, "specialty", "staff_load", ["facility_id", "specialty", "staff_load"])
 
 
-def nse_points_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
-    return apply_filters(base, state, nse_group, specialty).select("facility_id", "lat", "lon", "nse_group", "low_income_pct")
+def nse_points_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
+    return apply_filters(base, state, nse_group, specialty).select(*by, "facility_id", "lat", "lon", "nse_group", "low_income_pct")
 
 
-def overloaded_by_city_of(base, state=None, nse_group=None, specialty=None, k: int = 10) -> DataFrame:
+def overloaded_by_city_of(base, state=None, nse_group=None, specialty=None, k: int = 10, by=()) -> DataFrame:
     df = with_overload(apply_filters(base, state, nse_group, specialty)).filter("overloaded")
-    return S.top_counts(df, "city", k).select("city", "n")
+    return S.top_counts(df, "city", k, by).select(*by, "city", "n")
 
 
-def overloaded_by_specialty_of(base, state=None, nse_group=None, specialty=None, k: int = 10) -> DataFrame:
+def overloaded_by_specialty_of(base, state=None, nse_group=None, specialty=None, k: int = 10, by=()) -> DataFrame:
     df = with_overload(apply_filters(base, state, nse_group, specialty)).filter("overloaded")
-    return S.top_counts(df, "specialty", k).select("specialty", "n")
+    return S.top_counts(df, "specialty", k, by).select(*by, "specialty", "n")
 
 
-def nse_distribution_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
-    return S.value_shares(apply_filters(base, state, nse_group, specialty), "nse_group")
+def nse_distribution_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
+    return S.value_shares(apply_filters(base, state, nse_group, specialty), "nse_group", by)
 
 
-def specialty_distribution_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
-    counts = S.value_counts(apply_filters(base, state, nse_group, specialty), "specialty")
-    return S.fold_small_shares(counts, "specialty")
+def specialty_distribution_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
+    counts = S.value_counts(apply_filters(base, state, nse_group, specialty), "specialty", by)
+    return S.fold_small_shares(counts, "specialty", by=by)
 
 
-def specialty_points_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
+def specialty_points_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
     df = apply_filters(base, state, nse_group, specialty)
-    return df.select("facility_id", "lat", "lon", "specialty", "size_class", "consultations")
+    return df.select(*by, "facility_id", "lat", "lon", "specialty", "size_class", "consultations")
 
 
-def consultations_by_specialty_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
+def consultations_by_specialty_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
     df = apply_filters(base, state, nse_group, specialty)
-    agg = df.filter(F.col("specialty").isNotNull()).groupBy("specialty").agg(F.avg("consultations").alias("avg_consultations"))
+    agg = df.filter(F.col("specialty").isNotNull()).groupBy(*by, "specialty").agg(F.avg("consultations").alias("avg_consultations"))
     return agg.orderBy(F.desc_nulls_last("avg_consultations"), F.asc("specialty"))
 
 
-def consultations_by_nse_of(base, state=None, nse_group=None, specialty=None) -> DataFrame:
+def consultations_by_nse_of(base, state=None, nse_group=None, specialty=None, by=()) -> DataFrame:
     df = apply_filters(base, state, nse_group, specialty)
-    agg = df.filter(F.col("nse_group").isNotNull()).groupBy("nse_group").agg(
+    agg = df.filter(F.col("nse_group").isNotNull()).groupBy(*by, "nse_group").agg(
         F.coalesce(F.sum("consultations"), F.lit(0.0)).alias("total_consultations")
     )
     return agg.orderBy(F.desc("total_consultations"), F.asc("nse_group"))

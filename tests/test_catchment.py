@@ -90,6 +90,21 @@ def test_grid_join_equals_all_pairs(spark, folder, radius):
     assert len(got) == catchments.catchment_zone_pairs(spark, tables_dir, radius_km=radius).count(), "no duplicates"
 
 
+def test_very_large_catchments(spark, sf0001):
+    # Edges of such a ring are up to 150 km long and bend by hundreds of metres in the projection.
+    fac = spark.createDataFrame([("north", 31.0, -115.0), ("south", 16.0, -92.0)], "facility_id string, lat double, lon double")
+    fac = C.with_radius(fac, 1500)
+    zones = spark.read.parquet(f"{sf0001}/zone_shapes.parquet").dropDuplicates(["zone_code"])
+    ring_points = C.catchment_polygons(fac).select(F.explode("ring").alias("p")).select("p.*").collect()
+    # Small made-up zones all along the rings, beside the real ones.
+    near = [(f"r{i}", 1.0, 1.0, "Bajo", "Polygon", _square(p.x + dx, p.y, 0.001)) for i, p in enumerate(ring_points) for dx in (-0.003,)]
+    mid = [(f"m{i}", 1.0, 1.0, "Bajo", "Polygon", _square((a.x + b.x) / 2 - 0.001, (a.y + b.y) / 2, 0.001)) for i, (a, b) in enumerate(zip(ring_points, ring_points[1:])) if i % 65 != 64]
+    zones = zones.unionByName(spark.createDataFrame(near + mid, ZONE_SHAPES))
+    got = {(r.facility_id, r.zone_code) for r in C.zone_pairs(fac, zones).collect()}
+    sure, possible = _brute_force_pairs(C.catchment_polygons(fac).collect(), zones.collect())
+    assert len(sure) > 60 and sure <= got <= possible
+
+
 def _square(x0, y0, s):
     return [[[{"x": x0, "y": y0}, {"x": x0 + s, "y": y0}, {"x": x0 + s, "y": y0 + s}, {"x": x0, "y": y0 + s}, {"x": x0, "y": y0}]]]
 
