@@ -5,81 +5,86 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from carelens.llm.frames import join_keys
-from carelens.llm.jaccard_join import near_duplicates
 from carelens.workspace import cut_lineage
 
-#: Distinct sites, and unlike texts, from which on a line is boilerplate.
+#: Distinct sites from which on a line is boilerplate.
 SITES = 8
 #: Estimates this near the threshold, as a share of it, are replaced by exact counts.
 NEAR = 0.25
+#: A document with more than this percentage of widely spread lines is itself a copy.
+COPIED = 75
+#: Words at either end of a line by which an edited copy of it is still known.
+ENDS = 5
 
 
 def document_lines(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source") -> DataFrame:
-    """One row per non-blank line: ``row, site, whole, at, line``.
+    """One row per non-blank line: ``row, site, n, at, line, start, end``.
 
-    ``line`` hashes the line without surrounding white space, and ``whole`` the
-    document's text.
+    ``line`` hashes the line without surrounding white space, ``start`` and
+    ``end`` its first and last words; ``n`` counts the document's lines.
     """
-    parts = docs.select(F.col(key).alias("row"), F.coalesce(site, F.lit("")).alias("site"), F.xxhash64(text).alias("whole"), F.split(text, "\n").alias("lines"))
-    one = lambda x, i: F.struct(i.alias("at"), F.xxhash64(bare(x)).alias("line"), (bare(x) != "").alias("filled"))
-    return parts.select("row", "site", "whole", F.inline(F.transform("lines", one))).filter("filled").drop("filled")
+    parts = docs.select(F.col(key).alias("row"), F.coalesce(site, F.lit("")).alias("site"), F.split(text, "\n").alias("lines"))
+    filled = F.filter(F.transform("lines", lambda x, i: F.struct(i.alias("at"), bare(x).alias("text"))), lambda x: x["text"] != "")
+    lines = parts.select("row", "site", filled.alias("lines")).select("row", "site", F.size("lines").alias("n"), F.inline("lines"))
+    ends = {name: F.xxhash64(F.substring_index("text", " ", words)) for name, words in (("start", ENDS), ("end", -ENDS))}
+    return lines.select("row", "site", "n", "at", F.xxhash64("text").alias("line"), *(c.alias(name) for name, c in ends.items()))
 
 
 def bare(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r\f\v"))
 
 
-def distinct_values(lines: DataFrame, column: str) -> DataFrame:
-    """``line`` and the exact number of its distinct values of ``column``, under that column's name."""
-    return lines.select("line", column).distinct().groupBy("line").agg(F.count("*").alias(column))
+def wide_lines(lines: DataFrame, sites: int) -> DataFrame:
+    """``line, start, end`` of lines on at least ``sites`` sites.
 
+    Sites are estimated by HyperLogLog sketches, merged by aggregation; for
+    lines near the threshold they are counted exactly.
+    """
+    often = cut_lineage(lines.groupBy("line").agg(F.count("*").alias("_n")).filter(F.col("_n") >= sites).select("line"))
+    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("site", F.lit(12)))
+    ends = [F.first(c).alias(c) for c in ("start", "end")]
+    spread = join_keys(lines, often, "line").groupBy("line").agg(estimate.alias("sites"), *ends)
+    spread = cut_lineage(spread.filter(F.col("sites") >= sites * (1 - NEAR)))
+    near = cut_lineage(spread.filter(F.col("sites") <= sites * (1 + NEAR)).select("line"))
+    exact = join_keys(lines, near, "line").select("line", "site").distinct().groupBy("line").agg(F.count("*").alias("exact"))
+    return cut_lineage(spread.join(exact, "line", "left").filter(F.coalesce("exact", "sites") >= sites).select("line", "start", "end"))
 
-def wide_lines(lines: DataFrame, sites: int) -> DataFrame:
-    """``line, keeper``: lines on at least ``sites`` sites and in as many distinct texts, with the smallest document that has each.
 
-    Both numbers are estimated by HyperLogLog sketches, merged by aggregation;
-    lines near the threshold in either are counted exactly.
+def copied_documents(lines: DataFrame, wide: DataFrame) -> DataFrame:
+    """``row`` of documents that were themselves copied: nearly all their lines begin or end like a wide line.
+
+    So a copy is known although some of its lines were edited, while a page
+    with little text of its own under a shared notice is none.
     """
-    often = cut_lineage(lines.groupBy("line").agg(F.count("*").alias("n")).filter(F.col("n") >= sites).select("line"))
-    candidates = join_keys(lines, often, "line")
-    estimate = lambda c: F.hll_sketch_estimate(F.hll_sketch_agg(c, F.lit(12)))
-    fewer = F.least("sites", "texts")
-    spread = cut_lineage(
-        candidates.groupBy("line").agg(estimate("site").alias("sites"), estimate("whole").alias("texts"), F.min("row").alias("keeper")).filter(fewer >= sites * (1 - NEAR))
-    )
-    near = cut_lineage(spread.filter(fewer <= sites * (1 + NEAR)).select("line"))
-    unsure = join_keys(lines, near, "line")
-    exact = distinct_values(unsure, "site").join(distinct_values(unsure, "whole"), "line").select("line", F.least("site", "whole").alias("exact"))
-    return cut_lineage(spread.join(exact, "line", "left").filter(F.coalesce("exact", fewer) >= sites).select("line", "keeper"))
-
-
-def boilerplate_lines(docs: DataFrame, lines: DataFrame, text: str = "text", key: str = "doc_id", sites: int = SITES) -> DataFrame:
+    alike = [join_keys(lines, cut_lineage(wide.select(end).distinct()), end).select("row", "n", "at") for end in ("start", "end")]
+    counts = alike[0].unionByName(alike[1]).distinct().groupBy("row", "n").agg(F.count("*").alias("alike"))
+    return cut_lineage(counts.filter(F.col("alike") * 100 > F.col("n") * COPIED).select("row"))
+
+
+def boilerplate_lines(lines: DataFrame, sites: int = SITES) -> DataFrame:
     """``line, keeper``: hashes of boilerplate lines, and the smallest document that has each.
 
-    A line is boilerplate when it stands on at least ``sites`` sites and in at
-    least as many unlike texts, whatever stands next to it.  Near duplicates
-    count as one text, so the lines of a document that was itself copied to
-    many sites stay, also where the copies were edited.  Only texts with a line
-    on that many sites are compared.
+    A line is boilerplate when documents on at least ``sites`` sites have it,
+    whatever stands next to it.  Copies of whole documents don't count, so
+    the lines of an article that many sites took over stay.
     """
     wide = wide_lines(lines, sites)
-    held = cut_lineage(join_keys(lines, wide.select("line"), "line").select("line", "whole", "row"))
-    owners = cut_lineage(held.groupBy("whole").agg(F.min("row").alias(key)).select(key))
-    texts = join_keys(docs.select(key, text), owners, key).select(F.xxhash64(text).alias("whole"), text)
-    groups = near_duplicates(texts, "whole", text).select("whole", F.col("component_id").alias("group"))
-    unlike = distinct_values(held.select("line", "whole").distinct().join(groups, "whole"), "group").filter(F.col("group") >= sites)
-    return wide.join(unlike.select("line"), "line", "left_semi")
+    held = cut_lineage(join_keys(lines, wide.select("line"), "line").select("line", "row", "site"))
+    pages = join_keys(held, copied_documents(lines, wide), "row", "left_anti")
+    found = pages.groupBy("line", "site").agg(F.min("row").alias("row")).groupBy("line").agg(F.count("*").alias("sites"), F.min("row").alias("keeper"))
+    return found.filter(F.col("sites") >= sites).select("line", "keeper")
 
 
 def without_boilerplate(docs: DataFrame, key: str = "doc_id", text: str = "text", site: str = "source", sites: int = SITES) -> DataFrame:
     """The documents, all columns, without boilerplate lines, plus ``n_lines`` and ``n_removed_lines``.
 
-    Of each boilerplate line the smallest document keeps its occurrences.
+    Of each boilerplate line the smallest document keeps its occurrences
+    (copied documents aside).
     Blank lines stay, null texts stay null, and a null site counts as one
     site.  Columns of the documents named like the two counts are replaced.
     """
-    lines = document_lines(docs, key, text, site)
-    found = cut_lineage(boilerplate_lines(docs, lines, text, key, sites))
+    lines = cut_lineage(document_lines(docs, key, text, site))
+    found = cut_lineage(boilerplate_lines(lines, sites))
     hits = join_keys(lines.select("row", "at", "line"), cut_lineage(found.select("line")), "line").join(found, "line").filter("row != keeper")
     removed = hits.groupBy(F.col("row").alias("_row")).agg(F.collect_set("at").alias("_at"))
     rows = docs.drop("n_lines", "n_removed_lines").join(removed, F.col(key) == F.col("_row"), "left").withColumn("_lines", F.split(text, "\n"))

@@ -170,6 +170,41 @@ def test_boilerplate_of_several_lines(spark):
     assert all(found[i].text == text for i, text, _ in rows[16:])
 
 
+def test_boilerplate_on_short_pages(spark):
+    """A long notice over a few own words is cut; short articles whose copies were edited stay."""
+    rnd = random.Random(6)
+    words = lambda n: " ".join(f"w{rnd.randrange(9000)}" for _ in range(n))
+    notice, article = words(60), [words(25) for _ in range(3)]
+    own = {i: words(rnd.choice([5, 10])) for i in range(30)}
+    copies = {i: "\n".join(a.replace(a.split()[12], f"edit{i}") if k == i % 3 else a for k, a in enumerate(article)) for i in range(30, 60)}
+    rows = [(i, f"{notice}\n{a}", f"site{i}", "n", 1) for i, a in own.items()] + [(i, t, f"site{i}", "n", 1) for i, t in copies.items()]
+    rows.append((99, "\n".join([notice] + [words(9) for _ in range(20_000)]), "site99", "n", 1))
+    found = rows_by_id(without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string, line string, at int")))
+    assert found[0].text == rows[0][1] and found[99].text == rows[-1][1].partition("\n")[2]
+    assert all(found[i].text == a for i, a in own.items() if i)
+    assert all(found[i].text == text for i, text in copies.items())
+
+
+@pytest.mark.parametrize("sites", [3, 8])
+def test_boilerplate_equals_counting_sites(spark, sites):
+    """Pages with mostly own lines: a line goes exactly when it stands on enough sites."""
+    rnd = random.Random(sites)
+    shared = [f"shared line {i} {rnd.random()}" for i in range(12)]
+    rows = []
+    for i in range(150):
+        lines = [f"own {i} {k} {rnd.random()} text" for k in range(6)] + rnd.sample(shared[: 1 + i % 12], min(3, 1 + i % 12))
+        rnd.shuffle(lines)
+        rows.append((i, "\n".join(lines), rnd.choice([None, *"abcdefghij"])))
+    on, first = {}, {}
+    for i, text, site in rows:
+        for line in text.split("\n"):
+            on.setdefault(line, set()).add(site)
+            first.setdefault(line, i)
+    found = rows_by_id(without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string"), sites=sites))
+    for i, text, _ in rows:
+        assert found[i].text == "\n".join(x for x in text.split("\n") if len(on[x]) < sites or first[x] == i)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA + ", source string")
     tests = spark.createDataFrame([], "item_id long, text string")
