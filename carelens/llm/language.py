@@ -26,7 +26,7 @@ def letter_groups(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 def learn_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", per_language: int = PER_LANGUAGE) -> Model:
     """Train on texts with a known language; rows with a null text or language are passed over."""
     known = docs.filter(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    return fit(known, letter_groups, 1 << BITS, per_language, text, lang, key)
+    return fit(known, letter_groups, 1 << BITS, per_language, text, lang, key, rejects=True)
 
 
 def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -34,9 +34,10 @@ def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "te
 
     ``score`` is the calibrated probability of the predicted language.  Texts
     that are null or have no letter get ``und`` and score 0.  ``rejected`` marks
-    these and the texts whose score lies below what the model gives to
-    practically all texts in a language it knows.  A model that knows no
-    language calls every text ``und`` and rejects only those without a letter.
+    these and the texts in none of the languages that the model knows: their
+    letter groups are rarer in the predicted language than those of texts in a
+    known one.  Equally likely languages go to the first by name.  A model that
+    knows no language calls every text ``und`` and rejects only those without a letter.
     """
     letters = docs.select(key, F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_letters"), text)
     found = predict(letters.withColumn("_key", F.struct(key, "_letters")), model, letter_groups, "_key", text)
@@ -45,7 +46,7 @@ def identify(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "te
         F.col("_key")[key].alias(key),
         F.coalesce(F.when(F.col("_key._letters"), best_label(model, "posteriors")), F.lit(UNKNOWN)).alias("lang_pred"),
         score.alias("score"),
-        (~F.col("_key._letters") | (score < model.floor)).alias("rejected"),
+        (~F.col("_key._letters") | ~F.col("usual")).alias("rejected"),
     )
 
 

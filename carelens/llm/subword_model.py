@@ -23,7 +23,8 @@ class Model(NamedTuple):
     table: np.ndarray
     bias: np.ndarray
     sharpness: float  # calibrated on examples that training did not see
-    floor: float  # scores below it are as low as those of the least certain examples
+    usual: np.ndarray | None = None  # log frequency of each bucket in each label's examples
+    least_usual: float = -np.inf  # below it, a text is less like its label than examples of any label are
 
 
 def softmax(scores: np.ndarray) -> np.ndarray:
@@ -40,10 +41,12 @@ def averages(values: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def train(
-    buckets: np.ndarray, counts: np.ndarray, first: np.ndarray, labels: np.ndarray, size: int, dim: int = 16, epochs: int = 10, rate: float = 0.3, common: int = 3, seed: int = 5
+    buckets: np.ndarray, counts: np.ndarray, first: np.ndarray, labels: np.ndarray, size: int, dim: int = 16, epochs: int = 10, rate: float = 0.3, common: int = 3, seed: int = 5, rejects: bool = False
 ) -> Model:
     """Stochastic gradient descent text by text, then calibration on every tenth text.
 
+    With ``rejects``, the model also learns to tell texts of labels that it has never seen.
+
     Text ``i`` has the distinct ``buckets`` from ``first[i]`` to
     ``first[i + 1]``, each occurring ``counts`` times.  Steps are scaled by each parameter's past gradients, as hashed features
     differ greatly in how often they occur; features of fewer than ``common``
@@ -78,12 +81,43 @@ def train(
     table = embed @ weights
     check = np.flatnonzero(held & (np.diff(first) > 0))
     if not len(check):
-        return Model(names.tolist(), table.astype(np.float32), bias, 1.0, 0.0)
+        return Model(names.tolist(), table.astype(np.float32), bias, 1.0)
     scores = np.stack([sets[i][1] @ table[sets[i][0]] + bias for i in check])
     loss = lambda sharpness: -np.log(softmax(scores * sharpness)[np.arange(len(check)), target[check]] + 1e-9).mean()
     sharpness = float(min(np.geomspace(0.05, 20, 60), key=loss))
-    floor = min(0.5, float(np.quantile(softmax(scores * sharpness).max(1), 0.002)) * 0.9)
-    return Model(names.tolist(), table.astype(np.float32), bias, sharpness, floor)
+    model = Model(names.tolist(), table.astype(np.float32), bias, sharpness)
+    if not rejects:
+        return model
+    usual = usual_buckets(buckets, counts, first, target, ~held, size)
+    texts = [(buckets[a:b], counts[a:b]) for a, b in zip(first[check], first[check + 1])]
+    return model._replace(usual=usual, least_usual=least_usual(usual, scores, target[check], texts))
+
+
+def usual_buckets(buckets: np.ndarray, counts: np.ndarray, first: np.ndarray, target: np.ndarray, learnt: np.ndarray, size: int) -> np.ndarray:
+    """Log frequency of each bucket in the learnt texts of each label."""
+    text = np.repeat(np.arange(len(target)), np.diff(first))
+    found = np.zeros((size, target.max() + 1))
+    for label in range(found.shape[1]):
+        some = ((target == label) & learnt)[text]
+        found[:, label] = np.bincount(buckets[some], counts[some], size) + 0.5
+    return np.log(found / found.sum(0)).astype(np.float32)
+
+
+def least_usual(usual: np.ndarray, scores: np.ndarray, target: np.ndarray, texts: list[tuple[np.ndarray, np.ndarray]]) -> float:
+    """The limit between texts of known labels and of unknown ones.
+
+    Each label is left out in turn: its texts then show how a text looks whose
+    true label the model doesn't know.  The limit lies between the least usual
+    of the known texts and the most usual of these.
+    """
+    means = np.stack([n @ usual[at] / n.sum() for at, n in texts])
+    every = np.arange(len(target))
+    known = np.quantile(means[every, scores.argmax(1)], 0.002)
+    if scores.shape[1] == 1:
+        return float(known) - 1.0
+    others = scores.copy()
+    others[every, target] = -np.inf
+    return float(known + np.quantile(means[every, others.argmax(1)], 0.95)) / 2
 
 
 def fit(examples: DataFrame, features: Features, size: int, per_label: int, text: str = "text", label: str = "label", key: str = "doc_id", priors: bool = False, texts: DataFrame | None = None, **options) -> Model:
@@ -99,7 +133,7 @@ def fit(examples: DataFrame, features: Features, size: int, per_label: int, text
     """
     counts = {r[label]: r["count"] for r in examples.groupBy(label).count().collect()}
     if not counts:
-        return Model([], np.zeros((size, 0), np.float32), np.zeros(0), 1.0, 0.0)
+        return Model([], np.zeros((size, 0), np.float32), np.zeros(0), 1.0)
     place = F.pmod(F.xxhash64(key, F.lit("examples")), F.lit(1_000_000))
     limit = F.create_map(*(F.lit(x) for name, n in counts.items() for x in (name, int(1_000_000 * min(1, per_label / n)))))
     chosen = examples.filter(place < limit[F.col(label)])
@@ -127,20 +161,28 @@ def fit(examples: DataFrame, features: Features, size: int, per_label: int, text
 
 
 def predict(docs: DataFrame, model: Model, features: Features, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key, posteriors`` of every whole text, in the order of ``model.labels``."""
+    """``key, posteriors, usual`` of every whole text, the posteriors in the order of ``model.labels``.
+
+    ``usual`` is true unless the model knows rejection and the text is unlike all its labels.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def work(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> pa.RecordBatch:
         model = shared.value
         if not model.labels:
-            return pa.RecordBatch.from_arrays([rows.column("row"), pa.array([[]] * rows.num_rows, pa.list_(pa.float64()))], ["row", "posteriors"])
+            return pa.RecordBatch.from_arrays([rows.column("row"), pa.array([[]] * rows.num_rows, pa.list_(pa.float64())), pa.array([True] * rows.num_rows)], names)
         found, first = features(data, offsets)
         scores = softmax((averages(model.table[found], first) + model.bias) * model.sharpness)
         values = pa.ListArray.from_arrays(np.arange(0, scores.size + 1, scores.shape[1], dtype=np.int32), scores.ravel())
-        return pa.RecordBatch.from_arrays([rows.column("row"), values], ["row", "posteriors"])
+        usual = np.ones(len(scores), bool)
+        if model.usual is not None:
+            means = averages(model.usual[found], first)[np.arange(len(scores)), scores.argmax(1)]
+            usual = (means >= model.least_usual) | (np.diff(first) == 0)
+        return pa.RecordBatch.from_arrays([rows.column("row"), values, pa.array(usual)], names)
 
+    names = ["row", "posteriors", "usual"]
     rows = docs.select(F.col(key).alias("row"), F.col(text).alias("text"))
-    return rows.mapInArrow(by_text_group(work, limit=1 << 20), f"row {dict(rows.dtypes)['row']}, posteriors array<double>").withColumnRenamed("row", key)
+    return rows.mapInArrow(by_text_group(work, limit=1 << 20), f"row {dict(rows.dtypes)['row']}, posteriors array<double>, usual boolean").withColumnRenamed("row", key)
 
 
 def best_label(model: Model, posteriors: str | Column) -> Column:

@@ -77,6 +77,14 @@ def test_languages(spoken):
     assert {r.lang_pred for r in identify(spoken, unknown).collect()} == {"und"}
 
 
+def test_unlearnt_languages_are_rejected(spark):
+    docs = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "documents.parquet")).filter("text is not null and lang is not null")
+    for left_out in ("en", "fr"):
+        found = identify(docs, learn_languages(docs.filter(F.col("lang") != left_out))).join(docs.select("doc_id", "lang"), "doc_id")
+        share = {r.unlearnt: r.share for r in found.groupBy((F.col("lang") == left_out).alias("unlearnt")).agg(F.avg(F.col("rejected").cast("int")).alias("share")).collect()}
+        assert share[True] > 0.9 and share[False] < 0.02
+
+
 def test_rates_match_reachable_targets(spark):
     rows = [(i, 10 + i % 7, [0.95, 0.05] if i % 4 else [0.1, 0.9]) for i in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, tokens long, posteriors array<double>")
