@@ -35,7 +35,8 @@ def learn_domains(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     text but those is moved.
     """
     domain = F.when(F.col("toxic") == 1, "toxic").when(F.col("quality") == 0, "poor").when(F.col("quality") == 1, "good")
-    named = labels.select(key, domain.alias("_domain")).filter("_domain is not null").dropDuplicates([key])
+    # The worst of several labels counts; the names happen to be in that order.
+    named = labels.select(key, domain.alias("_domain")).filter("_domain is not null").groupBy(key).agg(F.max("_domain").alias("_domain"))
     texts = docs.select(key, text).filter(F.col(text).isNotNull())
     known = cut_lineage(named.join(texts.select(key), key, "left_semi"))
     return fit(known, word_features, 1 << BITS, per_domain, text, "_domain", key, priors=True, texts=texts)
@@ -50,7 +51,8 @@ def fit_rates(memberships: DataFrame, targets: list[float], steady: float = 0.01
     not empty the corpus.  Every rate is the projection to 0 or more of a step
     from 1 along its document's ``posteriors``; the step is common to all
     documents, so an iteration is one sum over the table and nothing is kept
-    per document.  Returns the column of rates and the shares that they give.
+    per document.  Returns the column of rates and the shares that they give;
+    rates that do not settle within ``steps`` raise an error.
     """
     k = len(targets)
     p = [F.element_at("posteriors", i + 1) for i in range(k)]
@@ -82,6 +84,8 @@ def fit_rates(memberships: DataFrame, targets: list[float], steady: float = 0.01
                 break
             size /= 2
         step, (shares, curve) = step + size * move, tried
+    else:
+        raise RuntimeError(f"the rates did not settle within {steps} steps; the expected shares are {shares.round(4).tolist()}")
     return rates(step), shares
 
 

@@ -91,6 +91,8 @@ def test_rates_match_reachable_targets(spark):
     rate, shares = fit_rates(table, [0.5, 0.5], steady=1e-4)
     assert abs(shares - 0.5).max() < 0.01
     assert table.select(rate.alias("r")).filter("r < 0").isEmpty()
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_rates(table, [0.5, 0.5], steady=1e-4, steps=1)
 
 
 def test_mixing_lowers_toxic_text(spark, spoken):
