@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from carelens.llm.frames import join_keys
 from carelens.llm.text_arrays import by_text_group, from_binaries
@@ -128,7 +130,7 @@ def fit(examples: DataFrame, features: Features, size: int, per_label: int, text
     example the model has no labels.
 
     This is the only bound on what is learnt from; the chosen texts are read
-    whole, and only their feature buckets reach the driver.  With ``texts``,
+    whole, and one task learns from their feature buckets.  With ``texts``,
     the examples need no text of their own: the chosen ones are looked up there.
     """
     counts = {r[label]: r["count"] for r in examples.groupBy(label).count().collect()}
@@ -149,11 +151,18 @@ def fit(examples: DataFrame, features: Features, size: int, per_label: int, text
             parts.append(np.stack([at, n], 1).astype(np.uint32).tobytes())
         return pa.RecordBatch.from_arrays([rows.column("label"), rows.column("key"), pa.array(parts, pa.binary())], ["label", "key", "buckets"])
 
-    table = chosen.mapInArrow(by_text_group(work), f"label string, key {dict(chosen.dtypes)['key']}, buckets binary").toArrow().sort_by("key")
-    pairs, n = from_binaries(table["buckets"].combine_chunks(), np.uint32)
-    pairs = pairs.reshape(-1, 2)
-    first = np.append(0, np.cumsum(n // 2))
-    model = train(pairs[:, 0], pairs[:, 1], first, np.array(table["label"].to_pylist()), size, **options)
+    def learn(batches):
+        table = pa.Table.from_batches(batches, found_schema).sort_by("key")
+        pairs, n = from_binaries(table["buckets"].combine_chunks(), np.uint32)
+        pairs = pairs.reshape(-1, 2)
+        first = np.append(0, np.cumsum(n // 2))
+        model = train(pairs[:, 0], pairs[:, 1], first, np.array(table["label"].to_pylist()), size, **options)
+        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+    found = chosen.mapInArrow(by_text_group(work), f"label string, key {dict(chosen.dtypes)['key']}, buckets binary")
+    found_schema = to_arrow_schema(found.schema)
+    # The chosen texts' buckets are few enough for one task; only the model reaches the driver.
+    model = pickle.loads(found.repartition(1).mapInArrow(learn, "model binary").first()["model"])
     if not priors:
         return model
     common = {str(name): n for name, n in counts.items()}
