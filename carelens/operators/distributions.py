@@ -1,101 +1,107 @@
 """Histograms and box summaries computed on executors.
 
 Box summaries need exact order statistics per group.  Values are first
-reduced to (group, value, count).  The reduced rows are range-partitioned over
-(group, value) so that a large group spreads over many tasks; a running count
-inside each range partition plus a small table of per-partition offsets gives every
-distinct value its exact rank.  Only the few rows at the wanted ranks are
-then picked out.
-
-The reduced count table, which several branches read, is written once as a
-reliable checkpoint in the shared checkpoint folder, so the input plan runs
-once.  (A cached frame would also be reused by later reads of the same
-path, even after new files arrive; a checkpoint is never matched that way.)
+reduced to (group, value, count) and written once as a reliable checkpoint,
+so the input plan runs once.  (A cached frame would also be reused by later
+reads of the same path, even after new files arrive; a checkpoint is never
+matched that way.)  The values at the wanted ranks are then selected by
+repeated counting: each pass cuts the spans that hold a wanted rank at about
+a hundred pivots, counts, and keeps only the parts that still hold one.  Only
+spans travel, a few per group, so the largest group costs no more than any
+other: its values are counted where they lie.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.workspace import cut_lineage
 
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
+PIVOTS = [i / 100 for i in range(1, 100)]
+# Rows about groups (spans, quartiles, fences) that are broadcast at most; more are joined by a shuffle.
+BROADCAST_GROUPS = 100_000
 
 
-def ranked_values(df: DataFrame, group: str, value: str) -> DataFrame:
-    """(group, value, cnt, rank_end): rank_end = number of group values <= value."""
-    counts = (
-        df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
-        .groupBy(group, value)
-        .agg(F.count(F.lit(1)).alias("cnt"))
-    )
-    n_parts = counts.sparkSession.conf.get("spark.sql.shuffle.partitions")
-    parted = counts.repartitionByRange(int(n_parts), group, value).withColumn("_pid", F.spark_partition_id())
-    local = parted.withColumn(
-        "_local",
-        F.sum("cnt").over(
-            Window.partitionBy("_pid", group).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
-    # Range bounds come from a sample, so a second evaluation could assign other
-    # partition ids; a reliable checkpoint fixes one assignment for every consumer.
-    local = cut_lineage(local)
-    part_totals = local.groupBy("_pid", group).agg(F.max("_local").alias("_ptotal"))
-    offsets = part_totals.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_ptotal").over(
-                Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ),
-    ).select("_pid", group, "_offset")
-    return local.join(offsets, ["_pid", group]).select(
-        group, value, "cnt", (F.col("_local") + F.col("_offset")).alias("rank_end")
+def _about_groups(rows: DataFrame) -> DataFrame:
+    """Mark an already materialised table of rows about groups for broadcast, where it is small enough."""
+    return F.broadcast(rows) if rows.limit(BROADCAST_GROUPS + 1).count() <= BROADCAST_GROUPS else rows
+
+
+def counted_values(df: DataFrame, group: str, value: str) -> DataFrame:
+    """(group, value, cnt) of the rows where neither is NULL, written once."""
+    known = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
+    return cut_lineage(known.groupBy(group, value).agg(F.count(F.lit(1)).alias("cnt")))
+
+
+def values_at_ranks(counts: DataFrame, group: str, value: str, ranks) -> DataFrame:
+    """(group, n, ranks, v): the value ``v`` at those 1-based ranks of a group of ``n`` values.
+
+    ``ranks`` turns the column ``n`` into the array of ranks wanted, each from
+    1 to n.  A group has one row per distinct value found.
+    """
+    span = [
+        F.sum("cnt").alias("size"),
+        F.min(value).alias("lo"),
+        F.max(value).alias("hi"),
+        F.percentile_approx(value, PIVOTS, 1000).alias("pivots"),
+    ]
+    spans = counts.groupBy(group).agg(*span).withColumns(
+        {"n": F.col("size"), "start": F.lit(0).cast("long"), "ranks": ranks(F.col("size"))}
     )
+    found = []
+    while True:
+        spans = cut_lineage(spans)
+        found.append(spans.filter("lo = hi").select(group, "n", "ranks", F.col("lo").alias("v")))
+        wide = spans.filter("lo < hi")
+        if wide.isEmpty():
+            return reduce(DataFrame.unionAll, found)
+        # The lowest value is a pivot too, so every pass makes a span smaller.
+        cuts = wide.select(
+            F.col(group).alias("_g"), "n", "start", "ranks", F.col("lo").alias("_lo"), F.col("hi").alias("_hi"),
+            F.array_union(F.array("lo"), "pivots").alias("_cuts"),
+        )
+        part = F.size(F.filter("_cuts", lambda cut: cut < F.col(value))).alias("_part")
+        parts = (
+            counts.join(_about_groups(cuts), (F.col(group) == F.col("_g")) & F.col(value).between(F.col("_lo"), F.col("_hi")))
+            .groupBy(group, "_lo", part)
+            .agg(*span, *(F.first(c).alias(c) for c in ("n", "start", "ranks")))
+        )
+        before = Window.partitionBy(group, "_lo").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+        spans = (
+            parts.withColumn("start", F.col("start") + F.coalesce(F.sum("size").over(before), F.lit(0)))
+            .withColumn("ranks", F.filter("ranks", lambda r: (r > F.col("start")) & (r <= F.col("start") + F.col("size"))))
+            .filter(F.size("ranks") > 0)
+            .drop("_lo", "_part")
+        )
 
 
-def hazen_quantiles(ranked: DataFrame, group: str, value: str, probs=QUARTILES) -> DataFrame:
+def hazen_quantiles(counts: DataFrame, group: str, value: str, probs=QUARTILES) -> DataFrame:
     """Quantiles at 1-based position n*p + 0.5 clamped to [1, n], interpolated linearly.
 
     Returns (group, n, <name> for each (name, p) in ``probs``).
     """
-    sizes = ranked.groupBy(group).agg(F.max("rank_end").alias("n"))
-    wanted = []
-    for name, p in probs:
-        h = F.least(F.greatest(F.col("n") * F.lit(p) + F.lit(0.5), F.lit(1.0)), F.col("n").cast("double"))
-        lo = F.floor(h)
-        wanted.append(
-            F.struct(
-                F.lit(name).alias("q"),
-                lo.alias("r_lo"),
-                F.least(lo + 1, F.col("n")).alias("r_hi"),
-                (h - lo).alias("frac"),
-            )
-        )
-    targets = sizes.select(group, "n", F.explode(F.array(*wanted)).alias("t")).select(
-        group, "n", "t.*"
-    )
-    ranks = targets.select(group, "q", F.col("r_lo").alias("r"), F.lit("lo").alias("side")).unionByName(
-        targets.select(group, "q", F.col("r_hi").alias("r"), F.lit("hi").alias("side"))
-    )
-    want = ranks.select(F.col(group).alias("_g"), "q", "side", F.col("r").alias("_r"))
-    have = ranked.select(F.col(group).alias("_g2"), F.col(value).alias("v"), "cnt", "rank_end")
-    picked = want.join(
-        have,
-        (F.col("_g") == F.col("_g2")) & (F.col("rank_end") - F.col("cnt") < F.col("_r")) & (F.col("_r") <= F.col("rank_end")),
-    ).select(F.col("_g").alias(group), "q", "side", "v")
-    at = picked.groupBy(group, "q").agg(
-        F.max(F.when(F.col("side") == "lo", F.col("v"))).alias("v_lo"),
-        F.max(F.when(F.col("side") == "hi", F.col("v"))).alias("v_hi"),
-    )
-    qv = at.join(targets.select(group, "q", "n", "frac"), [group, "q"]).select(
-        group, "n", "q", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("qv")
-    )
-    return qv.groupBy(group, "n").agg(
-        *[F.max(F.when(F.col("q") == name, F.col("qv"))).alias(name) for name, _ in probs]
-    )
+
+    def position(n: Column, p: float) -> Column:
+        return F.least(F.greatest(n * F.lit(p) + F.lit(0.5), F.lit(1.0)), n.cast("double"))
+
+    def neighbours(n: Column, p: float) -> tuple[Column, Column]:
+        low = F.floor(position(n, p))
+        return low, F.least(low + 1, n)
+
+    at = values_at_ranks(counts, group, value, lambda n: F.array_distinct(F.array(*(r for _, p in probs for r in neighbours(n, p)))))
+    per_rank = at.select(group, "n", F.explode("ranks").alias("r"), "v")
+    held = per_rank.groupBy(group, "n").agg(F.map_from_entries(F.collect_list(F.struct("r", "v"))).alias("at"))
+    n = F.col("n")
+
+    def quantile(p: float) -> Column:
+        low, high = (F.col("at")[r] for r in neighbours(n, p))
+        return low + (position(n, p) - F.floor(position(n, p))) * (high - low)
+
+    return held.select(group, "n", *(quantile(p).alias(name) for name, p in probs))
 
 
 def box_summary(df: DataFrame, group: str, value: str, by=()) -> DataFrame:
@@ -108,32 +114,26 @@ def box_summary(df: DataFrame, group: str, value: str, by=()) -> DataFrame:
         both = df.filter(F.col(group).isNotNull()).select(F.struct(*by, group).alias("_both"), value)
         box = box_summary(both, "_both", value)
         return box.select("_both.*", *box.columns[1:])
-    ranked = ranked_values(df, group, value)
-    quart = hazen_quantiles(ranked, group, value)
-    fences = quart.select(
-        group,
-        (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_low_fence"),
-        (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_high_fence"),
-    )
-    values = ranked.select(F.col(group).alias("_g"), F.col(value).alias("_v"))
-    whiskers = (
-        values.join(fences.withColumnRenamed(group, "_g"), "_g")
-        .groupBy("_g")
+    counts = counted_values(df, group, value)
+    boxes = cut_lineage(hazen_quantiles(counts, group, value))
+    reach = 1.5 * (F.col("q3") - F.col("q1"))
+    v = F.col(value)
+    return (
+        counts.join(_about_groups(boxes.withColumnRenamed(group, "_g")), F.col(group) == F.col("_g"))
+        .groupBy(group, "n", "q1", "median", "q3")
         .agg(
-            F.min(F.when(F.col("_v") >= F.col("_low_fence"), F.col("_v"))).alias("whisker_low"),
-            F.max(F.when(F.col("_v") <= F.col("_high_fence"), F.col("_v"))).alias("whisker_high"),
+            F.min(F.when(v >= F.col("q1") - reach, v)).alias("whisker_low"),
+            F.max(F.when(v <= F.col("q3") + reach, v)).alias("whisker_high"),
         )
-        .withColumnRenamed("_g", group)
     )
-    return quart.join(whiskers, group).select(group, "n", "q1", "median", "q3", "whisker_low", "whisker_high")
 
 
 def box_outliers(df: DataFrame, group: str, value: str, keep_columns) -> DataFrame:
     """Rows whose value lies below the low whisker or above the high whisker of their group."""
-    box = box_summary(df, group, value).select(group, "whisker_low", "whisker_high")
+    box = cut_lineage(box_summary(df, group, value).select(group, "whisker_low", "whisker_high"))
     rows = df.filter(F.col(group).isNotNull() & F.col(value).isNotNull())
     return (
-        rows.join(box, group)
+        rows.join(_about_groups(box), group)
         .filter((F.col(value) < F.col("whisker_low")) | (F.col(value) > F.col("whisker_high")))
         .select(*keep_columns)
     )

@@ -131,18 +131,50 @@ def test_filters_off_values(spark):
     assert apply_filters(df, "a").count() == 0
 
 
-def test_ranks_with_one_dominant_group(spark):
+def _hazen_box(values):
+    xs, n = sorted(values), len(values)
+
+    def at(p):
+        h = min(max(n * p + 0.5, 1), n)
+        low = int(h)
+        return xs[low - 1] + (h - low) * (xs[min(low + 1, n) - 1] - xs[low - 1])
+
+    q1, median, q3 = at(0.25), at(0.5), at(0.75)
+    reach = 1.5 * (q3 - q1)
+    return n, q1, median, q3, min(x for x in xs if x >= q1 - reach), max(x for x in xs if x <= q3 + reach)
+
+
+def test_boxes_with_one_dominant_group(spark):
     import random
 
     rnd = random.Random(11)
-    rows = [("big", float(rnd.randint(0, 400))) for _ in range(4000)] + [("small", float(v)) for v in (3, 1, 2, 2)]
+    groups = {
+        "big": [rnd.lognormvariate(3, 2) for _ in range(30_000)] + [5.0] * 4000,
+        "far apart": [10.0**e for e in range(-300, 300)],
+        "few": [3.0, 1.0, 2.0, 2.0],
+        "two": [1.0, 2.0],
+        "infinite": [1.0, 2.0, float("inf")],
+    }
+    rows = [(g, v) for g, values in groups.items() for v in values] + [(None, 1.0), ("empty", None)]
     df = spark.createDataFrame(rows, "g string, v double").repartition(6)
-    found = sorted(map(tuple, dist.ranked_values(df, "g", "v").collect()))
-    assert found == sorted(
-        (g, v, rows.count((g, v)), sum(g == g2 and v2 <= v for g2, v2 in rows)) for g, v in set(rows)
-    )
-    a = dist.box_summary(df, "g", "v").collect()
-    assert {r.g for r in a} == {"big", "small"}
+    counts = dist.counted_values(df, "g", "v")
+    picked = dist.values_at_ranks(counts, "g", "v", lambda n: F.array(F.lit(1).cast("long"), n)).select("g", F.explode("ranks").alias("r"), "v")
+    want = {(g, r, sorted(values)[r - 1]) for g, values in groups.items() for r in (1, len(values))}
+    assert set(map(tuple, picked.collect())) == want
+    del groups["infinite"]
+    boxes = {r.g: tuple(r)[1:] for r in dist.box_summary(df.filter("g != 'infinite'"), "g", "v").collect()}
+    assert boxes.keys() == groups.keys()
+    for g, values in groups.items():
+        assert boxes[g] == pytest.approx(_hazen_box(values)), g
+
+
+def test_boxes_do_not_shuffle_values_on_the_group(spark, sf0001):
+    """Only counting shuffles values; quartiles and fences reach them by broadcast."""
+    from carelens.plans import reports
+
+    for job in (reports.age_box, reports.age_box_outliers):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
 def test_results_do_not_depend_on_session_time_zone(spark, sf0001):
