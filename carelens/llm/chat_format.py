@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
@@ -43,31 +44,40 @@ LAYOUTS = (
     Layout(("prompt", "response"), _pairs(("user", "prompt"), ("assistant", "response"))),
 )
 KNOWN = sorted({path for layout in LAYOUTS for path in layout.paths})
+#: The columns of a table that holds one turn per row.
+TURN_ROWS = ("role", "text", "turn")
 ROLE_NAMES = {"human": "user", "gpt": "assistant", "bot": "assistant", "model": "assistant"}
 
 
+def canonical(turns: Column) -> Column:
+    """Turns with ``user`` and ``assistant`` for the role names of other conventions; other roles stay as they are."""
+    names = F.create_map(*(F.lit(x) for pair in ROLE_NAMES.items() for x in pair))
+    return F.transform(turns, lambda t: F.struct(F.coalesce(names[t["role"]], t["role"]).alias("role"), t["text"].alias("text")))
+
+
+def paths_digest(paths: tuple[str, ...] | list[str]) -> str:
+    """The fingerprint of a set of nested field paths."""
+    return sha256("\n".join(sorted(paths)).encode()).hexdigest()
+
+
 def record_turns(records: DataFrame, record: str = "record") -> DataFrame:
     """Add ``fingerprint`` and ``turns`` to JSON records of mixed layouts.
 
     The fingerprint hashes the record's known nested field paths in sorted
     order and selects the layout that maps it.  Null or broken JSON and
-    unknown layouts have null ``turns``.  Role names of other conventions
-    become ``user`` and ``assistant``; other roles stay as they are.
+    unknown layouts have null ``turns``.  Roles are made :func:`canonical`.
     """
     text = F.col(record)
     nested = lambda name: F.transform(F.json_object_keys(F.get_json_object(text, f"$.{name}[0]")), lambda k: F.concat(F.lit(f"{name}[]."), k))
     none = F.array().cast("array<string>")
     lists = sorted({path.split("[")[0] for path in KNOWN if "[" in path})
     paths = F.concat(F.coalesce(F.json_object_keys(text), none), *(F.coalesce(nested(name), none) for name in lists))
-    fingerprint = lambda found: F.sha2(F.array_join(found, "\n"), 256)
     known = F.array_sort(F.array_intersect(paths, F.array(*map(F.lit, KNOWN))))
     field = lambda name: F.get_json_object(text, f"$.{name}")
     turns = F.lit(None).cast(TURNS)
     for layout in LAYOUTS:
-        turns = F.when(F.col("fingerprint") == fingerprint(F.array(*map(F.lit, sorted(layout.paths)))), layout.turns(field).cast(TURNS)).otherwise(turns)
-    names = F.create_map(*(F.lit(x) for pair in ROLE_NAMES.items() for x in pair))
-    renamed = F.transform(turns, lambda t: F.struct(F.coalesce(names[t["role"]], t["role"]).alias("role"), t["text"].alias("text")))
-    return records.withColumn("fingerprint", fingerprint(known)).withColumn("turns", renamed)
+        turns = F.when(F.col("fingerprint") == paths_digest(layout.paths), layout.turns(field).cast(TURNS)).otherwise(turns)
+    return records.withColumn("fingerprint", F.sha2(F.array_join(known, "\n"), 256)).withColumn("turns", canonical(turns))
 
 
 def conversation_turns(rows: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
@@ -78,6 +88,32 @@ def conversation_turns(rows: DataFrame, key: str = "conv_id", turn: str = "turn"
     )
 
 
+def nested_paths(schema: T.StructType) -> list[str]:
+    """Field paths of a table: column names, and ``column[].field`` for arrays of structs."""
+    inner = lambda kind: kind.elementType.names if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.StructType) else []
+    return [path for field in schema for path in [f"{field.name}[]." + name for name in inner(field.dataType)] or [field.name]]
+
+
+def table_turns(table: DataFrame, key: str = "conv_id") -> DataFrame:
+    """``key, turns`` of every conversation in a table of any known layout.
+
+    The fingerprint of the table's nested field paths selects the mapping:
+    one turn per row (gathered by :func:`conversation_turns`, roles as they
+    are), or one of ``LAYOUTS`` with one conversation per row.  Columns that no
+    layout names don't count.  A null list gives null turns; a table of no
+    known layout raises ``ValueError``.
+    """
+    paths = [path for path in nested_paths(table.schema) if path != key]
+    if paths_digest([path for path in paths if path in TURN_ROWS]) == paths_digest(TURN_ROWS):
+        return conversation_turns(table, key)
+    found = paths_digest([path for path in paths if path in KNOWN])
+    mapping = {paths_digest(layout.paths): layout.turns for layout in LAYOUTS}.get(found)
+    if mapping is None:
+        raise ValueError(f"no known conversation layout has the fields {sorted(paths)}")
+    field = lambda name: F.col(name) if isinstance(table.schema[name].dataType, T.StringType) else F.to_json(name)
+    return table.select(key, canonical(mapping(field).cast(TURNS)).alias("turns"))
+
+
 def escape(text: Column) -> Column:
     """Put one more backslash into each ``<|``, ``<\\|`` and so on, so that no control string is left."""
     return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
@@ -141,8 +177,12 @@ def learnt_text(formatted: str = "formatted", spans: str = "loss_spans") -> Colu
 
 
 def format_digest(rows: DataFrame) -> DataFrame:
-    """Format a table of turns and sum up, from the formatted strings alone, what each conversation says."""
-    done = format_turns(conversation_turns(rows)).select("conv_id", "formatted", "loss_spans")
+    """Format a table of conversations and sum up, from the formatted strings alone, what each one says.
+
+    The table may have any layout that :func:`table_turns` knows.  Null texts
+    and roles count as empty; an empty table gives no rows.
+    """
+    done = format_turns(table_turns(rows)).select("conv_id", "formatted", "loss_spans")
     read = done.withColumn("_turns", parse_turns("formatted")).withColumn("_learnt", learnt_text())
     return read.select(
         "conv_id",

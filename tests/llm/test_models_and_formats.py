@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.llm.chat_format import conversation_turns, format_turns, learnt_text, parse_turns, record_turns
+from carelens.llm.chat_format import conversation_turns, format_digest, format_turns, learnt_text, parse_turns, record_turns, table_turns
 from carelens.llm.language import identify, learn_languages
 from carelens.llm.mixing import fit_rates, mix_to_targets
 from carelens.llm.token_counts import token_counts
@@ -57,6 +57,24 @@ def test_record_layouts(spark):
     assert len({r.fingerprint for r in found[:6]}) == 6
 
 
+def test_table_layouts(spark):
+    """One made-up conversation in tables of every layout gives the same turns and digests."""
+    said = [("user", "hi"), ("assistant", "yo")]
+    rows = {
+        "conv_id long, turn int, role string, text string, prompt string": [(1, 1, *said[1], "x"), (1, 0, *said[0], "x")],
+        "conv_id long, messages array<struct<role:string,content:string>>, parts int": [(1, said, 3)],
+        "conv_id long, conversations array<struct<from:string,value:string>>": [(1, [("human", "hi"), ("gpt", "yo")])],
+        "conv_id long, instruction string, input string, output string": [(1, "hi", None, "yo")],
+        "conv_id long, completion string, prompt string, text string": [(1, "yo", "hi", "x")],
+    }
+    tables = [spark.createDataFrame(data, schema) for schema, data in rows.items()]
+    assert [[tuple(t) for t in table_turns(table).first().turns] for table in tables] == [said] * len(tables)
+    assert len({format_digest(table).first() for table in tables}) == 1
+    assert format_digest(tables[0].limit(0)).isEmpty()
+    with pytest.raises(ValueError, match="no known conversation layout"):
+        table_turns(tables[0].select("conv_id", "text"))
+
+
 @pytest.fixture(scope="module")
 def spoken(spark):
     rnd = random.Random(2)
