@@ -42,51 +42,55 @@ def learn_domains(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     return fit(known, word_features, 1 << BITS, per_domain, text, "_domain", key, priors=True, texts=texts)
 
 
-def fit_rates(memberships: DataFrame, targets: list[float], steady: float = 0.01, steps: int = 50) -> tuple[Column, np.ndarray]:
+def fit_rates(memberships: DataFrame, targets: list[float], steady: float = 0.01, steps: int = 100) -> tuple[Column, np.ndarray]:
     """Nonnegative document rates whose expected tokens per domain match the targets, by least squares.
 
     Minimises the squared gaps between the domains' expected shares and
     ``targets``, plus ``steady`` times the token-weighted squared distance of
     the rates from 1, so that a target that soft memberships cannot reach does
-    not empty the corpus.  Every rate is the projection to 0 or more of a step
-    from 1 along its document's ``posteriors``; the step is common to all
-    documents, so an iteration is one sum over the table and nothing is kept
-    per document.  Returns the column of rates and the shares that they give;
-    rates that do not settle within ``steps`` raise an error.
+    not empty the corpus.  All rates start at 1 and take gradient steps, each
+    followed by a projection to 0 or more.  A rate follows from its document's
+    ``posteriors`` and the gaps and lengths of the steps so far, so a step is
+    one sum over the table and nothing is kept per document.  Returns the
+    column of rates and the shares that they give; rates that do not settle
+    within ``steps`` raise an error.
     """
-    k = len(targets)
+    k, goals = len(targets), np.array(targets, float)
     p = [F.element_at("posteriors", i + 1) for i in range(k)]
     whole = float(memberships.agg(F.sum("tokens")).first()[0] or 0)
-
-    def rates(step: np.ndarray) -> Column:
-        return F.greatest(F.lit(0.0), F.lit(1.0) - sum((x * float(s) for x, s in zip(p, step)), F.lit(0.0)))
-
-    def measured(step: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        rate, weight = rates(step), F.col("tokens") / whole
-        sums = [F.sum(rate * weight * x) for x in p]
-        curve = [F.sum(F.when(rate > 0, weight * p[i] * p[j]).otherwise(0.0)) for i in range(k) for j in range(k)]
-        values = np.array(memberships.agg(*(x.alias(f"v{i}") for i, x in enumerate(sums + curve))).first(), float)
-        return values[:k], values[k:].reshape(k, k)
-
-    step = np.zeros(k)
+    rate = F.lit(1.0)
     if not whole or not k:
-        return rates(step), np.zeros(k)
-    shares, curve = measured(step)
+        return rate, np.zeros(k)
+    weight = F.col("tokens") / whole
+
+    def moved(rate: Column, gaps: np.ndarray, length: float) -> Column:
+        pull = sum((x * float(gap * length) for x, gap in zip(p, gaps)), F.lit(-steady * length))
+        return F.greatest(F.lit(0.0), rate * (1 - steady * length) - pull)
+
+    def measured(rate: Column, before: Column) -> tuple[np.ndarray, float, float]:
+        """Shares, the value to minimise, and the squared distance from the rates before."""
+        rated = memberships.select("tokens", "posteriors", rate.alias("_rate"), before.alias("_before"))
+        sums = [F.sum(F.col("_rate") * weight * x) for x in p] + [F.sum(weight * (F.col("_rate") - other) ** 2) for other in (F.lit(1.0), F.col("_before"))]
+        *shares, strayed, change = rated.agg(*(x.alias(f"v{i}") for i, x in enumerate(sums))).first()
+        return np.array(shares), float(((np.array(shares) - goals) ** 2).sum() + steady * strayed), change
+
+    safe = 1 / (1 + steady)  # a step of this length never overshoots, as posteriors sum to 1
+    (shares, value, _), length = measured(rate, rate), safe
+    values = [value]
     for _ in range(steps):
-        slope = shares - np.array(targets) - steady * step
-        if np.abs(slope).max() < 1e-6:
-            break
-        move = np.linalg.solve(curve + steady * np.eye(k), slope)
-        size = 1.0
-        while True:  # shorter moves where many rates would change sides at once
-            tried = measured(step + size * move)
-            if size < 0.01 or np.linalg.norm(tried[0] - np.array(targets) - steady * (step + size * move)) < np.linalg.norm(slope):
+        while True:
+            tried = moved(rate, shares - goals, length)
+            new, value, change = measured(tried, rate)
+            if length <= safe or value <= max(values[-5:]):
                 break
-            size /= 2
-        step, (shares, curve) = step + size * move, tried
-    else:
-        raise RuntimeError(f"the rates did not settle within {steps} steps; the expected shares are {shares.round(4).tolist()}")
-    return rates(step), shares
+            length = max(safe, length / 4)
+        turned = ((new - shares) ** 2).sum() + steady * change
+        rate, shares = tried, new
+        values.append(value)
+        if change <= (1e-6 * length) ** 2:
+            return rate, shares
+        length = min(max(change / turned, safe), 1 / steady)  # the length that fits the curvature along the last step
+    raise RuntimeError(f"the rates did not settle within {steps} steps; the expected shares are {shares.round(4).tolist()}")
 
 
 def copies(rate: Column, key: str) -> Column:

@@ -4,6 +4,7 @@ import json
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -113,6 +114,19 @@ def test_rates_match_reachable_targets(spark):
         fit_rates(table, [0.5, 0.5], steady=1e-4, steps=1)
 
 
+def test_rates_are_optimal(spark):
+    """No rate can move, within 0 or more, to bring the shares closer: the sign of every document's gradient says so."""
+    rnd = np.random.default_rng(4)
+    posteriors, tokens = rnd.dirichlet([0.3, 0.2, 0.1], 500), rnd.integers(0, 900, 500)
+    table = spark.createDataFrame([(i, int(n), p.tolist()) for i, (n, p) in enumerate(zip(tokens, posteriors))], "doc_id long, tokens long, posteriors array<double>")
+    for targets in ([0.9, 0.1, 0.0], [0.0, 0.0, 1.0], [0.2, 0.3, 0.5]):
+        rate, shares = fit_rates(table, targets)
+        rates = np.array([r.rate for r in table.select("doc_id", rate.alias("rate")).orderBy("doc_id").collect()])
+        assert np.allclose(shares, (rates * tokens / tokens.sum()) @ posteriors)
+        gradient = posteriors @ (shares - targets) + 0.01 * (rates - 1)
+        assert rates.min() >= 0 and np.abs(gradient[rates > 0]).max() < 1e-4 and gradient[rates == 0].min(initial=0) > -1e-4
+
+
 def test_mixing_lowers_toxic_text(spark, spoken):
     labels = spoken.select("doc_id", F.lit(1).alias("quality"), (F.col("lang") == "ii").cast("int").alias("toxic")).filter("doc_id < 200")
     found = mix_to_targets(spoken, labels).join(spoken.select("doc_id", "lang"), "doc_id").filter("doc_id between 200 and 999")
