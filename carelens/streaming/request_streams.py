@@ -1,10 +1,11 @@
 """Live request counts per tab in ten-minute event-time windows.
 
 A request received more than an hour after it was made is too late and is
-never counted.  Because the log arrives in receive order, every on-time
-request is newer than the watermark (latest request time seen minus one
-hour), so the watermark never drops a request that should count, while it
-lets Spark evict the de-duplication and window state of old windows.
+never counted.  The log arrives in receive order, and Spark drops rows that
+are as old as the watermark.  So the watermark trails the latest request time
+by a little more than an hour: it never drops a request that should count, one
+exactly an hour late included, while it lets Spark evict the de-duplication
+and window state of old windows.
 Repeated deliveries of a request_id count once.
 """
 
@@ -17,13 +18,14 @@ from carelens.schemas import DASHBOARD_REQUESTS
 from carelens.streaming.logs import append_batch, latest_per_key
 
 LATENESS = "1 hour"
+WATERMARK = "61 minutes"
 WINDOW = "10 minutes"
 
 
 def tab_counts(requests: DataFrame) -> DataFrame:
     """Windowed counts of distinct on-time requests per raw tab (streaming or batch input)."""
     on_time = requests.filter(F.col("received_at") <= F.col("requested_at") + F.expr(f"INTERVAL {LATENESS}"))
-    once = on_time.withWatermark("requested_at", LATENESS).dropDuplicatesWithinWatermark(["request_id"])
+    once = on_time.withWatermark("requested_at", WATERMARK).dropDuplicatesWithinWatermark(["request_id"])
     return once.groupBy(F.window("requested_at", WINDOW).alias("w"), "tab").agg(F.count(F.lit(1)).alias("n")).select(
         F.col("w.start").alias("window_start"), "tab", "n"
     )
