@@ -81,13 +81,13 @@ def fit_rates(memberships: DataFrame, targets: list[float], steady: float = 0.01
         while True:
             tried = moved(rate, shares - goals, length)
             new, value, change = measured(tried, rate)
-            if length <= safe or value <= max(values[-5:]):
+            if length <= safe or value <= max(values[-20:]):
                 break
             length = max(safe, length / 4)
         turned = ((new - shares) ** 2).sum() + steady * change
         rate, shares = tried, new
         values.append(value)
-        if change <= (1e-6 * length) ** 2:
+        if change <= (3e-6 * length) ** 2:
             return rate, shares
         length = min(max(change / turned, safe), 1 / steady)  # the length that fits the curvature along the last step
     raise RuntimeError(f"the rates did not settle within {steps} steps; the expected shares are {shares.round(4).tolist()}")
