@@ -1,9 +1,11 @@
 """Streams over arriving clinic files: the current facility table and overload alerts.
 
 Clinic rows arrive as files in a folder (any split, any order); both streams
-read them with the declared clinic schema.  Their per-key aggregates (max and
-min of whole rows at the winning time) are commutative and idempotent, so a
-late file, a repeated delivery or a replayed batch cannot change the result.
+read them with the declared clinic schema.  Each batch appends its own per-key
+aggregates (max and min of whole rows at the winning time) to a log, and
+readers merge them.  That merge is commutative and idempotent, so a late
+file, a repeated delivery or a replayed batch cannot change the result, and no
+facility has to stay in an executor's memory between batches.
 """
 
 from __future__ import annotations
@@ -16,12 +18,13 @@ from carelens.operators.changes import overload_transitions
 from carelens.operators.current import (
     current_from_extremes,
     extremes_by_facility,
+    merged_extremes,
     normalize_clinic_rows,
     version_extremes,
     versions_from_extremes,
 )
 from carelens.schemas import CLINIC_ROWS
-from carelens.streaming.logs import append_batch, latest_group_rows, latest_per_key, read_log
+from carelens.streaming.logs import append_batch, latest_group_rows, read_log
 
 
 def _clinic_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int):
@@ -41,16 +44,16 @@ def run_current_stream(spark: SparkSession, source_dir: str, out_dir: str, max_f
     Processes what is available and stops; run again to pick up new files
     (progress is in ``out_dir/_checkpoint``).
     """
-    agg = extremes_by_facility(_clinic_stream(spark, source_dir, max_files_per_trigger))
+    rows = _clinic_stream(spark, source_dir, max_files_per_trigger)
     log = f"{out_dir}/extremes_log"
-    writer = agg.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_batch(df, log, bid))
+    writer = rows.writeStream.foreachBatch(lambda df, bid: append_batch(extremes_by_facility(df), log, bid))
     _run(writer, f"{out_dir}/_checkpoint")
 
 
 def current_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current facility table as kept by :func:`run_current_stream`."""
     log = spark.read.parquet(f"{out_dir}/extremes_log")
-    return current_from_extremes(latest_per_key(log, ["facility_id"]))
+    return current_from_extremes(merged_extremes(log, "facility_id"))
 
 
 ALERT_COLUMNS = ["facility_id", "snapshot_at", "size_class", "consultations", "staff"]
@@ -63,17 +66,17 @@ def run_overload_alerts(spark: SparkSession, source_dir: str, out_dir: str, max_
     merged versions, so a late month that changes the order adds or retracts
     alerts.
     """
-    agg = version_extremes(_clinic_stream(spark, source_dir, max_files_per_trigger), normalized=True)
+    rows = _clinic_stream(spark, source_dir, max_files_per_trigger)
     vlog = f"{out_dir}/versions_log"
     alog = f"{out_dir}/alerts_log"
 
     def on_batch(df: DataFrame, batch_id: int) -> None:
-        append_batch(df, vlog, batch_id)
+        append_batch(version_extremes(df, normalized=True), vlog, batch_id)
         s = df.sparkSession
         written = s.read.parquet(vlog)
         touched = written.filter(F.col("batch_id") == batch_id).select("facility_id").distinct()
         mine = written.join(touched, "facility_id", "left_semi")
-        versions = versions_from_extremes(latest_per_key(mine, ["facility_id", "snapshot_at"]))
+        versions = versions_from_extremes(merged_extremes(mine, "facility_id", "snapshot_at"))
         alerts = overload_transitions(versions).withColumn("is_alert", F.lit(True))
         markers = touched.select(
             "facility_id",
@@ -85,7 +88,7 @@ def run_overload_alerts(spark: SparkSession, source_dir: str, out_dir: str, max_
         )
         append_batch(alerts.unionByName(markers), alog, batch_id)
 
-    writer = agg.writeStream.outputMode("update").foreachBatch(on_batch)
+    writer = rows.writeStream.foreachBatch(on_batch)
     _run(writer, f"{out_dir}/_checkpoint")
 
 
