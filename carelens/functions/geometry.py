@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from carelens.functions.projection import MEXICO_LCC, LambertConic, forward, inverse
+from carelens.functions.projection import MEXICO_LCC, LambertConic, forward, from_polar, polar
 
 # Segments of the polygon that stands in for a circular catchment.
 CIRCLE_SEGMENTS = 64
@@ -40,10 +40,9 @@ def catchment_ring(
 
     def vertex(i):
         ang = i.cast("double") * F.lit(step)
-        lon, lat = inverse(cx + radius_m * F.cos(ang), cy + radius_m * F.sin(ang), proj)
-        return point(lon, lat)
+        return point(cx + radius_m * F.cos(ang), cy + radius_m * F.sin(ang))
 
-    return F.transform(F.sequence(F.lit(0), F.lit(segments)), vertex)
+    return unproject_points(F.transform(F.sequence(F.lit(0), F.lit(segments)), vertex), proj)
 
 
 def all_vertices(coords: Column) -> Column:
@@ -61,6 +60,21 @@ def project_points(points: Column, proj: LambertConic = MEXICO_LCC) -> Column:
     return F.transform(points, one)
 
 
+def unproject_points(points: Column, proj: LambertConic = MEXICO_LCC) -> Column:
+    """Convert an array of (x, y) metres back to lon/lat points.
+
+    Spark works out every mention of an expression inside a higher-order
+    function anew, so the polar form that the result refers to several times
+    gets a pass of its own.
+    """
+
+    def cone(p):
+        theta, chi = polar(p["x"], p["y"], proj)
+        return F.struct(theta.alias("theta"), chi.alias("chi"))
+
+    return F.transform(F.transform(points, cone), lambda p: point(*from_polar(p["theta"], p["chi"], proj)))
+
+
 def polygon_slack(px: Column, py: Column, cx: Column, cy: Column, radius_m: Column, segments: int = CIRCLE_SEGMENTS) -> Column:
     """How far (metres) a projected point lies outside the projected regular polygon.
 
@@ -83,15 +97,10 @@ def inside_lonlat_ring(points: Column, cx: Column, cy: Column, radius_m: Column,
     convex in lon/lat.  The ring is rebuilt from the projected centre, as only
     the few zones close to its edge get here.
     """
-    step = -2 * math.pi / segments
-
-    def ring_point(i):
-        ang = i.cast("double") * F.lit(step)
-        return point(*inverse(cx + radius_m * F.cos(ang), cy + radius_m * F.sin(ang)))
+    ring = catchment_ring(cx, cy, radius_m, segments)
+    edges = F.zip_with(F.slice(ring, 1, segments), F.slice(ring, 2, segments), lambda a, b: F.struct(a.alias("a"), b.alias("b")))
 
-    edges = F.transform(F.sequence(F.lit(0), F.lit(segments - 1)), lambda i: F.struct(ring_point(i).alias("a"), ring_point(i + 1).alias("b")))
-
-    def inside(p):
+    def inside(p, edges):
         def crossed(e):
             a, b = e["a"], e["b"]
             spans = (a["y"] > p["y"]) != (b["y"] > p["y"])
@@ -99,7 +108,8 @@ def inside_lonlat_ring(points: Column, cx: Column, cy: Column, radius_m: Column,
 
         return F.size(F.filter(edges, crossed)) % 2 == 1
 
-    return F.forall(F.transform(points, lambda q: point(*inverse(q["x"], q["y"]))), inside)
+    # As an element of an array, the edges are built once and not for every point.
+    return F.forall(F.array(edges), lambda e: F.forall(unproject_points(points), lambda p: inside(p, e)))
 
 
 def inside_ring(points: Column, ring: Column) -> Column:

@@ -84,16 +84,19 @@ def forward(lon: Column, lat: Column, p: LambertConic = MEXICO_LCC):
     return x, y
 
 
-def inverse(x: Column, y: Column, p: LambertConic = MEXICO_LCC):
-    """(lon, lat) degrees for projected metres (cone constant n > 0)."""
-    e, n = p.e, p.n
+def polar(x: Column, y: Column, p: LambertConic = MEXICO_LCC):
+    """(theta, chi) of projected metres: the angle on the cone and the conformal latitude, in radians."""
     dx = x - F.lit(p.false_easting)
     dy = F.lit(p.rho0) - (y - F.lit(p.false_northing))
     rho = F.sqrt(dx * dx + dy * dy)
-    t = F.pow(rho / F.lit(p.a_f), F.lit(1.0 / n))
-    theta = F.atan2(dx, dy)
-    lon = F.degrees(theta / F.lit(n)) + F.lit(p.lon0)
-    chi = F.lit(math.pi / 2) - 2 * F.atan(t)
+    t = F.pow(rho / F.lit(p.a_f), F.lit(1.0 / p.n))
+    return F.atan2(dx, dy), F.lit(math.pi / 2) - 2 * F.atan(t)
+
+
+def from_polar(theta: Column, chi: Column, p: LambertConic = MEXICO_LCC):
+    """(lon, lat) degrees for the values that :func:`polar` gives."""
+    e = p.e
+    lon = F.degrees(theta / F.lit(p.n)) + F.lit(p.lon0)
     e2, e4, e6, e8 = e**2, e**4, e**6, e**8
     c2 = e2 / 2 + 5 * e4 / 24 + e6 / 12 + 13 * e8 / 360
     c4 = 7 * e4 / 48 + 29 * e6 / 240 + 811 * e8 / 11520
@@ -107,3 +110,8 @@ def inverse(x: Column, y: Column, p: LambertConic = MEXICO_LCC):
         + F.lit(c8) * F.sin(8 * chi)
     )
     return lon, F.degrees(phi)
+
+
+def inverse(x: Column, y: Column, p: LambertConic = MEXICO_LCC):
+    """(lon, lat) degrees for projected metres (cone constant n > 0)."""
+    return from_polar(*polar(x, y, p), p)
