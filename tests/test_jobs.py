@@ -2,6 +2,8 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from carelens.operators.current import clinic_current
 from carelens.operators.enrich import enrich_facilities
 from carelens.plans import catchments, jobs, reports
@@ -61,6 +63,16 @@ def test_export_records_read_back(spark, sf0001):
     assert any(value is None for r in records for value in r.values())
 
 
+def test_exports_share_one_current_table(spark, sf0001, monkeypatch):
+    # Made up for the test: a city that changes whenever the current table is worked out again.
+    monkeypatch.setattr(jobs, "clinic_current", lambda rows: clinic_current(rows).withColumn("city", F.expr("uuid()")))
+    out = run_dir(spark, "test_export_once")
+    jobs.export_records(spark, sf0001, out_dir=out)
+    paths = latest_outputs(spark, out)
+    cities = [spark.read.json(paths[name]).select("facility_id", "city") for name in ("enriched", "facilities")]
+    assert not cities[0].isEmpty() and cities[0].join(cities[1], ["facility_id", "city"], "left_anti").isEmpty()
+
+
 def test_catchment_features_round_trip(spark, sf0001):
     got = jobs.catchment_features_export(spark, sf0001)
     polys = catchments.catchment_polygons(spark, sf0001)
