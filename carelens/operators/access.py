@@ -77,29 +77,51 @@ def zone_access(facilities_r: DataFrame, zones: DataFrame, levels=None) -> DataF
     )
 
 
+def surely_added(reach: DataFrame, k: int) -> float:
+    """Residents that each of the first ``k`` chosen facilities adds at least.
+
+    The map is cut into squares as wide as a catchment.  Catchments centred in
+    every other square share no zone, and a chosen facility can share zones
+    with at most five of them.  So of 5 (k - 1) + 1 such catchments one is
+    still untouched at step ``k``, and that step adds no less than the
+    smallest of them.
+    """
+    width = 2 * (F.col("radius_m") + C.edge_margin(F.col("radius_m")))
+    squares = C.project_centres(reach).groupBy(*(F.floor(F.col(c) / width).alias(s) for c, s in (("cx", "sx"), ("cy", "sy"))))
+    apart = squares.agg(F.max("population").alias("most")).filter("sx % 2 = 0 AND sy % 2 = 0")
+    least = apart.orderBy(F.desc("most")).offset(5 * max(k - 1, 0)).first()
+    return least["most"] if least else 0.0
+
+
 def rollout_plan(facilities_r: DataFrame, zones: DataFrame, k: int, levels=None) -> DataFrame:
     """Greedy choice of ``k`` facilities, each reaching the most residents whom none before it reaches.
 
     What a facility can add never grows, so all residents of its catchment
-    bound it from above.  Each step first works out what one promising
-    facility per map square adds, then reads only the facilities whose bound
-    is no lower than the best of these.  Zones and their facilities are
-    written once; the driver gets one row per step.  Ties go to the smaller id.
+    bound it from above.  One pass works out these bounds, and only facilities
+    with as many residents as every step surely adds can be chosen; just their
+    zones are written.  Each step first works out what one promising facility
+    per map square adds, then reads only the facilities whose bound is no
+    lower than the best of these.  The driver gets one row per step.  Ties go
+    to the smaller id.
     """
     spark = facilities_r.sparkSession
-    square = [F.floor(F.col(c) * 20) for c in ("lat", "lon")]
-    pairs = C.zone_pairs(facilities_r, zones, levels, keep=("state", "lat", "lon"))
-    pairs = pairs.select("facility_id", "state", "zone_code", F.coalesce("population", F.lit(0)).cast("double").alias("population"), *(s.alias(c) for s, c in zip(square, ("sx", "sy"))))
-    bound = F.sum("population").over(Window.partitionBy("facility_id"))
+    prepared = cut_lineage(C.prepared_zones(zones))
+    reach = cut_lineage(C.scores_of(facilities_r, prepared, levels, keep=("state", "lat", "lon", "level")).filter("population > 0"))
+    # Sums of the same figures in another order may differ in their last digits.
+    at_least = lambda bound, gain: F.col(bound) >= gain * (1 - 1e-9)
+    able = reach.filter(at_least("population", surely_added(reach, k))).withColumnRenamed("population", "bound")
+    people = F.coalesce("population", F.lit(0)).cast("double").alias("population")
     path = run_dir(spark, "rollout")
-    pairs.withColumn("bound", bound).filter("bound > 0").sortWithinPartitions("bound").write.parquet(f"{path}/pairs")
+    found = C.pairs_of(able, prepared, levels, keep=("state", "bound")).select("facility_id", "state", "bound", "zone_code", people)
+    found.sortWithinPartitions("bound").write.parquet(f"{path}/pairs")
     pairs = spark.read.parquet(f"{path}/pairs")
-    promising = pairs.groupBy("sx", "sy").agg(F.min(F.struct((-F.col("bound")).alias("b"), "facility_id"))["facility_id"].alias("facility_id"))
+    square = [F.floor(F.col(c) * 20) for c in ("lat", "lon")]
+    promising = able.groupBy(*square).agg(F.min(F.struct((-F.col("bound")).alias("b"), "facility_id"))["facility_id"].alias("facility_id"))
     first = cut_lineage(pairs.join(promising.select("facility_id"), "facility_id", "left_semi"))
 
     chosen, steps, total = [], [], 0.0
     while len(steps) < k:
-        reached = cut_lineage(pairs.filter(F.col("facility_id").isin(chosen)).select("zone_code").distinct()) if chosen else None
+        reached = cut_lineage(pairs.filter(at_least("bound", step["gain"]) & F.col("facility_id").isin(chosen)).select("zone_code").distinct()) if chosen else None
 
         def best(rows):
             new = rows if reached is None else rows.join(F.broadcast(reached), "zone_code", "left_anti")
@@ -107,8 +129,7 @@ def rollout_plan(facilities_r: DataFrame, zones: DataFrame, k: int, levels=None)
             return gains.orderBy(F.desc("gain"), "facility_id").first()
 
         known = best(first)
-        # Sums of the same figures in another order may differ in their last digits.
-        step = best(pairs.filter(F.col("bound") >= known["gain"] * (1 - 1e-9))) if known else best(pairs)
+        step = best(pairs.filter(at_least("bound", known["gain"]))) if known else best(pairs)
         if step is None or step["gain"] <= 0:
             break
         total += step["gain"]

@@ -71,6 +71,23 @@ def test_rollout_equals_plain_greedy(spark, folder):
     assert plans.service_rollout_plan(spark, folder, radius_km=0).count() == 0
 
 
+def test_rollout_leaves_out_only_facilities_that_no_step_can_choose(spark):
+    """Towns 40 km apart, each with a facility in its centre and one that reaches fewer people."""
+    corner = lambda x, y: [[[{"x": x + dx, "y": y + dy} for dx, dy in [(0, 0), (0.001, 0), (0.001, 0.001), (0, 0)]]]]
+    zones, facilities = [], []
+    for i in range(64):
+        lon, lat = -104 + i % 8 * 0.4, 20 + i // 8 * 0.4
+        zones += [(f"near{i}", 10.0 + i, corner(lon, lat)), (f"far{i}", 500.0, corner(lon + 0.03, lat))]
+        facilities += [(f"centre{i}", "S", lat, lon), (f"edge{i}", "S", lat, lon - 0.03)]
+    zones = spark.createDataFrame(zones, "zone_code string, population double, coords array<array<array<struct<x:double,y:double>>>>").withColumn("nse_score", F.lit(1.0))
+    rows = C.with_radius(spark.createDataFrame(facilities, "facility_id string, state string, lat double, lon double"), 5)
+    reach = C.catchment_scores(rows, zones, C.param_levels([5]), keep=("lat", "lon"))
+    least = access.surely_added(reach, 2)
+    found = access.rollout_plan(rows, zones, 2, C.param_levels([5])).collect()
+    assert [(r.facility_id, r.added_population) for r in found] == [("centre63", 573.0), ("centre62", 572.0)]
+    assert 500 < least <= 572 and reach.filter(F.col("population") >= least).count() < 64
+
+
 def test_access_index_shares_out_all_consultations(spark, folder):
     pairs, facilities = pairs_and_facilities(spark, folder)
     residents = defaultdict(float)
