@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from carelens.functions.cleaning import normalize_missing
+from carelens.functions.cleaning import MISSING_TOKENS, normalize_missing
 from carelens.functions.filters import apply_filters
 from carelens.functions.labels import nse_group, overloaded, staff_load
 from carelens.operators import distributions as dist
 from carelens.operators import summaries as S
-from carelens.operators.current import clinic_current
+from carelens.operators.current import clinic_current, extremes_by_facility
 from carelens.operators.enrich import enrich_facilities
 from carelens.schemas import CLINIC_ROWS, MUNICIPAL_STATS
 
@@ -39,6 +39,17 @@ def test_missing_tokens_and_nan(spark):
     assert got == [(None, None), (" NA", 1.0), (None, None), (None, 2.0)]
 
 
+def test_only_whole_tokens_are_missing(spark):
+    kept = ["ná", "Na", "NULL ", "None1", "Nané", "0", " ", "Nuevo León", "NA,N/A"]
+    df = spark.createDataFrame([(s, s) for s in kept] + [(s, None) for s in [*MISSING_TOKENS, None]], "s string, want string")
+    assert [r.s for r in normalize_missing(df.select("s")).collect()] == [r.want for r in df.collect()]
+
+
+def test_merge_packs_the_values_of_a_row_once(spark, capsys):
+    extremes_by_facility(spark.createDataFrame([], CLINIC_ROWS)).explain()
+    assert capsys.readouterr().out.count("struct(state") == 1
+
+
 def test_value_shares_drop_null_keys(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("a",), ("b",), ("c",)], "k string")
     got = {r.k: (r.n, r.pct) for r in S.value_shares(df, "k").collect()}
